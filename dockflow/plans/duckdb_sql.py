@@ -370,7 +370,7 @@ o AS (SELECT *, lag(hit) OVER (PARTITION BY station_id ORDER BY minute_utc) AS p
 s AS (SELECT *, sum(CASE WHEN prev IS NULL OR prev <> hit THEN 1 ELSE 0 END)
                   OVER (PARTITION BY station_id ORDER BY minute_utc) AS run FROM o)
 SELECT station_id, min(minute_utc) AS start_minute_utc, max(minute_utc) AS last_minute_utc,
-       arg_max(nxt, minute_utc) AS end_minute_utc, CAST(count(*) AS BIGINT) AS snapshots
+       arg_max_null(nxt, minute_utc) AS end_minute_utc, CAST(count(*) AS BIGINT) AS snapshots
 FROM s WHERE hit GROUP BY station_id, run
 """
 
