@@ -377,3 +377,71 @@ FROM s WHERE hit GROUP BY station_id, run
 
 EMPTY_SPELLS_SQL = _spells("status = 'Active' AND bikes = 0")
 CLOSED_SPELLS_SQL = _spells("status IS DISTINCT FROM 'Active'")
+
+
+# Dump lines: framing dropped, one leading comma stripped, JSON checked field by field.
+DUMP_HITS_CTE = """
+lines AS (
+  SELECT path, line_no, value, regexp_replace(value, '^,', '') AS body
+  FROM dump_lines WHERE length(value) > 1),
+j AS (
+  SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS ok FROM lines),
+f AS (
+  SELECT *,
+    CASE WHEN ok THEN CAST(body AS JSON) -> '_source' END AS src
+  FROM j),
+g AS (
+  SELECT *,
+    src -> 'properties' AS props,
+    src ->> '@timestamp' AS stamp,
+    try_cast(src -> 'geometry' -> 'coordinates' AS DOUBLE[]) AS coords
+  FROM f),
+h AS (
+  SELECT *,
+    try_strptime(regexp_replace(stamp, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z') AS instant,
+    (SELECT bool_or(coalesce(json_type(props, k) NOT IN ('NULL', 'BIGINT', 'UBIGINT'), false))
+       FROM (VALUES ('kioskId'), ('bikesAvailable'), ('docksAvailable'), ('totalDocks')) t(k)) AS bad_count
+  FROM g),
+r AS (
+  SELECT *,
+    CASE WHEN NOT ok THEN 'malformed'
+         WHEN bad_count THEN 'bad_count'
+         WHEN stamp IS NULL THEN 'no_time'
+         WHEN instant IS NULL THEN 'bad_time'
+         WHEN props ->> 'kioskPublicStatus' IS NULL THEN 'no_status'
+         WHEN props ->> 'name' IS NULL THEN 'no_name'
+         WHEN coords IS NULL OR len(list_filter(coords, lambda x: x IS NOT NULL)) < 2 THEN 'bad_coordinates'
+    END AS reason
+  FROM h)
+"""
+
+DUMP_REJECTS_SQL = "WITH " + DUMP_HITS_CTE + " SELECT path, line_no, reason, value FROM r WHERE reason IS NOT NULL"
+
+DUMP_SNAPSHOTS_SQL = "WITH " + DUMP_HITS_CTE + """,
+t AS (
+  SELECT path, line_no, instant, CAST(body AS JSON) ->> '_id' AS doc_id,
+         CAST(coalesce(CAST(props ->> 'kioskId' AS BIGINT), 0) AS BIGINT) AS station_id,
+         CAST(coalesce(CAST(props ->> 'bikesAvailable' AS BIGINT), 0) AS BIGINT) AS bikes,
+         CAST(coalesce(CAST(props ->> 'docksAvailable' AS BIGINT), 0) AS BIGINT) AS docks,
+         CAST(coalesce(CAST(props ->> 'totalDocks' AS BIGINT), 0) AS BIGINT) AS total_docks,
+         props ->> 'kioskPublicStatus' AS status, props ->> 'name' AS name,
+         props ->> 'addressStreet' AS address_street, coords[2] AS lat, coords[1] AS lng
+  FROM r WHERE reason IS NULL)
+SELECT path, line_no,
+       CAST(timezone('UTC', instant) AS DATE) AS day,
+       timezone('UTC', date_trunc('minute', timezone('UTC', instant))) AS minute_utc,
+       date_trunc('minute', timezone('UTC', instant)) - INTERVAL 4 HOUR AS ts,
+       station_id, instant AS observed_at, doc_id, bikes, docks, total_docks, status,
+       CASE WHEN total_docks = 0 THEN CASE WHEN bikes = 0 THEN 0 END
+            ELSE CAST(floor(CAST(CAST(CAST(bikes AS FLOAT) / CAST(total_docks AS FLOAT) AS FLOAT)
+                                 * CAST(100 AS FLOAT) AS DOUBLE) + 0.5) AS INTEGER) END AS pct_full,
+       name, address_street, lat, lng
+FROM t
+"""
+
+DUMP_DAY_SCAN_SQL = "SELECT path, line_no, value FROM dump_lines WHERE regexp_matches(path, 'stations-[0-9]{4}\\.[0-9]{2}\\.[0-9]{2}\\.json$')"
+
+INSTANT_GROUPS_SQL = "WITH dump_snaps AS (" + DUMP_SNAPSHOTS_SQL + """)
+SELECT observed_at, CAST(count(*) AS BIGINT) AS n_rows, list_sort(list(station_id)) AS station_ids
+FROM dump_snaps GROUP BY observed_at
+"""

@@ -14,6 +14,9 @@ from dockflow.functions import time as T
 from dockflow.operators import snapshots as snap_ops
 from dockflow.operators import summaries
 from dockflow.plans.common import docs, snapshots
+from dockflow.session import new_work_dir
+from dockflow.sources import sinks
+from dockflow.sources.store import scan_snapshot_days, write_daily_store
 
 
 def station_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -133,3 +136,40 @@ def frame_alert_counts(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_stations_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day, estimated distinct stations (mergeable sketch) and exact snapshot count."""
     return summaries.approx_distinct_stations(snapshots(spark, root))
+
+
+def store_day_scan(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
+                   store: str | None = None) -> DataFrame:
+    """Snapshots of the UTC days in [start, end], read from the day-partitioned snapshot store.
+
+    ``store`` is an existing store folder; when it is not given, the
+    snapshots under ``root`` are first written to a fresh store in the
+    checkpoint folder.  Only the chosen days' folders are read.
+    """
+    if store is None:
+        store = new_work_dir(spark, "snapshot-store")
+        write_daily_store(snapshots(spark, root), store, mode="error")
+    return scan_snapshot_days(spark, store, start, end)
+
+
+def store_frames(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Export frames built from the stored snapshots of the chosen days."""
+    snaps = snapshots(spark, root)
+    if start is not None:
+        snaps = snaps.where(F.col("day") >= F.to_date(F.lit(start.replace(".", "-"))))
+    if end is not None:
+        snaps = snaps.where(F.col("day") <= F.to_date(F.lit(end.replace(".", "-"))))
+    return summaries.export_frames(snaps)
+
+
+def store_frames_export(spark: SparkSession, root: str, out: str | None = None, start: str | None = None,
+                        end: str | None = None) -> DataFrame:
+    """Write the store's frames as JSON lines in one folder per UTC day; returns them read back."""
+    out = out or new_work_dir(spark, "store-frames")
+    sinks.write_frame_lines(store_frames(spark, root, start, end), out)
+    return sinks.read_frame_lines(spark, out)
+
+
+def write_store_rejects(spark: SparkSession, root: str, out: str) -> None:
+    """Write refused documents with their reasons to a quarantine folder (Parquet)."""
+    store_rejects(spark, root).write.mode("error").parquet(out)
