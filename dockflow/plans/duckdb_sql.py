@@ -445,3 +445,30 @@ INSTANT_GROUPS_SQL = "WITH dump_snaps AS (" + DUMP_SNAPSHOTS_SQL + """)
 SELECT observed_at, CAST(count(*) AS BIGINT) AS n_rows, list_sort(list(station_id)) AS station_ids
 FROM dump_snaps GROUP BY observed_at
 """
+
+DIRECTORY_VS_OBSERVED_SQL = "WITH " + SNAPSHOTS_CTE + """,
+obs AS (SELECT station_id, arg_max(total_docks, (observed_at, doc_id)) AS observed_docks FROM snapshots GROUP BY 1),
+d AS (SELECT DISTINCT * FROM station_directory),
+lst AS (SELECT kiosk_id AS station_id, total_docks AS listed_docks FROM (
+          SELECT *, row_number() OVER (PARTITION BY kiosk_id ORDER BY listed_at DESC, name ASC NULLS LAST) AS rn
+          FROM d) WHERE rn = 1),
+j AS (SELECT coalesce(l.station_id, o.station_id) AS station_id, l.station_id IS NOT NULL AS listed,
+             o.station_id IS NOT NULL AS seen, l.listed_docks, o.observed_docks
+      FROM lst l FULL OUTER JOIN obs o ON l.station_id = o.station_id)
+SELECT station_id,
+       CASE WHEN NOT seen THEN 'never_reported' WHEN NOT listed THEN 'unlisted' ELSE 'capacity_differs' END AS issue,
+       listed_docks, observed_docks
+FROM j WHERE NOT seen OR NOT listed OR listed_docks IS DISTINCT FROM observed_docks
+"""
+
+STATION_HOURS_NORMALIZED_SQL = """
+WITH t AS (SELECT DISTINCT properties.kioskId AS station_id, properties.eventStart AS event_start_text,
+                  properties.eventEnd AS event_end_text
+           FROM station_docs WHERE properties IS NOT NULL)
+SELECT station_id, event_start_text, event_end_text,
+       CASE WHEN regexp_full_match(event_start_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(event_start_text, '%m/%d/%Y %H:%M:%S') END AS event_start,
+       CASE WHEN regexp_full_match(event_end_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(event_end_text, '%m/%d/%Y %H:%M:%S') END AS event_end
+FROM t
+"""
