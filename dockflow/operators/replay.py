@@ -128,15 +128,17 @@ def missing_stations(snapshots: DataFrame, roster_df: DataFrame, zone: str = T.D
     )
 
 
-def replay_state(dedup: DataFrame, snapshots: DataFrame, zone: str = T.DEFAULT_OFFSET,
-                 salt: int = GRID_SALT) -> DataFrame:
+def replay_state(dedup: DataFrame, zone: str = T.DEFAULT_OFFSET, salt: int = GRID_SALT) -> DataFrame:
     """For each roster station and frame, the latest deduplicated snapshot at or before the frame.
 
-    The bound snapshot is carried whole, as one struct, so a null field never
-    inherits an older value.  ``is_stale`` marks cells carried forward.
+    Roster and frames are derived from the deduplicated snapshots themselves
+    (deduplication keeps every (minute, station) pair), so all branches of the
+    plan share one shuffle of the source.  The bound snapshot is carried
+    whole, as one struct, so a null field never inherits an older value.
+    ``is_stale`` marks cells carried forward.
     """
-    ros = roster(snapshots, zone)
-    grid = roster_grid(ros, frames_of(snapshots), salt).select(
+    ros = roster(dedup, zone)
+    grid = roster_grid(ros, frames_of(dedup), salt).select(
         "day", "station_id", F.col("frame_minute_utc").alias("at"), F.lit(1).alias("kind"),
         F.lit(None).cast(_snap_type(dedup)).alias("snap"))
     snaps = roster_updates(dedup, ros).select(

@@ -45,8 +45,7 @@ def missing_roster_stations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _state(spark: SparkSession, root: str) -> DataFrame:
-    s = snapshots(spark, root)
-    return replay.replay_state(replay.dedupe_snapshots(s), s)
+    return replay.replay_state(replay.dedupe_snapshots(snapshots(spark, root)))
 
 
 def replay_state(spark: SparkSession, root: str) -> DataFrame:

@@ -175,7 +175,7 @@ def test_replay_scenario(spark):
     snaps = store_snapshots(_docs(spark, rows))
     ros = replay.roster(snaps)
     assert sorted(r.station_id for r in ros.collect()) == [1, 2]
-    state = replay.replay_state(replay.dedupe_snapshots(snaps), snaps).orderBy("station_id", "frame_minute_utc")
+    state = replay.replay_state(replay.dedupe_snapshots(snaps)).orderBy("station_id", "frame_minute_utc")
     got = [(r.station_id, r.bikes, r.is_stale) for r in state.collect()]
     assert got == [(1, 5, False), (1, 4, False), (1, 3, False), (2, 7, False), (2, 7, True), (2, 6, False)]
     assert sorted(r.doc_id for r in replay.unlisted_rows(snaps, ros).collect()) == ["p5", "p8"]
@@ -186,7 +186,7 @@ def test_replay_scenario(spark):
     assert [r.bikes_available for r in summary] == [12, 15, 10]
     tl = replay.timeline(snaps).orderBy("minute_utc").collect()
     assert [(r.frame_index, r.next_minute_utc.minute) for r in tl] == [(0, 5), (1, 10), (2, 0)]
-    stale = replay.stale_report(replay.replay_state(replay.dedupe_snapshots(snaps), snaps))
+    stale = replay.stale_report(replay.replay_state(replay.dedupe_snapshots(snaps)))
     assert {(r.station_id, r.stale_frames, r.longest_stale_run) for r in stale.collect()} == {(1, 0, 0), (2, 1, 1)}
 
 
