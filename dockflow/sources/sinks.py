@@ -52,7 +52,7 @@ def write_daily_arrays(frames: DataFrame, out: str, time_format: str = LEGACY_TI
     edges = frames.groupBy("day").agg(F.min("minute_utc").alias("lo"), F.max("minute_utc").alias("hi"))
     # One row per UTC day: bounded by the days in the export, so broadcast.
     lines = frames.join(F.broadcast(edges), "day").select(
-        F.date_format("day", DAY_FOLDER_FORMAT).alias("file_day"),
+        F.date_format("day", DAY_FOLDER_FORMAT).alias("folder_day"),
         "minute_utc",
         F.concat(
             F.when(F.col("minute_utc") == F.col("lo"), F.lit("[\n")).otherwise(F.lit(",")),
@@ -60,15 +60,16 @@ def write_daily_arrays(frames: DataFrame, out: str, time_format: str = LEGACY_TI
             F.when(F.col("minute_utc") == F.col("hi"), F.lit("\n]")).otherwise(F.lit("")),
         ).alias("value"),
     )
-    (_sorted_slices(lines, ["file_day", "minute_utc"]).drop("minute_utc")
-     .write.mode("error").partitionBy("file_day").text(out))
+    (_sorted_slices(lines, ["folder_day", "minute_utc"]).drop("minute_utc")
+     .withColumnRenamed("folder_day", "day")
+     .write.mode("error").partitionBy("day").text(out))
 
 
 def read_daily_arrays(spark: SparkSession, out: str, time_format: str = LEGACY_TIME_FORMAT) -> DataFrame:
     """Load frame files written by :func:`write_daily_arrays` back into rows (day, frame columns)."""
     lines = drop_framing(spark.read.text(out))
     parsed = F.from_json(strip_leading_comma(F.col("value")), FRAME_SCHEMA, {"timestampNTZFormat": time_format})
-    return lines.select(F.to_date(F.col("file_day").cast("string"), DAY_FOLDER_FORMAT).alias("day"),
+    return lines.select(F.to_date(F.col("day").cast("string"), DAY_FOLDER_FORMAT).alias("day"),
                         parsed.alias("f")).select("day", "f.*")
 
 
