@@ -472,3 +472,60 @@ SELECT station_id, event_start_text, event_end_text,
             THEN try_strptime(event_end_text, '%m/%d/%Y %H:%M:%S') END AS event_end
 FROM t
 """
+
+DUMP_STORE_RECONCILE_SQL = "WITH dump_snaps AS (" + DUMP_SNAPSHOTS_SQL + """),
+ids AS (SELECT doc_id, min(observed_at) AS event_time FROM dump_snaps GROUP BY doc_id),
+span AS (SELECT min(event_time) AS lo, max(event_time) AS hi FROM ids)
+SELECT s.doc_id, 'store_only' AS side, s.event_time
+FROM station_docs s, span
+WHERE s.event_time BETWEEN span.lo AND span.hi AND s.doc_id NOT IN (SELECT doc_id FROM ids)
+UNION ALL
+SELECT doc_id, 'dump_only' AS side, event_time FROM ids WHERE doc_id NOT IN (SELECT doc_id FROM station_docs)
+"""
+
+DUMP_STORE_SUMMARY_DIFF_SQL = "WITH " + SNAPSHOTS_CTE + ", store_summary AS (" + _SUMMARY_SELECT + """),
+dump_snaps AS (""" + DUMP_SNAPSHOTS_SQL + """),
+dump_summary AS (""" + _SUMMARY_SELECT.replace("FROM snapshots", "FROM dump_snaps") + """),
+span AS (SELECT min(minute_utc) AS lo, max(minute_utc) AS hi FROM dump_summary),
+j AS (SELECT coalesce(s.minute_utc, d.minute_utc) AS minute_utc, s.kiosks_active AS sa, d.kiosks_active AS da,
+             s.total_kiosks AS sk, d.total_kiosks AS dk, s.bikes_available AS sb, d.bikes_available AS db,
+             s.docks_available AS sd, d.docks_available AS dd, s.total_docks AS st, d.total_docks AS dt
+      FROM (SELECT * FROM store_summary, span WHERE minute_utc BETWEEN lo AND hi) s
+      FULL OUTER JOIN dump_summary d ON s.minute_utc = d.minute_utc)
+SELECT minute_utc, sa AS store_active, da AS dump_active, sk AS store_kiosks, dk AS dump_kiosks,
+       sb AS store_bikes, db AS dump_bikes
+FROM j
+WHERE sa IS DISTINCT FROM da OR sk IS DISTINCT FROM dk OR sb IS DISTINCT FROM db
+   OR sd IS DISTINCT FROM dd OR st IS DISTINCT FROM dt
+"""
+
+_FEED_EVENTS = """
+feed_events AS (
+  SELECT path AS source_path, CAST(generate_subscripts(features, 1) - 1 AS INTEGER) AS feature_pos,
+         coalesce(polled_at, modified_at) AS event_time, unnest(features) AS f
+  FROM feed_polls),
+feed_docs AS (
+  SELECT source_path || '#' || CAST(feature_pos AS VARCHAR) AS doc_id, source_path, feature_pos, event_time,
+         f.properties AS properties, f.geometry AS geometry
+  FROM feed_events)
+"""
+
+FEED_REJECTS_SQL = "WITH " + _FEED_EVENTS + """
+SELECT source_path, feature_pos,
+       CASE WHEN properties IS NULL THEN 'no_properties'
+            WHEN properties.kioskPublicStatus IS NULL THEN 'no_status'
+            WHEN properties.name IS NULL THEN 'no_name'
+            ELSE 'bad_coordinates' END AS reason
+FROM feed_docs
+WHERE properties IS NULL OR properties.kioskPublicStatus IS NULL OR properties.name IS NULL
+   OR geometry IS NULL OR geometry.coordinates IS NULL OR len(geometry.coordinates) < 2
+"""
+
+FEED_SYSTEM_SUMMARY_SQL = ("WITH " + _FEED_EVENTS + ", "
+                           + SNAPSHOTS_CTE.replace("FROM station_docs", "FROM feed_docs") + _SUMMARY_SELECT)
+
+REPEATED_FEED_FILES_SQL = """
+SELECT min(path) AS first_path, polled_at, CAST(count(*) AS BIGINT) AS n, list_sort(list(path)) AS paths
+FROM feed_polls WHERE polled_at IS NOT NULL
+GROUP BY polled_at, features HAVING count(*) > 1
+"""

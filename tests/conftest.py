@@ -42,3 +42,8 @@ def root_mid() -> str:
 @pytest.fixture(scope="session")
 def root_odd() -> str:
     return f"{data_dir()}/odd"
+
+
+@pytest.fixture(scope="session")
+def root_large() -> str:
+    return f"{data_dir()}/sf0.1"
