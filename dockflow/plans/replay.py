@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions import classify
 from dockflow.functions import time as T
-from dockflow.operators import history, replay, summaries
+from dockflow.operators import forecast, history, replay, summaries
 from dockflow.plans.common import snapshots
 
 
@@ -137,3 +137,8 @@ def approx_fill_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def alert_changes(spark: SparkSession, root: str) -> DataFrame:
     """Batch definition of the alert-change stream: each station's alert transitions in minute order."""
     return history.alert_changes(replay.dedupe_snapshots(snapshots(spark, root)))
+
+
+def empty_station_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """For each open station and minute, the forecast chance of no bikes an hour later."""
+    return forecast.forecast_empty(replay.dedupe_snapshots(snapshots(spark, root)))
