@@ -115,3 +115,15 @@ def dump_store_summary_diff(spark: SparkSession, root: str) -> DataFrame:
 def dump_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-minute system totals computed from the dump instead of the store."""
     return summaries.system_summary(dump_snapshots(spark, root), T.DEFAULT_OFFSET)
+
+
+def legacy_frames_json_bytes(spark: SparkSession, root: str, out: str | None = None,
+                             time_format: str = sinks.LEGACY_TIME_FORMAT) -> DataFrame:
+    """Write each day's frames byte for byte as the original serializer's one-line JSON array.
+
+    Returns one row per written part file (day, name, byte length, SHA-256);
+    a day's files in name order concatenate to its array.
+    """
+    out = out or new_work_dir(spark, "legacy-frames")
+    sinks.write_legacy_daily_files(dump_frames(spark, root), out, time_format)
+    return sinks.legacy_file_digests(spark, out)

@@ -101,3 +101,54 @@ def read_group_lines(spark: SparkSession, out: str) -> DataFrame:
         F.json_array_length(parts[1]).cast("bigint").alias("n_snaps"),
         parts[1].alias("snaps_json"),
     )
+
+
+# Characters the original serializer escapes in strings, with their escapes.
+HTML_ESCAPES = [("<", "\\\\u003c"), (">", "\\\\u003e"), ("&", "\\\\u0026"), ("=", "\\\\u003d"), ("'", "\\\\u0027")]
+
+
+def html_escaped(json_text):
+    """Escape ``< > & = '`` as ``\\u003c`` style sequences, as the original serializer does."""
+    for ch, esc in HTML_ESCAPES:
+        json_text = F.regexp_replace(json_text, ch, esc)
+    return json_text
+
+
+def write_legacy_daily_files(frames: DataFrame, out: str, time_format: str = LEGACY_TIME_FORMAT) -> None:
+    """Write each UTC day's frames byte for byte as the original single-line JSON array.
+
+    The original wrote ``[frame,frame,...]`` on one line with no trailing
+    newline.  The text writer always ends a row with its line separator, so
+    the separator is chosen to be ``]`` and each frame is cut just before
+    the closing bracket of its ``snaps`` array (``snaps`` is the frame's last
+    field, so every frame ends with ``]}``).  Rows are ``[`` + frame head,
+    then ``},`` + frame head, and a final ``}`` row per day; with ``]``
+    appended after each, the day folder's part files, in name order,
+    concatenate to exactly ``[f1,f2,...,fn]``.  No task holds a whole day.
+    """
+    body = html_escaped(F.to_json(F.struct(*FRAME_COLUMNS), {"timestampNTZFormat": time_format}))
+    head = F.expr("substring(j, 1, length(j) - 2)")
+    edges = frames.groupBy("day").agg(F.min("minute_utc").alias("lo"), F.max("minute_utc").alias("hi"))
+    # One row per UTC day: bounded by the days in the export, so broadcast.
+    framed = frames.join(F.broadcast(edges), "day").select(
+        "day", "minute_utc", F.lit(0).alias("kind"), body.alias("j"), "lo")
+    rows = framed.select(
+        F.date_format("day", DAY_FOLDER_FORMAT).alias("folder_day"), "minute_utc", "kind",
+        F.concat(F.when(F.col("minute_utc") == F.col("lo"), F.lit("[")).otherwise(F.lit("},")), head).alias("value"),
+    )
+    closing = edges.select(F.date_format("day", DAY_FOLDER_FORMAT).alias("folder_day"),
+                           F.col("hi").alias("minute_utc"), F.lit(1).alias("kind"), F.lit("}").alias("value"))
+    (_sorted_slices(rows.unionByName(closing), ["folder_day", "minute_utc", "kind"])
+     .drop("minute_utc", "kind").withColumnRenamed("folder_day", "day")
+     .write.mode("error").option("lineSep", "]").partitionBy("day").text(out))
+
+
+def legacy_file_digests(spark: SparkSession, out: str) -> DataFrame:
+    """Per written part file of a legacy export: its day, name, byte length and SHA-256."""
+    files = spark.read.option("wholetext", "true").text(out)
+    return files.select(
+        F.to_date(F.col("day").cast("string"), DAY_FOLDER_FORMAT).alias("day"),
+        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("part_file"),
+        F.octet_length("value").cast("bigint").alias("bytes"),
+        F.sha2(F.col("value"), 256).alias("sha256"),
+    )

@@ -109,3 +109,26 @@ def test_time_format_round_trip(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 10, 24, 20, 5),)], "ts timestamp_ntz")
     text = df.select(F.date_format("ts", sinks.LEGACY_TIME_FORMAT).alias("t")).first().t
     assert text == "Oct 24, 2026 8:05:00 PM"
+
+
+def test_legacy_bytes_are_one_line_arrays_with_html_escapes(spark, root_mid):
+    out = _fresh()
+    digests = dump.legacy_frames_json_bytes(spark, root_mid, out=out)
+    frames = {r.ts: r for r in dump.dump_frames(spark, root_mid).collect()}
+    folders = sorted(glob.glob(f"{out}/day=*"))
+    assert folders and digests.count() == sum(len(glob.glob(f"{f}/part-*")) for f in folders)
+    seen = 0
+    for folder in folders:
+        parts = sorted(glob.glob(f"{folder}/part-*"))
+        raw = b"".join(open(p, "rb").read() for p in parts)
+        assert raw.startswith(b"[{") and raw.endswith(b"]}]") and b"\n" not in raw
+        assert b"&" not in raw and b"<" not in raw
+        array = json.loads(raw.decode("utf-8"))
+        for f in array:
+            ts = dt.datetime.strptime(f["ts"], "%b %d, %Y %I:%M:%S %p")
+            want = frames[ts]
+            assert f["totalKiosks"] == want.totalKiosks and len(f["snaps"]) == len(want.snaps)
+            assert [s["name"] for s in f["snaps"]] == [s.name for s in want.snaps]
+            assert list(f)[-1] == "snaps"
+        seen += len(array)
+    assert seen == len(frames)
