@@ -14,7 +14,7 @@ job at the first rejected line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,3 +134,32 @@ def select_days(lines: DataFrame, start: str | None = None, end: str | None = No
     if end is not None:
         cond = cond & (day <= F.to_date(F.lit(end), "yyyy.MM.dd"))
     return lines.where(cond)
+
+
+_ROW_BITS = 33
+
+
+def read_dump_files(spark, paths: str | list[str]) -> DataFrame:
+    """Read raw dump text files into (path, line_no, value), numbering lines without reading a file whole.
+
+    Large files are split across tasks.  Each split's rows keep their file
+    order inside the task, and ``monotonically_increasing_id`` carries the
+    row's position within its task in its low bits; the split's byte start
+    orders splits within a file.  Line numbers are the count of lines in
+    earlier splits of the same file (a small per-split table) plus the
+    position within the split.
+    """
+    raw = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("rid"),
+        "value",
+    ).withColumn("task", F.shiftright("rid", _ROW_BITS)) \
+     .withColumn("pos", F.col("rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+    splits = raw.groupBy("path", "block", "task").agg(F.min("pos").alias("first_pos"),
+                                                     F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("path", "block", "task", "first_pos",
+                            F.coalesce(F.sum("n").over(w), F.lit(0)).alias("before"))
+    return raw.join(offsets, ["path", "block", "task"]).select(
+        "path", (F.col("before") + F.col("pos") - F.col("first_pos") + 1).cast("bigint").alias("line_no"), "value")

@@ -76,3 +76,27 @@ def feed_rejects(events: DataFrame) -> DataFrame:
     reason = reject_reason(F.col("properties"), F.col("event_time"), F.col("geometry.coordinates"),
                            F.col("geometry"))
     return events.select("source_path", "feature_pos", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+FEED_FILE_SCHEMA = (
+    "type string, polled_at timestamp, features array<struct<type: string, "
+    "geometry: struct<coordinates: array<double>, type: string>, properties: struct<"
+    "addressCity: string, addressState: string, addressStreet: string, addressZipCode: string, "
+    "bikesAvailable: bigint, closeTime: string, docksAvailable: bigint, eventEnd: string, eventStart: string, "
+    "isEventBased: boolean, isVirtual: boolean, kioskId: bigint, kioskPublicStatus: string, name: string, "
+    "openTime: string, publicText: string, timeZone: string, totalDocks: bigint, trikesAvailable: bigint>>>"
+)
+
+
+def read_feed_files(spark, path: str) -> DataFrame:
+    """Read landed GeoJSON responses (one FeatureCollection per file) as feed poll rows.
+
+    The explicit schema avoids an inference pass; the file path and its
+    modification time come from the file metadata.
+    """
+    polls = spark.read.schema(FEED_FILE_SCHEMA).option("multiLine", "true").json(path)
+    return polls.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        "polled_at", "type", "features",
+    )

@@ -247,3 +247,46 @@ def test_row_for_row_independence_of_partitioning(spark, root_mid):
     b = summaries.system_summary(snapshots(spark, root_mid).repartition(13).sortWithinPartitions(F.rand(3)))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert a.where("kiosks_active > total_kiosks").count() == 0
+
+
+def test_raw_dump_files_are_numbered_by_line(spark):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="dockflow-dump-text-")
+    # Made-up dump files, one of them large enough to be split across tasks.
+    big = ["["] + [("," if i else "") + _hit(f"h{i}") for i in range(4000)] + ["]"]
+    small = ["[", _hit("s0"), "," + _hit("s1"), "]"]
+    for name, lines in (("stations-2015.07.10.json", big), ("stations-2015.07.11.json", small)):
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        got = dumps.read_dump_files(spark, folder)
+        rows = {(r.path.rsplit("/", 1)[-1], r.line_no): r.value for r in got.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {(name, i + 1): v for name, lines in (("stations-2015.07.10.json", big), ("stations-2015.07.11.json", small))
+            for i, v in enumerate(lines)}
+    assert rows == want
+
+
+def test_landed_feed_files_read(spark):
+    import json
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="dockflow-feed-")
+    # A made-up landed response with one station.
+    doc = {"type": "FeatureCollection", "polled_at": "2015-07-10T00:02:21.603Z", "features": [
+        {"type": "Feature", "geometry": {"type": "Point", "coordinates": [-75.16, 39.95]},
+         "properties": {"kioskId": 1, "name": "Elm & 1st", "addressStreet": "1 Elm St", "bikesAvailable": 4,
+                        "docksAvailable": 13, "totalDocks": 17, "kioskPublicStatus": "Active"}}]}
+    with open(f"{folder}/poll-1.json", "w", encoding="utf-8") as fh:
+        json.dump(doc, fh, indent=2)
+    from dockflow.sources import feed
+
+    events = feed.split_features(feed.read_feed_files(spark, folder)).collect()
+    assert len(events) == 1
+    e = events[0]
+    assert (e.name, e.address_street, e.geoip.location, e.index_name) == (
+        "Elm & 1st", "1 Elm St", "-75.16,39.95", "stations-2015.07.10")
+    assert e.event_time == dt.datetime(2015, 7, 10, 0, 2, 21, 603000)
