@@ -194,9 +194,8 @@ def summary_diff(store: DataFrame, dump: DataFrame) -> DataFrame:
     measures = ["kiosks_active", "total_kiosks", "bikes_available", "docks_available", "total_docks"]
     s = store.select("minute_utc", *[F.col(m).alias(f"s_{m}") for m in measures])
     d = dump.select("minute_utc", *[F.col(m).alias(f"d_{m}") for m in measures])
-    bounds = dump.agg(F.min("minute_utc").alias("lo"), F.max("minute_utc").alias("hi"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
+    bounds = dump.agg(F.struct(F.min("minute_utc").alias("lo"), F.max("minute_utc").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     joined = s.where(F.col("minute_utc").between(lo, hi)).join(d, "minute_utc", "full_outer")
     differs = None
     for m in measures:

@@ -82,12 +82,17 @@ def daily_frames_export(spark: SparkSession, root: str, out: str | None = None,
                         end: str | None = None, time_format: str = sinks.LEGACY_TIME_FORMAT) -> DataFrame:
     """The batch job: dump lines -> frames -> one time-ordered JSON array per UTC day.
 
-    Rejected lines go to ``<out>/rejects``; frames to ``<out>/frames/day=yyyy.MM.dd``.
-    Returns the frames as read back from the written files.
+    The lines are parsed once into a typed table (``<out>/parsed``), from
+    which the rejects (``<out>/rejects``) and the frames
+    (``<out>/frames/day=yyyy.MM.dd``) are both derived, so the JSON is not
+    parsed again for each output.  Returns the frames as read back from the
+    written files.
     """
     out = out or new_work_dir(spark, "daily-frames")
-    dumps.dump_rejects(_lines(spark, root, start, end)).write.mode("error").parquet(f"{out}/rejects")
-    sinks.write_daily_arrays(dump_frames(spark, root, start, end), f"{out}/frames", time_format)
+    dumps.typed_lines(_lines(spark, root, start, end)).write.mode("error").parquet(f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    dumps.rejects_of(parsed).write.mode("error").parquet(f"{out}/rejects")
+    sinks.write_daily_arrays(summaries.export_frames(dumps.snapshots_of(parsed)), f"{out}/frames", time_format)
     return sinks.read_daily_arrays(spark, f"{out}/frames", time_format)
 
 
@@ -95,8 +100,8 @@ def dump_store_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Documents in the store but not the dumps (within the dump's time span), and dump hits not stored."""
     dump_ids = dump_snapshots(spark, root).groupBy("doc_id").agg(F.min("observed_at").alias("event_time"))
     stored = docs(spark, root).select("doc_id", "event_time")
-    span = dump_ids.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))
-    lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
+    span = dump_ids.agg(F.struct(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))).scalar()
+    lo, hi = span["lo"], span["hi"]
     store_only = (stored.where(F.col("event_time").between(lo, hi))
                   .join(dump_ids.select("doc_id"), "doc_id", "left_anti")
                   .select("doc_id", F.lit("store_only").alias("side"), "event_time"))

@@ -116,6 +116,31 @@ def dump_snapshots(lines: DataFrame, zone: str = TF.DEFAULT_OFFSET, strict: bool
     return hits.select("path", "line_no", *cols).select("path", "line_no", *SNAPSHOT_COLUMNS)
 
 
+def typed_lines(lines: DataFrame, zone: str = TF.DEFAULT_OFFSET) -> DataFrame:
+    """Non-framing lines parsed once: key, reason, the raw text of rejected lines, and the snapshot columns.
+
+    Written as a table, it serves both the rejects and the snapshots
+    without parsing the JSON twice.
+    """
+    hits = parse_hits(drop_framing(lines))
+    src = F.col("hit._source")
+    instant = TF.parse_iso_instant(src["@timestamp"])
+    cols = snapshot_columns(instant, F.col("hit._id"), src["properties"], src["geometry"]["coordinates"], zone)
+    typed = hits.select("path", "line_no", "reason", "value", *cols)
+    return typed.select("path", "line_no", "reason",
+                        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), *SNAPSHOT_COLUMNS)
+
+
+def rejects_of(typed: DataFrame) -> DataFrame:
+    """The rejected lines of a typed-lines table."""
+    return typed.where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "value")
+
+
+def snapshots_of(typed: DataFrame) -> DataFrame:
+    """The snapshots of a typed-lines table."""
+    return typed.where(F.col("reason").isNull()).select("path", "line_no", *SNAPSHOT_COLUMNS)
+
+
 def file_day(path: Column) -> Column:
     """The day in a dump file's name (``stations-yyyy.MM.dd.json``), or null."""
     text = F.regexp_extract(path, DAY_IN_NAME, 1)
