@@ -36,8 +36,12 @@ FRAME_COLUMNS = [f.name for f in FRAME_SCHEMA.fields]
 
 
 def _sorted_slices(df: DataFrame, keys: list[str]) -> DataFrame:
-    n = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    """Range-partition on ``keys`` and sort each slice.
+
+    The number of slices follows ``spark.sql.shuffle.partitions``; adaptive
+    execution may merge neighbouring slices, which keeps the order.
+    """
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def write_daily_arrays(frames: DataFrame, out: str, time_format: str = LEGACY_TIME_FORMAT) -> None:

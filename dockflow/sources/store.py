@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 from dockflow.operators.snapshots import SNAPSHOT_COLUMNS
 
 
+# Upper bound on rows per written file, so files stay a manageable size.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def write_daily_store(rows: DataFrame, root: str, mode: str = "append") -> None:
     """Append rows (with a ``day`` column) to the store under ``root``, one folder per UTC day.
 
-    Rows are clustered by day first so each task writes few, large files
-    per day instead of one small file per day and task.
+    Each task sorts its own rows by day and writes them without a shuffle,
+    so no task ever holds a whole day; input that arrives in time order
+    gives each task one or two days and few files.
     """
-    rows.repartition("day").write.mode(mode).partitionBy("day").parquet(root)
+    (rows.sortWithinPartitions("day").write.mode(mode)
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("day").parquet(root))
 
 
 def scan_days(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
