@@ -21,13 +21,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "dockflow", **conf: str) -> SparkSession:
+def build_session(master: str | None = "local[*]", app_name: str = "dockflow", **conf: str) -> SparkSession:
     """Create (or get) a session with the settings the jobs expect.
 
     Extra keyword settings use underscores for dots, e.g.
     ``spark_sql_shuffle_partitions="8"``.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     settings = {**RECOMMENDED_CONF, **REQUIRED_CONF, "spark.ui.enabled": "false"}
     settings.update({k.replace("_", "."): v for k, v in conf.items()})
     for key, value in settings.items():
