@@ -68,11 +68,12 @@ def forecast_empty(dedup: DataFrame, horizon: int = HORIZON_MINUTES, train_share
     predicted_empty, empty_later (the observed label, null when unknown)
     and is_holdout (after the training cutoff).
     """
-    open_rows = dedup.where(classify.is_active(F.col("status")))
+    # The labelled rows feed the cutoff, three aggregations and three joins:
+    # written once to the checkpoint folder so they are computed once.
     labelled = empty_later_labels(dedup, horizon).where(classify.is_active(F.col("status"))).select(
         "station_id", "minute_utc", "bikes", F.hour("ts").alias("local_hour"),
-        bike_bucket(F.col("bikes")).alias("bucket"), F.col("empty_later").cast("int").alias("y"))
-    span = open_rows.agg(F.min(F.unix_micros("minute_utc")).alias("lo"), F.max(F.unix_micros("minute_utc")).alias("hi"))
+        bike_bucket(F.col("bikes")).alias("bucket"), F.col("empty_later").cast("int").alias("y")).checkpoint()
+    span = labelled.agg(F.min(F.unix_micros("minute_utc")).alias("lo"), F.max(F.unix_micros("minute_utc")).alias("hi"))
     cutoff = span.select((F.col("lo") + (F.col("hi") - F.col("lo")) * F.lit(train_share)).cast("bigint")).scalar()
     marked = labelled.withColumn("is_holdout", F.unix_micros("minute_utc") > cutoff)
     train = marked.where(~F.col("is_holdout") & F.col("y").isNotNull())
