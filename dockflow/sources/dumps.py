@@ -67,7 +67,10 @@ def parse_hits(lines: DataFrame) -> DataFrame:
     (``bad_count``) from broken JSON (``malformed``).
     """
     body = strip_leading_comma(F.col("value"))
-    parsed = lines.select("*", F.from_json(body, hit_schema(), _OPTIONS).alias("hit"))
+    # The parsed hit is produced by a generator over a one-element array:
+    # predicates on generator output are not pushed below it, so later
+    # filters on the hit do not repeat the JSON parse for every reference.
+    parsed = lines.select("*", F.explode(F.array(F.from_json(body, hit_schema(), _OPTIONS))).alias("hit"))
     hit = F.col("hit")
     broken = hit.isNull() | hit[CORRUPT].isNotNull()
     lenient = F.from_json(body, hit_schema(T.StringType()), _OPTIONS)
