@@ -69,7 +69,7 @@ def parse_hits(lines: DataFrame) -> DataFrame:
     body = strip_leading_comma(F.col("value"))
     # The parsed hit is produced by a generator over a one-element array:
     # predicates on generator output are not pushed below it, so later
-    # filters on the hit do not repeat the JSON parse for every reference.
+    # filters on the hit do not repeat the JSON parse for every use of it.
     parsed = lines.select("*", F.explode(F.array(F.from_json(body, hit_schema(), _OPTIONS))).alias("hit"))
     hit = F.col("hit")
     broken = hit.isNull() | hit[CORRUPT].isNotNull()
