@@ -43,7 +43,9 @@ def value_runs(df: DataFrame, keys: list[str], order: list[str], value: Column,
     inner_starts = rows.where((F.col("rn") > 1) & ~F.col("v").eqNullSafe(F.col("pv")))
 
     # Level 2: one row per (key, bucket), scanned per key in bucket order.
-    buckets = base.groupBy(*keys, "b").agg(
+    # Aggregated from the windowed rows, which are already partitioned by
+    # (key, bucket), so this needs no shuffle of its own.
+    buckets = rows.groupBy(*keys, "b").agg(
         F.count(F.lit(1)).alias("cnt"),
         F.min("o").alias("first_o"), F.min_by("v", "o").alias("first_v"),
         F.max("o").alias("last_o"), F.max_by("v", "o").alias("last_v"),
