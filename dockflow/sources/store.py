@@ -48,3 +48,17 @@ def scan_snapshot_days(spark: SparkSession, root: str, start: str | None = None,
 
 def _as_date(text: str) -> str:
     return text.replace(".", "-")
+
+
+def compact_days(spark: SparkSession, source: str, target: str, before: str) -> None:
+    """Rewrite the days before ``before`` (an ISO date) from a streaming store into a compacted store.
+
+    The streaming sink writes at least one small file per micro-batch; closed
+    days are rewritten here as few large files per day.  Only the days
+    present are replaced in the target (dynamic partition overwrite), so a
+    rerun gives the same result, and the streaming folder is never touched.
+    """
+    closed = spark.read.parquet(source).where(F.col("day") < F.lit(_as_date(before)).cast("date"))
+    (closed.repartitionByRange("day").sortWithinPartitions("day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy("day").parquet(target))

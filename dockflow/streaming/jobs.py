@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from dockflow.functions import classify
 from dockflow.functions import time as T
 from dockflow.operators import summaries
-from dockflow.operators.snapshots import SNAPSHOT_COLUMNS, store_snapshots
+from dockflow.operators.snapshots import SNAPSHOT_COLUMNS, frame_snap_struct, store_snapshots
 from dockflow.sources import feed
 
 ECHO_COLUMNS = ["source_path", "feature_pos", "event_time", "kiosk_id"]
@@ -79,21 +79,27 @@ def stream_echo(polls: DataFrame, out: str, checkpoint: str, available_now: bool
 
 def stream_frames(docs: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes",
                   zone: str = T.DEFAULT_OFFSET, available_now: bool = False,
-                  interval: str = "60 seconds") -> StreamingQuery:
+                  interval: str = "60 seconds", with_snapshots: bool = False) -> StreamingQuery:
     """Per-minute system totals over one-minute windows, emitted once each in append mode.
 
     The watermark trails the greatest observed time by ``delay``; a minute
     is emitted when its end passes the watermark, and later rows for it
-    are dropped.
+    are dropped.  With ``with_snapshots`` each minute also carries its
+    snapshots (``snaps``, ordered by station, time and document), as map
+    frames.
     """
     snaps = store_snapshots(docs, zone)
+    aggs = summaries.summary_aggregates()
+    if with_snapshots:
+        aggs.append(F.sort_array(F.collect_list(frame_snap_struct())).alias("snaps"))
     totals = (snaps.withWatermark("observed_at", delay)
               .groupBy(F.window("observed_at", "1 minute").alias("w"))
-              .agg(*summaries.summary_aggregates()))
+              .agg(*aggs))
     minute = F.col("w.start")
     rows = totals.select(
         T.utc_day(minute).alias("day"), minute.alias("minute_utc"), T.wall_clock(minute, zone).alias("ts"),
-        "kiosks_active", "total_kiosks", "bikes_available", "docks_available", "total_docks")
+        "kiosks_active", "total_kiosks", "bikes_available", "docks_available", "total_docks",
+        *(["snaps"] if with_snapshots else []))
     writer = (rows.writeStream.format("parquet").option("path", out)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(writer, available_now, interval).start()

@@ -112,3 +112,34 @@ def test_ingest_and_echo_once_each_after_restart(spark, landed):
     for got in (echo, stored):
         assert got.count() == want.count()
         assert got.exceptAll(want).count() == 0
+
+
+def test_frames_stream_with_snapshots_matches_batch_frames(spark, landed):
+    folder, _ = landed
+    staged, add_rest = _stage(spark, f"{folder}/docs", 1)
+    add_rest()
+    out, ck = tempfile.mkdtemp() + "/out", tempfile.mkdtemp() + "/ck"
+    _run(jobs.stream_frames(jobs.read_stream(spark, staged, max_files_per_trigger=1), out, ck,
+                            available_now=True, with_snapshots=True))
+    got = spark.read.parquet(out)
+    want = summaries.minute_frames(store_snapshots(spark.read.parquet(staged)))
+    joined = got.join(want.select("minute_utc", F.col("snaps").alias("want_snaps")), "minute_utc")
+    assert joined.count() == got.count() > 0
+    assert joined.where(F.col("snaps") != F.col("want_snaps")).count() == 0
+
+
+def test_compaction_of_closed_days_is_idempotent(spark, root_mid):
+    from dockflow.sources.store import compact_days, write_daily_store
+
+    work = tempfile.mkdtemp()
+    snaps = store_snapshots(spark.read.parquet(f"{root_mid}/station_docs.parquet"))
+    for i in range(4):
+        write_daily_store(snaps.where(F.pmod(F.xxhash64("doc_id"), F.lit(4)) == i), f"{work}/store")
+    stored = spark.read.parquet(f"{work}/store")
+    last_day = stored.agg(F.max("day")).first()[0]
+    for _ in range(2):
+        compact_days(spark, f"{work}/store", f"{work}/compacted", last_day.isoformat())
+    compacted = spark.read.parquet(f"{work}/compacted")
+    want = stored.where(F.col("day") < F.lit(last_day))
+    assert compacted.count() == want.count() > 0
+    assert compacted.select(*want.columns).exceptAll(want).count() == 0
