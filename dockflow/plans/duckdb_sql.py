@@ -529,3 +529,87 @@ SELECT min(path) AS first_path, polled_at, CAST(count(*) AS BIGINT) AS n, list_s
 FROM feed_polls WHERE polled_at IS NOT NULL
 GROUP BY polled_at, features HAVING count(*) > 1
 """
+
+SNAPSHOTS_NAMED_ZONE_SQL = "WITH " + SNAPSHOTS_CTE + """
+SELECT doc_id, minute_utc, timezone('America/New_York', minute_utc) AS ts_local, ts AS ts_fixed FROM snapshots
+"""
+
+FRAME_DAY_PARTS_SQL = "WITH " + SNAPSHOTS_CTE + """,
+frames AS (SELECT DISTINCT day, minute_utc, timezone('UTC', minute_utc) - INTERVAL 4 HOUR AS ts FROM snapshots),
+h AS (SELECT *, hour(ts) + minute(ts) / 60.0 AS hour_fraction FROM frames)
+SELECT day, minute_utc, ts, hour_fraction, CASE WHEN hour_fraction < 12 THEN 'AM' ELSE 'PM' END AS meridiem,
+       hour_fraction > 6 AND hour_fraction < 20 AS is_daytime
+FROM h
+"""
+
+STATION_LOOKUP_BY_NAME_SQL = """
+SELECT doc_id, event_time, name, properties.kioskId AS kiosk_id FROM station_docs
+WHERE name = (SELECT name FROM station_docs GROUP BY name ORDER BY count(*) DESC, name LIMIT 1)
+"""
+
+STATION_LOOKUP_BY_STREET_SQL = """
+SELECT doc_id, event_time, address_street, properties.kioskId AS kiosk_id FROM station_docs
+WHERE address_street = (SELECT address_street FROM station_docs GROUP BY address_street
+                        ORDER BY count(*) DESC, address_street LIMIT 1)
+"""
+
+STALE_STATION_REPORT_SQL = "WITH rs AS (" + REPLAY_STATE_SQL + """),
+n AS (SELECT *, row_number() OVER (PARTITION BY day, station_id ORDER BY frame_minute_utc) AS pos,
+             sum(CAST(is_stale AS INTEGER)) OVER (PARTITION BY day, station_id ORDER BY frame_minute_utc) AS so_far
+      FROM rs),
+runs AS (SELECT day, station_id, pos - so_far AS grp, count(*) AS len FROM n WHERE is_stale GROUP BY 1, 2, 3),
+longest AS (SELECT day, station_id, max(len) AS longest FROM runs GROUP BY 1, 2)
+SELECT t.day, t.station_id, CAST(count(*) AS BIGINT) AS frames,
+       CAST(count(*) FILTER (WHERE is_stale) AS BIGINT) AS stale_frames,
+       CAST(coalesce(any_value(l.longest), 0) AS BIGINT) AS longest_stale_run
+FROM rs t LEFT JOIN longest l ON t.day = l.day AND t.station_id = l.station_id
+GROUP BY t.day, t.station_id
+"""
+
+_MARKER_BASE = """,
+mb AS (
+  SELECT *, status = 'Active' AS active,
+         radians(greatest(least(lat, 85.0511287798), -85.0511287798)) AS phi,
+         CASE WHEN pct_full = 0 THEN 'NO BIKES!' WHEN pct_full = 100 THEN 'NO FREE DOCKS!'
+              WHEN pct_full BETWEEN 1 AND 99 THEN CAST(pct_full AS VARCHAR) || '% full' ELSE '' END AS message
+  FROM rs),
+mc AS (
+  SELECT *,
+         CASE WHEN active THEN name || '<br>' || message || '<br>' || CAST(bikes AS VARCHAR) || ' bikes | '
+                   || CAST(docks AS VARCHAR) || ' docks<br>'
+              ELSE name || '<br/>' || status END AS label,
+         CAST(floor(4194304.0 * (lng / 360.0 + 0.5) + 0.5) AS BIGINT) AS px,
+         CAST(floor(4194304.0 * (0.5 - ln(tan(pi() / 4 + phi / 2)) / (2 * pi())) + 0.5) AS BIGINT) AS py
+  FROM mb)
+"""
+
+CIRCLE_MARKERS_SQL = "WITH rs AS (" + REPLAY_STATE_SQL + ")" + _MARKER_BASE + """,
+st AS (SELECT *, CASE WHEN NOT coalesce(active, false) THEN 'closed' WHEN bikes = 0 THEN 'empty'
+                      WHEN docks = 0 THEN 'full' ELSE 'ok' END AS state FROM mc)
+SELECT day, frame_minute_utc, station_id, state,
+       CASE state WHEN 'closed' THEN 'black' WHEN 'empty' THEN 'red' WHEN 'full' THEN 'dodgerblue' ELSE 'green' END
+         AS fill,
+       CASE state WHEN 'closed' THEN 'black' WHEN 'empty' THEN 'red' WHEN 'full' THEN 'dodgerblue' ELSE 'black' END
+         AS stroke,
+       CASE WHEN state = 'closed' THEN chr(61526) ELSE CAST(bikes AS VARCHAR) END AS text,
+       CASE WHEN active THEN 'white' ELSE 'grey' END AS text_fill,
+       CAST(CASE WHEN active THEN 15 ELSE 35 END AS INTEGER) AS font_size,
+       CASE WHEN state = 'closed' THEN 23.0 ELSE CAST(pct_full AS DOUBLE) * 23.0 / 100.0 END AS size,
+       label, px, py
+FROM st
+"""
+
+BAR_MARKERS_SQL = "WITH rs AS (" + REPLAY_STATE_SQL + ")" + _MARKER_BASE + """,
+st AS (SELECT *, CASE WHEN NOT coalesce(active, false) THEN 'closed' WHEN bikes < 3 THEN 'low_bikes'
+                      WHEN docks < 2 THEN 'low_docks' ELSE 'ok' END AS state FROM mc)
+SELECT day, frame_minute_utc, station_id, state,
+       CASE state WHEN 'closed' THEN 'black' WHEN 'low_bikes' THEN 'red' WHEN 'low_docks' THEN 'DodgerBlue'
+                  ELSE 'green' END AS fill,
+       'gray' AS stroke,
+       CASE WHEN state = 'closed' THEN 'X' ELSE CAST(bikes AS VARCHAR) || '/' || CAST(total_docks AS VARCHAR) END
+         AS text,
+       'white' AS text_fill,
+       CAST(pct_full AS DOUBLE) * 40.0 / 100.0 AS size,
+       label, px, py
+FROM st
+"""
