@@ -613,3 +613,49 @@ SELECT day, frame_minute_utc, station_id, state,
        label, px, py
 FROM st
 """
+
+MINUTE_FRAMES_SQL = "WITH " + SNAPSHOTS_CTE + """
+SELECT CAST(timezone('UTC', minute_utc) AS DATE) AS day, minute_utc,
+       timezone('UTC', minute_utc) - INTERVAL 4 HOUR AS ts,
+       CAST(count(*) FILTER (WHERE status = 'Active') AS BIGINT) AS kiosks_active,
+       CAST(count(*) AS BIGINT) AS total_kiosks,
+       CAST(coalesce(sum(bikes) FILTER (WHERE status = 'Active'), 0) AS BIGINT) AS bikes_available,
+       CAST(coalesce(sum(docks) FILTER (WHERE status = 'Active'), 0) AS BIGINT) AS docks_available,
+       CAST(sum(total_docks) AS BIGINT) AS total_docks,
+       list(struct_pack(station_id := station_id, observed_at := observed_at, doc_id := doc_id, bikes := bikes,
+                        docks := docks, total_docks := total_docks, status := status, pct_full := pct_full,
+                        name := name, lat := lat, lng := lng)
+            ORDER BY station_id, observed_at, doc_id) AS snaps
+FROM snapshots GROUP BY minute_utc
+"""
+
+
+def _export_frames(source: str) -> str:
+    return """
+SELECT CAST(timezone('UTC', minute_utc) AS DATE) AS day, timezone('UTC', minute_utc) - INTERVAL 4 HOUR AS ts,
+       CAST(count(*) FILTER (WHERE status = 'Active') AS BIGINT) AS kiosksActive,
+       CAST(count(*) AS BIGINT) AS totalKiosks,
+       CAST(coalesce(sum(bikes) FILTER (WHERE status = 'Active'), 0) AS BIGINT) AS bikesAva,
+       CAST(coalesce(sum(docks) FILTER (WHERE status = 'Active'), 0) AS BIGINT) AS docksAva,
+       CAST(sum(total_docks) AS BIGINT) AS totalDocks,
+       list(struct_pack(ts := ts, id := station_id, bi := bikes, dock := docks, td := total_docks, s := status,
+                        pc := pct_full, name := name, lat := lat, lng := lng)
+            ORDER BY station_id, observed_at, doc_id) AS snaps
+FROM """ + source + " GROUP BY minute_utc"
+
+
+STORE_FRAMES_EXPORT_SQL = "WITH " + SNAPSHOTS_CTE + _export_frames("snapshots")
+
+DAILY_FRAMES_EXPORT_SQL = "WITH dump_snaps AS (" + DUMP_SNAPSHOTS_SQL + ")" + _export_frames("dump_snaps")
+
+DUMP_SYSTEM_SUMMARY_SQL = ("WITH dump_snaps AS (" + DUMP_SNAPSHOTS_SQL + ")"
+                           + _SUMMARY_SELECT.replace("FROM snapshots", "FROM dump_snaps"))
+
+ALERT_CHANGES_SQL = "WITH " + DEDUP_CTE + """,
+a AS (SELECT station_id, minute_utc,
+             CASE WHEN status IS DISTINCT FROM 'Active' THEN 'closed' WHEN bikes < 3 THEN 'low_bikes'
+                  WHEN docks < 2 THEN 'low_docks' ELSE 'ok' END AS alert FROM dedup),
+p AS (SELECT *, lag(alert) OVER (PARTITION BY station_id ORDER BY minute_utc) AS previous_alert,
+             row_number() OVER (PARTITION BY station_id ORDER BY minute_utc) AS rn FROM a)
+SELECT station_id, minute_utc, alert, previous_alert FROM p WHERE rn = 1 OR alert <> previous_alert
+"""
