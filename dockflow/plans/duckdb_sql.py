@@ -332,7 +332,11 @@ WHERE polled_at IS NOT NULL AND epoch_us(modified_at) - epoch_us(polled_at) > 60
 
 DIRECTORY_LATEST_SQL = """
 WITH d AS (SELECT DISTINCT * FROM station_directory),
-r AS (SELECT *, row_number() OVER (PARTITION BY kiosk_id ORDER BY listed_at DESC, name ASC NULLS LAST) AS rn FROM d)
+r AS (SELECT *, row_number() OVER (
+        PARTITION BY kiosk_id ORDER BY listed_at DESC, name ASC NULLS LAST, address_street NULLS FIRST,
+        address_city NULLS FIRST, address_state NULLS FIRST, address_zip_code NULLS FIRST, latitude NULLS FIRST,
+        longitude NULLS FIRST, total_docks NULLS FIRST, is_virtual NULLS FIRST, is_event_based NULLS FIRST,
+        open_time NULLS FIRST, close_time NULLS FIRST, time_zone NULLS FIRST) AS rn FROM d)
 SELECT kiosk_id, listed_at, name, address_street, latitude, longitude, total_docks, is_virtual FROM r WHERE rn = 1
 """
 
@@ -450,7 +454,12 @@ DIRECTORY_VS_OBSERVED_SQL = "WITH " + SNAPSHOTS_CTE + """,
 obs AS (SELECT station_id, arg_max(total_docks, (observed_at, doc_id)) AS observed_docks FROM snapshots GROUP BY 1),
 d AS (SELECT DISTINCT * FROM station_directory),
 lst AS (SELECT kiosk_id AS station_id, total_docks AS listed_docks FROM (
-          SELECT *, row_number() OVER (PARTITION BY kiosk_id ORDER BY listed_at DESC, name ASC NULLS LAST) AS rn
+          SELECT *, row_number() OVER (
+                   PARTITION BY kiosk_id ORDER BY listed_at DESC, name ASC NULLS LAST, address_street NULLS FIRST,
+                   address_city NULLS FIRST, address_state NULLS FIRST, address_zip_code NULLS FIRST,
+                   latitude NULLS FIRST, longitude NULLS FIRST, total_docks NULLS FIRST, is_virtual NULLS FIRST,
+                   is_event_based NULLS FIRST, open_time NULLS FIRST, close_time NULLS FIRST,
+                   time_zone NULLS FIRST) AS rn
           FROM d) WHERE rn = 1),
 j AS (SELECT coalesce(l.station_id, o.station_id) AS station_id, l.station_id IS NOT NULL AS listed,
              o.station_id IS NOT NULL AS seen, l.listed_docks, o.observed_docks
