@@ -120,7 +120,8 @@ def missing_stations(snapshots: DataFrame, roster_df: DataFrame, zone: str = T.D
                      salt: int = GRID_SALT) -> DataFrame:
     """Grid cells with no snapshot of that station at that minute."""
     grid = roster_grid(roster_df, frames_of(snapshots), salt)
-    present = snapshots.select("day", F.col("minute_utc").alias("frame_minute_utc"), "station_id")
+    # Distinct first: repeated listings are combined map-side before the shuffle.
+    present = snapshots.select("day", F.col("minute_utc").alias("frame_minute_utc"), "station_id").distinct()
     return (
         grid.join(present, ["day", "frame_minute_utc", "station_id"], "left_anti")
         .select("day", F.col("frame_minute_utc").alias("minute_utc"),
