@@ -668,3 +668,18 @@ p AS (SELECT *, lag(alert) OVER (PARTITION BY station_id ORDER BY minute_utc) AS
              row_number() OVER (PARTITION BY station_id ORDER BY minute_utc) AS rn FROM a)
 SELECT station_id, minute_utc, alert, previous_alert FROM p WHERE rn = 1 OR alert <> previous_alert
 """
+
+FRAMES_STREAM_SQL = "WITH " + SNAPSHOTS_CTE + ", summary AS (" + _SUMMARY_SELECT + """)
+SELECT * FROM summary
+WHERE minute_utc + INTERVAL 1 MINUTE <= (SELECT max(observed_at) FROM snapshots) - INTERVAL 10 MINUTE
+"""
+
+STATION_STATE_STREAM_SQL = "WITH " + SNAPSHOTS_CTE + """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY minute_utc DESC, observed_at, doc_id) AS rn
+  FROM snapshots) WHERE rn = 1
+"""
+
+EVENT_ECHO_STREAM_SQL = "WITH " + _FEED_EVENTS + """
+SELECT source_path, feature_pos, event_time, f.properties.kioskId AS kiosk_id FROM feed_events
+"""

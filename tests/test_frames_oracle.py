@@ -15,6 +15,9 @@ CASES = [
     ("dump_system_summary", dump.dump_summary, Q.DUMP_SYSTEM_SUMMARY_SQL),
     ("alert_changes", replay.alert_changes, Q.ALERT_CHANGES_SQL),
     ("alert_changes_stream", streams.alert_changes_stream, Q.ALERT_CHANGES_SQL),
+    ("frames_stream", streams.frames_stream, Q.FRAMES_STREAM_SQL),
+    ("station_state_stream", streams.station_state_stream, Q.STATION_STATE_STREAM_SQL),
+    ("event_echo_stream", streams.event_echo_stream, Q.EVENT_ECHO_STREAM_SQL),
 ]
 
 
