@@ -14,9 +14,14 @@ from dockflow.sources import feed, tables
 from dockflow.streaming import jobs
 
 
+# Files taken per micro-batch: bounds the rows one batch (and one station's
+# group in keyed state) holds when the landing folder has many files.
+FILES_PER_TRIGGER = 64
+
+
 def _source(spark: SparkSession, root: str, name: str) -> DataFrame:
     ensure_utc(spark)
-    return jobs.read_stream(spark, root, file_glob=f"{name}.parquet")
+    return jobs.read_stream(spark, root, file_glob=f"{name}.parquet", max_files_per_trigger=FILES_PER_TRIGGER)
 
 
 def _drain(query) -> None:
