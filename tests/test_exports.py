@@ -132,3 +132,23 @@ def test_legacy_bytes_are_one_line_arrays_with_html_escapes(spark, root_mid):
             assert list(f)[-1] == "snaps"
         seen += len(array)
     assert seen == len(frames)
+
+
+def test_raw_dump_files_give_the_same_lines_and_snapshots(spark, root_small):
+    from dockflow.sources import dumps
+
+    folder = tempfile.mkdtemp(prefix="dockflow-dump-files-")
+    table = spark.read.parquet(f"{root_small}/dump_lines.parquet")
+    by_file: dict[str, list] = {}
+    for r in table.orderBy("path", "line_no").collect():
+        by_file.setdefault(r.path, []).append(r.value)
+    for path, lines in by_file.items():
+        name = path.rsplit("/", 1)[-1]
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    raw = dumps.read_dump_files(spark, folder).withColumn(
+        "path", F.concat(F.lit("dump/r000/"), F.element_at(F.split("path", "/"), -1)))
+    assert raw.exceptAll(table).count() == 0 and table.exceptAll(raw).count() == 0
+    got = dumps.dump_snapshots(raw)
+    want = dumps.dump_snapshots(table)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
