@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions import time as T
 from dockflow.operators import catalog
-from dockflow.plans.common import docs, snapshots
+from dockflow.plans.common import docs, snapshots, snapshots_of_days
 from dockflow.session import ensure_utc, new_work_dir
 from dockflow.sources import tables
 
@@ -29,7 +29,8 @@ def station_details_upsert(spark: SparkSession, root: str, table: str | None = N
     snaps = snapshots(spark, root)
     days = [r["day"] for r in snaps.select("day").distinct().orderBy(F.col("day").desc()).collect()]
     for day in days + days[:1]:
-        catalog.upsert_details(spark, table, snaps.where(F.col("day") == F.lit(day)))
+        batch = snapshots_of_days(spark, root, day.isoformat(), day.isoformat())
+        catalog.upsert_details(spark, table, batch)
     return catalog.read_details_table(spark, table).select(*catalog.DETAIL_COLUMNS)
 
 

@@ -13,7 +13,7 @@ from dockflow.functions import classify, geo
 from dockflow.functions import time as T
 from dockflow.operators import snapshots as snap_ops
 from dockflow.operators import summaries
-from dockflow.plans.common import docs, snapshots
+from dockflow.plans.common import docs, snapshots, snapshots_of_days
 from dockflow.session import new_work_dir
 from dockflow.sources import sinks
 from dockflow.sources.store import scan_snapshot_days, write_daily_store
@@ -154,12 +154,7 @@ def store_day_scan(spark: SparkSession, root: str, start: str | None = None, end
 
 def store_frames(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Export frames built from the stored snapshots of the chosen days."""
-    snaps = snapshots(spark, root)
-    if start is not None:
-        snaps = snaps.where(F.col("day") >= F.to_date(F.lit(start.replace(".", "-"))))
-    if end is not None:
-        snaps = snaps.where(F.col("day") <= F.to_date(F.lit(end.replace(".", "-"))))
-    return summaries.export_frames(snaps)
+    return summaries.export_frames(snapshots_of_days(spark, root, start, end))
 
 
 def store_frames_export(spark: SparkSession, root: str, out: str | None = None, start: str | None = None,

@@ -152,3 +152,15 @@ def test_raw_dump_files_give_the_same_lines_and_snapshots(spark, root_small):
     got = dumps.dump_snapshots(raw)
     want = dumps.dump_snapshots(table)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_day_range_reads_push_an_instant_range_to_parquet(spark, root_mid):
+    from dockflow.plans.common import snapshots_of_days
+
+    snaps = snapshots(spark, root_mid)
+    day = sorted(r[0] for r in snaps.select("day").distinct().collect())[1]
+    ranged = snapshots_of_days(spark, root_mid, day.isoformat(), day.strftime("%Y.%m.%d"))
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(event_time" in plan and "LessThan(event_time" in plan
+    want = snaps.where(F.col("day") == F.lit(day))
+    assert ranged.exceptAll(want).count() == 0 and want.exceptAll(ranged).count() == 0
