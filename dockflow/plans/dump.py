@@ -98,7 +98,9 @@ def daily_frames_export(spark: SparkSession, root: str, out: str | None = None,
 
 def dump_store_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Documents in the store but not the dumps (within the dump's time span), and dump hits not stored."""
-    dump_ids = dump_snapshots(spark, root).groupBy("doc_id").agg(F.min("observed_at").alias("event_time"))
+    # Used by the span subquery and both anti-joins: checkpointed so the dump is parsed once.
+    dump_ids = dump_snapshots(spark, root).groupBy("doc_id").agg(F.min("observed_at").alias("event_time")) \
+        .checkpoint()
     stored = docs(spark, root).select("doc_id", "event_time")
     span = dump_ids.agg(F.struct(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))).scalar()
     lo, hi = span["lo"], span["hi"]
@@ -113,7 +115,8 @@ def dump_store_reconcile(spark: SparkSession, root: str) -> DataFrame:
 def dump_store_summary_diff(spark: SparkSession, root: str) -> DataFrame:
     """Minutes where the store's and the dump's system totals differ, within the dump's span."""
     store_summary = summaries.system_summary(snapshots(spark, root))
-    dump_summary = summaries.system_summary(dumps.dump_snapshots(_lines(spark, root)))
+    # One row per minute, used by the span subquery and the join: checkpointed so the dump is parsed once.
+    dump_summary = summaries.system_summary(dumps.dump_snapshots(_lines(spark, root))).checkpoint()
     return summaries.summary_diff(store_summary, dump_summary)
 
 
