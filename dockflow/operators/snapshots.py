@@ -84,13 +84,21 @@ def _doc_parts(docs: DataFrame):
     return (F.col("properties"), F.col("event_time"), F.col("geometry.coordinates"), F.col("geometry"))
 
 
-def store_snapshots(docs: DataFrame, zone: str = T.DEFAULT_OFFSET) -> DataFrame:
-    """Station documents (the store's schema) -> snapshots; rejected rows are absent."""
+def store_snapshots(docs: DataFrame, zone: str = T.DEFAULT_OFFSET, strict: bool = False) -> DataFrame:
+    """Station documents (the store's schema) -> snapshots; rejected rows are absent.
+
+    With ``strict`` the job fails at the first document that would be
+    rejected, naming it and the reason, instead of leaving it out.
+    """
     props, instant, coords, geometry = _doc_parts(docs)
-    return (
-        docs.where(reject_reason(props, instant, coords, geometry).isNull())
-        .select(*snapshot_columns(instant, F.col("doc_id"), props, coords, zone))
-    )
+    reason = reject_reason(props, instant, coords, geometry)
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("rejected document "), F.coalesce(F.col("doc_id"), F.lit("?")),
+                                         F.lit(" ("), reason, F.lit(")")))
+        keep = F.when(reason.isNotNull(), failure).isNull()
+    else:
+        keep = reason.isNull()
+    return docs.where(keep).select(*snapshot_columns(instant, F.col("doc_id"), props, coords, zone))
 
 
 def store_rejects(docs: DataFrame) -> DataFrame:

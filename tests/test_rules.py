@@ -290,3 +290,17 @@ def test_landed_feed_files_read(spark):
     assert (e.name, e.address_street, e.geoip.location, e.index_name) == (
         "Elm & 1st", "1 Elm St", "-75.16,39.95", "stations-2015.07.10")
     assert e.event_time == dt.datetime(2015, 7, 10, 0, 2, 21, 603000)
+
+
+def test_strict_store_typing_fails_on_a_refused_document(spark, root_odd):
+    docs = spark.read.parquet(f"{root_odd}/station_docs.parquet")
+    with pytest.raises(Exception, match="rejected document"):
+        store_snapshots(docs, strict=True).count()
+    import tempfile
+
+    from dockflow.operators.snapshots import store_rejects
+
+    folder = tempfile.mkdtemp(prefix="dockflow-clean-docs-") + "/docs"
+    docs.join(store_rejects(docs).select("doc_id"), "doc_id", "left_anti").write.parquet(folder)
+    clean = spark.read.parquet(folder)
+    assert store_snapshots(clean, strict=True).count() == store_snapshots(clean).count() == clean.count()
