@@ -11,10 +11,10 @@ from dockflow.session import ensure_utc
 from dockflow.sources import tables
 
 
-def snapshots(spark: SparkSession, root: str, zone: str = T.DEFAULT_OFFSET) -> DataFrame:
-    """Typed snapshots of every usable stored document under ``root``."""
+def snapshots(spark: SparkSession, root: str, zone: str = T.DEFAULT_OFFSET, strict: bool = False) -> DataFrame:
+    """Typed snapshots of every usable stored document under ``root`` (``strict`` fails on a refused one)."""
     ensure_utc(spark)
-    return snap_ops.store_snapshots(tables.station_docs(spark, root), zone)
+    return snap_ops.store_snapshots(tables.station_docs(spark, root), zone, strict)
 
 
 def docs(spark: SparkSession, root: str) -> DataFrame:

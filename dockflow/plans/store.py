@@ -19,9 +19,9 @@ from dockflow.sources import sinks
 from dockflow.sources.store import scan_snapshot_days, write_daily_store
 
 
-def station_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Every usable stored document typed as a per-minute snapshot."""
-    return snapshots(spark, root)
+def station_snapshots(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Every usable stored document typed as a per-minute snapshot (``strict`` fails on a refused one)."""
+    return snapshots(spark, root, strict=strict)
 
 
 def store_rejects(spark: SparkSession, root: str) -> DataFrame:
