@@ -64,8 +64,13 @@ def station_state_stream(spark: SparkSession, root: str, work: str | None = None
 
 
 def alert_changes_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Stock-alert changes per station, computed with keyed state as documents stream in."""
+    """Stock-alert changes per station as documents stream in.
+
+    Each micro-batch is processed with batch operators and a per-station
+    state table (see :func:`dockflow.streaming.jobs.stream_alert_changes_batched`),
+    so a station holding a large share of a batch is still split across tasks.
+    """
     work = work or new_work_dir(spark, "alert-stream")
-    _drain(jobs.stream_alert_changes(_source(spark, root, tables.STATION_DOCS), f"{work}/out",
-                                     f"{work}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{work}/out")
+    _drain(jobs.stream_alert_changes_batched(_source(spark, root, tables.STATION_DOCS), f"{work}/out",
+                                             f"{work}/state", f"{work}/checkpoint", available_now=True))
+    return jobs.read_alert_changes(spark, f"{work}/out")

@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from dockflow.functions import classify
 from dockflow.functions import time as T
 from dockflow.operators import summaries
+from dockflow.operators.runs import value_runs
 from dockflow.operators.snapshots import SNAPSHOT_COLUMNS, frame_snap_struct, store_snapshots
 from dockflow.sources import feed
 
@@ -179,3 +180,74 @@ def stream_alert_changes(docs: DataFrame, out: str, checkpoint: str, zone: str =
     writer = (changes.writeStream.format("parquet").option("path", out)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(writer, available_now, interval).start()
+
+
+def _committed_versions(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the committed ``batch=<id>`` folders under ``folder``."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+ALERT_STATE_SCHEMA = "station_id long, minute_utc timestamp, alert string"
+
+
+def stream_alert_changes_batched(docs: DataFrame, out: str, state: str, checkpoint: str,
+                                 zone: str = T.DEFAULT_OFFSET, available_now: bool = False,
+                                 interval: str = "60 seconds") -> StreamingQuery:
+    """Stock-alert transitions per station, computed with batch operators on each micro-batch.
+
+    Each micro-batch is deduplicated per (station, minute) with a partial
+    aggregation, rows at or before a station's last processed minute are
+    dropped as late, and changes are found with the two-level runs scan,
+    seeded with each station's last alert from the previous batch.  The
+    per-station state (last minute and alert) is a table written under
+    ``<state>/batch=<id>``; changes go to ``<out>/batch=<id>``.  A replayed
+    batch reads the state before its id and overwrites its own folders, so
+    reruns are idempotent.  No group is ever handed to Python, so a station
+    holding a large share of a batch is still split across tasks.
+    """
+    snaps = store_snapshots(docs, zone)
+    rows = snaps.select(
+        "station_id", "minute_utc", "observed_at", "doc_id",
+        classify.stock_alert(F.col("status"), F.col("bikes"), F.col("docks")).alias("alert"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = [v for v in _committed_versions(spark, state) if v < batch_id]
+        prev = (spark.read.schema(ALERT_STATE_SCHEMA).parquet(f"{state}/batch={earlier[-1]}") if earlier
+                else spark.createDataFrame([], ALERT_STATE_SCHEMA))
+        firsts = batch.groupBy("station_id", "minute_utc").agg(
+            F.min(F.struct("observed_at", "doc_id", "alert")).alias("b"))
+        fresh = (firsts.join(prev.select("station_id", F.col("minute_utc").alias("last_minute")), "station_id", "left")
+                 .where(F.col("last_minute").isNull() | (F.col("minute_utc") > F.col("last_minute")))
+                 .select("station_id", "minute_utc", F.col("b.alert").alias("alert")))
+        # The batch (bounded by the files taken per trigger) feeds several
+        # branches of the runs scan and the new state: kept for this batch only.
+        seeded = fresh.unionByName(prev.select("station_id", "minute_utc", "alert")).persist()
+        runs = value_runs(seeded, ["station_id"], ["minute_utc"], F.col("alert"), T.utc_day(F.col("minute_utc")))
+        changes = (runs.join(prev.select("station_id", F.col("minute_utc").alias("seed_minute")), "station_id", "left")
+                   .where(F.col("seed_minute").isNull() | (F.col("start.minute_utc") != F.col("seed_minute")))
+                   .select("station_id", F.col("start.minute_utc").alias("minute_utc"), F.col("value").alias("alert"),
+                           F.col("prev_value").alias("previous_alert")))
+        changes.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        latest = seeded.groupBy("station_id").agg(F.max_by(F.struct("minute_utc", "alert"), "minute_utc").alias("s"))
+        latest.select("station_id", "s.minute_utc", "s.alert").write.mode("overwrite") \
+            .parquet(f"{state}/batch={batch_id}")
+        seeded.unpersist()
+
+    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_alert_changes(spark: SparkSession, out: str) -> DataFrame:
+    """All changes written by :func:`stream_alert_changes_batched`."""
+    return spark.read.parquet(out).select("station_id", "minute_utc", "alert", "previous_alert")

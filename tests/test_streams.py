@@ -143,3 +143,18 @@ def test_compaction_of_closed_days_is_idempotent(spark, root_mid):
     want = stored.where(F.col("day") < F.lit(last_day))
     assert compacted.count() == want.count() > 0
     assert compacted.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_batched_alert_stream_restart_equals_batch(spark, landed):
+    folder, _ = landed
+    staged, add_rest = _stage(spark, f"{folder}/docs", 1)
+    work = tempfile.mkdtemp()
+    for run in range(2):
+        if run == 1:
+            add_rest()
+        _run(jobs.stream_alert_changes_batched(jobs.read_stream(spark, staged, max_files_per_trigger=1),
+                                               f"{work}/out", f"{work}/state", f"{work}/ck", available_now=True))
+    got = jobs.read_alert_changes(spark, f"{work}/out")
+    want = history.alert_changes(replay.dedupe_snapshots(store_snapshots(spark.read.parquet(staged))))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
