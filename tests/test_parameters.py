@@ -33,3 +33,12 @@ def test_day_part_offset(spark, root_mid):
         "h AS (SELECT *, hour(ts + INTERVAL 90 MINUTE) + minute(ts + INTERVAL 90 MINUTE) / 60.0 AS hour_fraction "
         "FROM frames)")
     assert_same_rows(replay.frame_day_parts(spark, root_mid, offset_minutes=90), duck(root_mid, sql))
+
+
+def test_named_zone_fixed_offsets(spark, root_mid):
+    from pyspark.sql import functions as F
+
+    utc = store.snapshots_named_zone(spark, root_mid, zone="UTC")
+    assert utc.where(F.col("ts_local") != F.col("minute_utc").cast("timestamp_ntz")).count() == 0
+    fixed = store.snapshots_named_zone(spark, root_mid, zone="-04:00")
+    assert fixed.where(F.col("ts_local") != F.col("ts_fixed")).count() == 0
