@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.llm.contamination import benchmark_passages, words_covered
 from dockflow.llm.language import language_of, learn_languages
 from dockflow.llm.packing import pack_documents
 from dockflow.llm.personal_data import CERTAIN_KINDS, personal_data
+from dockflow.llm.quality import judge_documents
 from dockflow.llm.token_planes import read_token_planes, write_token_planes
 from dockflow.session import new_work_dir
 
@@ -64,3 +66,18 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, CERTAIN_KINDS), F.sha2(written(certain), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document is copied from benchmark items, and from which."""
+    found = benchmark_passages("text", spark.read.parquet(f"{root}/benchmark.parquet"))
+    docs = documents(spark, root).select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    items = F.array_sort(F.array_distinct(F.transform("passages", lambda p: p["item_id"])))
+    hit = docs.select("doc_id", "n_words", words_covered(F.col("passages")).alias("n_hit"), items.alias("items"))
+    digest = F.sha2(F.array_join("items", ","), 256)
+    return hit.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of every document and whether the rules keep it."""
+    return judge_documents(documents(spark, root))

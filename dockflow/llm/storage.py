@@ -1,0 +1,14 @@
+"""Intermediate tables in the shared folder, so that lost executors don't cost earlier work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from dockflow.session import new_work_dir
+
+
+def saved(rows: DataFrame, label: str) -> DataFrame:
+    """Write the rows to a new folder under the checkpoint folder and return the table there."""
+    path = new_work_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
