@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.llm.boilerplate import remove_boilerplate
 from dockflow.llm.contamination import benchmark_passages, words_covered
 from dockflow.llm.language import language_of, learn_languages
+from dockflow.llm.near_duplicates import near_duplicate_classes
 from dockflow.llm.packing import pack_documents
 from dockflow.llm.personal_data import CERTAIN_KINDS, personal_data
 from dockflow.llm.quality import judge_documents
@@ -81,3 +83,13 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures of every document and whether the rules keep it."""
     return judge_documents(documents(spark, root))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicate_classes(documents(spark, root))
+
+
+def texts_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that many sources share."""
+    return remove_boilerplate(documents(spark, root)).select("doc_id", "text", "lines_removed")
