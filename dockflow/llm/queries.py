@@ -14,6 +14,7 @@ from dockflow.llm.near_duplicates import near_duplicate_classes
 from dockflow.llm.packing import pack_documents
 from dockflow.llm.personal_data import CERTAIN_KINDS, personal_data
 from dockflow.llm.quality import judge_documents
+from dockflow.llm.substrings import remove_repeated_passages
 from dockflow.llm.token_planes import read_token_planes, write_token_planes
 from dockflow.session import new_work_dir
 
@@ -93,3 +94,9 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def texts_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that many sources share."""
     return remove_boilerplate(documents(spark, root)).select("doc_id", "text", "lines_removed")
+
+
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats earlier passages, and a digest of what is left."""
+    left = remove_repeated_passages(documents(spark, root))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
