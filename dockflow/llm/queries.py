@@ -16,6 +16,7 @@ from dockflow.llm.personal_data import CERTAIN_KINDS, personal_data
 from dockflow.llm.quality import judge_documents
 from dockflow.llm.substrings import remove_repeated_passages
 from dockflow.llm.token_planes import read_token_planes, write_token_planes
+from dockflow.llm.toxicity import learn_toxicity, toxicity
 from dockflow.session import new_work_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -100,3 +101,12 @@ def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats earlier passages, and a digest of what is left."""
     left = remove_repeated_passages(documents(spark, root))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document; a third of the labels is held out of learning."""
+    docs, held_out = documents(spark, root), is_remainder(3, 1)
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
+    model = learn_toxicity(docs.join(labels, "doc_id").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
