@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,6 +61,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        base = tempfile.mkdtemp(prefix="dockflow-")  # one machine: its temporary folder is shared by all tasks
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder (for example "
