@@ -66,7 +66,7 @@ def text_vectors(texts: pa.Array) -> np.ndarray:
 
 
 def _vectors(texts: pa.Array) -> np.ndarray:
-    parts = [text_vectors(run.slice(k, TEXTS_AT_ONCE)) for run in slices(texts) for k in range(0, len(run), TEXTS_AT_ONCE)]
+    parts = [text_vectors(part) for part in slices(texts, most=TEXTS_AT_ONCE)]
     return np.concatenate(parts) if parts else np.zeros((0, DIMENSIONS), np.float32)
 
 

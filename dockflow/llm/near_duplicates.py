@@ -23,6 +23,7 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 36, 7
 COORDINATES = BANDS * ROWS
 SIMILARITY = 0.8
+TEXTS_AT_ONCE = 256  # darts take memory for each text, however short
 
 SIGNATURE = "struct<content: long, bands: array<long>, entries: binary>"
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -84,7 +85,7 @@ def signatures(text: Column | str) -> Column:
         return pa.StructArray.from_arrays([pa.array(content), lists, pa.Array.from_buffers(pa.binary(), len(texts), [None, ends, bits])], ["content", "bands", "entries"])
 
     empty = pa.struct([("content", pa.int64()), ("bands", pa.list_(pa.int64())), ("entries", pa.binary())])
-    return F.arrow_udf(lambda texts: pa.concat_arrays([*map(sign, slices(texts))]) if len(texts) else pa.array([], empty), SIGNATURE)(text)
+    return F.arrow_udf(lambda texts: pa.concat_arrays([*map(sign, slices(texts, most=TEXTS_AT_ONCE))]) if len(texts) else pa.array([], empty), SIGNATURE)(text)
 
 
 def estimated_similarity(a: Column | str, b: Column | str) -> Column:

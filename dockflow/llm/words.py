@@ -97,14 +97,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """The texts in runs of about ``size`` bytes, at least one text each."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES, most: int = 1 << 14) -> Iterator[pa.Array]:
+    """The texts in runs of about ``size`` bytes and ``most`` texts at most, at least one text each."""
     if not len(texts):
         return
     _, offsets = text_bytes(texts)
     start = 0
     while start < len(texts):
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
+        end = max(start + 1, min(start + most, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1))
         yield texts.slice(start, end - start)
         start = end
 
