@@ -1,7 +1,7 @@
 """Remove passages that the corpus has had before, by a compacted de Bruijn graph of word windows.
 
 Windows of 20 words are the edges of the graph.  Storing each would take many times the corpus, so
-they are compacted: neighbouring windows that share their minimiser, the run of three words with
+they are compacted: neighbouring windows that share their minimiser, the run of five words with
 the least hash, form one path, and paths with a minimiser that occurs once cannot repeat.  Paths of
 equal words are one node from then on.  Only where a minimiser has different paths, where copies
 begin, end or differ, are single windows compared, from the source texts.
@@ -21,7 +21,7 @@ from dockflow.llm.storage import saved
 from dockflow.llm.words import WHITESPACE_WORDS, hash_words, slices, span_hashes, window_starts
 
 WINDOW = 20
-MINIMISER_WORDS = 3
+MINIMISER_WORDS = 5
 
 PATHS = "doc_id long, start int, windows int, minimiser long, words long"
 WINDOWS = "doc_id long, start int, window long"
