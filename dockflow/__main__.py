@@ -25,7 +25,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in JOBS or not args.root:
         parser.error(f"unknown job {args.job!r} or missing root")
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     result = JOBS[args.job](spark, args.root)
     if args.out:
         result.write.mode("error").parquet(args.out)

@@ -81,11 +81,12 @@ def parse_us_datetime(text: Column) -> Column:
     return F.when(text.rlike(_US_DATETIME_SHAPE), parsed)
 
 
-# ISO-8601 instants as the index writes them: milliseconds optional, a `Z` or
-# an explicit `+hh:mm` offset.
-ISO_INSTANT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
+# ISO-8601 instants: a date, a time with up to nine digits of a second, and Z or an offset.
+_ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
 def parse_iso_instant(text: Column) -> Column:
-    """Parse ISO-8601 instant text strictly; impossible dates give null."""
-    return F.try_to_timestamp(text, F.lit(ISO_INSTANT_PATTERN))
+    """Parse ISO-8601 instant text strictly, to microseconds; impossible dates give null."""
+    offset = F.regexp_replace(F.translate(text, ",", "."), r"(T.*[+-][0-9]{2})([0-9]{2})$", "$1:$2")
+    whole = F.regexp_replace(offset, r"(T.*[+-][0-9]{2})$", "$1:00")
+    return F.when(text.rlike(_ISO_INSTANT), whole.try_cast("timestamp"))

@@ -104,7 +104,7 @@ def directory_latest(directory: DataFrame) -> DataFrame:
     rank = F.struct((-F.unix_micros("listed_at")).alias("t"), F.col("name").isNull().alias("nn"), F.col("name"),
                     *[F.col(c) for c in rest])
     best = F.min_by(F.struct(*DIRECTORY_COLUMNS), rank).alias("b")
-    return directory.distinct().groupBy("kiosk_id").agg(best).select("b.*")
+    return directory.groupBy("kiosk_id").agg(best).select("b.*")
 
 
 def directory_vs_observed(listed: DataFrame, observed: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions import classify
+from dockflow.session import saved
 
 HORIZON_MINUTES = 60
 TOLERANCE_MINUTES = 15
@@ -40,6 +41,7 @@ def empty_later_labels(dedup: DataFrame, horizon: int = HORIZON_MINUTES,
                        tolerance: int = TOLERANCE_MINUTES) -> DataFrame:
     """Each snapshot with ``empty_later``: no bikes at the first snapshot >= t + horizon (null if none in time)."""
     shift = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(horizon), F.lit(0))
+    late = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(tolerance), F.lit(0))
     probes = dedup.select(
         "station_id", F.col("minute_utc").alias("origin"), (F.col("minute_utc") + shift).alias("at"),
         F.lit(0).alias("kind"), F.lit(None).cast("struct<m: timestamp, empty: boolean>").alias("obs"))
@@ -48,7 +50,8 @@ def empty_later_labels(dedup: DataFrame, horizon: int = HORIZON_MINUTES,
         "station_id", F.lit(None).cast("timestamp").alias("origin"), F.col("minute_utc").alias("at"),
         F.lit(1).alias("kind"),
         F.struct(F.col("minute_utc").alias("m"), (F.col("bikes") == 0).alias("empty")).alias("obs"),
-        F.col("day").alias("target_day"))
+        # Just after midnight, also what targets late on the day before look for.
+        F.explode(F.array_distinct(F.array(F.to_date("minute_utc"), F.to_date(F.col("minute_utc") - late)))).alias("target_day"))
     ahead = (Window.partitionBy("station_id", "target_day").orderBy("at", "kind")
              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
     found = (probes.unionByName(seen)
@@ -72,11 +75,14 @@ def forecast_empty(dedup: DataFrame, horizon: int = HORIZON_MINUTES, train_share
     # written once to the checkpoint folder so they are computed once.
     labelled = empty_later_labels(dedup, horizon).where(classify.is_active(F.col("status"))).select(
         "station_id", "minute_utc", "bikes", F.hour("ts").alias("local_hour"),
-        bike_bucket(F.col("bikes")).alias("bucket"), F.col("empty_later").cast("int").alias("y")).checkpoint()
+        bike_bucket(F.col("bikes")).alias("bucket"), F.col("empty_later").cast("int").alias("y"))
+    labelled = saved(labelled, "forecast-labels")
     span = labelled.agg(F.min(F.unix_micros("minute_utc")).alias("lo"), F.max(F.unix_micros("minute_utc")).alias("hi"))
     cutoff = span.select((F.col("lo") + (F.col("hi") - F.col("lo")) * F.lit(train_share)).cast("bigint")).scalar()
     marked = labelled.withColumn("is_holdout", F.unix_micros("minute_utc") > cutoff)
-    train = marked.where(~F.col("is_holdout") & F.col("y").isNotNull())
+    # A label looks ahead; those that look past the cutoff don't train.
+    known_by = F.unix_micros("minute_utc") + (horizon + TOLERANCE_MINUTES) * 60 * 1_000_000
+    train = marked.where((known_by <= cutoff) & F.col("y").isNotNull())
 
     by_bucket = train.groupBy("bucket").agg(((F.sum("y") + 1.0) / (F.count(F.lit(1)) + 2.0)).alias("p_bucket"))
     by_station = train.groupBy("station_id", "bucket").agg(F.sum("y").alias("s_pos"), F.count(F.lit(1)).alias("s_n"))

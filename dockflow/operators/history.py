@@ -57,6 +57,11 @@ def alert_changes(dedup: DataFrame, min_bikes: int = classify.MIN_BIKES,
                   min_docks: int = classify.MIN_DOCKS) -> DataFrame:
     """Per station, its first snapshot and each snapshot whose stock alert differs from the previous one."""
     alert = classify.stock_alert(F.col("status"), F.col("bikes"), F.col("docks"), min_bikes, min_docks)
+    return alert_transitions(dedup, alert)
+
+
+def alert_transitions(dedup: DataFrame, alert: Column) -> DataFrame:
+    """Each station's first ``alert`` and every change of it, in minute order."""
     runs = value_runs(dedup, ["station_id"], ["minute_utc"], alert, F.col("day"))
     return runs.select("station_id", F.col("start.minute_utc").alias("minute_utc"),
                        F.col("value").alias("alert"), F.col("prev_value").alias("previous_alert"))

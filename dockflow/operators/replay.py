@@ -32,18 +32,21 @@ REPLAY_FIELDS = ["minute_utc", "observed_at", "doc_id", "bikes", "docks", "total
                  "pct_full", "name", "lat", "lng"]
 
 
-def dedupe_snapshots(snapshots: DataFrame) -> DataFrame:
+def dedupe_snapshots(snapshots: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One snapshot per (minute, station): the least (observed_at, doc_id).
 
     A hash-partitioned aggregation with a map-side partial step: repeated
     listings of one station in a poll are reduced before the shuffle.
+    ``columns`` names those needed besides the time, station and document;
+    no others are read or moved then.
     """
-    rest = [c for c in SNAPSHOT_COLUMNS if c not in ("minute_utc", "station_id", "observed_at", "doc_id")]
+    kept = SNAPSHOT_COLUMNS if columns is None else ["day", "minute_utc", "ts", "station_id", "observed_at", "doc_id", *columns]
+    rest = [c for c in kept if c not in ("minute_utc", "station_id", "observed_at", "doc_id")]
     best = F.min(F.struct("observed_at", "doc_id", *rest)).alias("best")
     return (
         snapshots.groupBy("minute_utc", "station_id").agg(best)
         .select(*[F.col(c) if c in ("minute_utc", "station_id") else F.col("best")[c].alias(c)
-                  for c in SNAPSHOT_COLUMNS])
+                  for c in kept])
     )
 
 
@@ -171,8 +174,11 @@ def _marker_base(state: DataFrame, zoom: int):
     return px, py, label
 
 
-def circle_markers(state: DataFrame, zoom: int = geo.DEFAULT_ZOOM) -> DataFrame:
-    """The circle view: class, colours, text, size, label and position per cell."""
+def circle_markers(state: DataFrame, zoom: int = geo.DEFAULT_ZOOM, show_counts: bool = True) -> DataFrame:
+    """The circle view: class, colours, text, size, label and position per cell.
+
+    Without ``show_counts`` the text of an open station is empty.
+    """
     px, py, label = _marker_base(state, zoom)
     cls = classify.availability_state(F.col("status"), F.col("bikes"), F.col("docks"))
     active = classify.is_active(F.col("status"))
@@ -182,7 +188,7 @@ def circle_markers(state: DataFrame, zoom: int = geo.DEFAULT_ZOOM) -> DataFrame:
         "day", "frame_minute_utc", "station_id", "state",
         classify.lookup(s, classify.CIRCLE_FILL).alias("fill"),
         classify.lookup(s, classify.CIRCLE_STROKE).alias("stroke"),
-        F.when(s == "closed", F.lit(classify.CLOSED_GLYPH)).otherwise(F.col("bikes").cast("string")).alias("text"),
+        F.when(s == "closed", F.lit(classify.CLOSED_GLYPH)).otherwise(F.col("bikes").cast("string") if show_counts else F.lit("")).alias("text"),
         F.when(active, F.lit("white")).otherwise(F.lit("grey")).alias("text_fill"),
         F.when(active, F.lit(15)).otherwise(F.lit(35)).cast("int").alias("font_size"),
         F.when(s == "closed", F.lit(float(classify.CIRCLE_MAX_SIZE)))
@@ -237,3 +243,14 @@ def stale_report(state: DataFrame) -> DataFrame:
         "day", "station_id", "frames", "stale_frames",
         F.coalesce(F.col("longest"), F.lit(0)).cast("bigint").alias("longest_stale_run"),
     )
+
+
+def marker_changes(markers: DataFrame) -> DataFrame:
+    """Markers of each day's first frame, and later ones that differ from the station's marker in the frame before.
+
+    The latest row of a station at or before a frame of its day is its marker
+    there.  The window holds one station's frames of one day.
+    """
+    marker = F.struct(*[c for c in markers.columns if c not in ("day", "frame_minute_utc", "station_id")])
+    before = F.lag(marker).over(Window.partitionBy("day", "station_id").orderBy("frame_minute_utc"))
+    return markers.withColumn("_same", marker.eqNullSafe(before)).where(~F.col("_same")).drop("_same")

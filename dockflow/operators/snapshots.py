@@ -32,6 +32,8 @@ SHORT_KEYS = {"ts": "ts", "station_id": "id", "bikes": "bikes", "docks": "docks"
               "total_docks": "totalDocks", "status": "status", "pct_full": "percentAva"}
 SPEC_KEYS = {"ts": "ts", "station_id": "kioskId", "bikes": "bikesAva", "docks": "docksAva",
              "total_docks": "totalDocks", "status": "kioskStatus", "pct_full": "bikesPercent"}
+VERBOSE_KEYS = {"ts": "ts", "station_id": "kioskId", "bikes": "bikesAvailable", "docks": "docksAvailable",
+                "total_docks": "totalDocks", "status": "kioskPublicStatus", "pct_full": "bikesAvailablePercent"}
 COMPACT_KEYS = {"ts": "ts", "station_id": "id", "bikes": "bi", "docks": "dock", "total_docks": "td",
                 "status": "s", "pct_full": "pc", "name": "name", "lat": "lat", "lng": "lng"}
 

@@ -18,19 +18,15 @@ def station_details(spark: SparkSession, root: str) -> DataFrame:
         "station_id", "name", "lat", "lng", "last_observed_at")
 
 
-def station_details_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Maintain a persistent station dimension by merging per-day batches of snapshots.
+def station_details_upsert(spark: SparkSession, root: str, table: str | None = None, start: str | None = None,
+                           end: str | None = None) -> DataFrame:
+    """Merge the snapshots of the pending days in [start, end] into a persistent station dimension.
 
-    Batches are the UTC days of the snapshots, applied newest first and the
-    newest applied again at the end, to exercise out-of-order and repeated
-    delivery; the result is the table's final version.
+    However many days are pending, they take one aggregation and one merge.
+    Days may come in any order and again.  Returns the table's new version.
     """
     table = table or new_work_dir(spark, "station-details")
-    snaps = snapshots(spark, root)
-    days = [r["day"] for r in snaps.select("day").distinct().orderBy(F.col("day").desc()).collect()]
-    for day in days + days[:1]:
-        batch = snapshots_of_days(spark, root, day.isoformat(), day.isoformat())
-        catalog.upsert_details(spark, table, batch)
+    catalog.upsert_details(spark, table, snapshots_of_days(spark, root, start, end))
     return catalog.read_details_table(spark, table).select(*catalog.DETAIL_COLUMNS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockflow.functions import time as T
 from dockflow.operators import summaries
 from dockflow.plans.common import docs, snapshots
-from dockflow.session import ensure_utc, new_work_dir
+from dockflow.session import ensure_utc, new_work_dir, saved
 from dockflow.sources import dumps, sinks, tables
 
 
@@ -25,14 +25,9 @@ def dump_snapshots(spark: SparkSession, root: str, strict: bool = False) -> Data
     return dumps.dump_snapshots(_lines(spark, root), strict=strict)
 
 
-def dump_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Dump lines that are not usable hits, with the first reason each fails."""
-    return dumps.dump_rejects(_lines(spark, root))
-
-
-def write_dump_rejects(spark: SparkSession, root: str, out: str) -> None:
-    """Write the rejected dump lines to a quarantine folder (Parquet)."""
-    dump_rejects(spark, root).write.mode("error").parquet(out)
+def dump_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quarantine dump lines that are not usable hits, with the first reason each fails; returns the table at ``out``."""
+    return saved(dumps.dump_rejects(_lines(spark, root)), "dump-rejects", out)
 
 
 def dump_day_scan(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -61,7 +56,7 @@ def minute_groups(dump_snaps: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_snaps"), F.sort_array(F.collect_list(keyed)).alias("snaps"))
     return grouped.select(
         F.col("minute_utc").cast("timestamp_ntz").alias("ts"), "n_snaps",
-        F.to_json(F.transform("snaps", lambda s: s["p"])).alias("snaps_json"),
+        F.to_json(F.transform("snaps", lambda s: s["p"]), {"ignoreNullFields": "false"}).alias("snaps_json"),
     )
 
 
@@ -98,9 +93,8 @@ def daily_frames_export(spark: SparkSession, root: str, out: str | None = None,
 
 def dump_store_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Documents in the store but not the dumps (within the dump's time span), and dump hits not stored."""
-    # Used by the span subquery and both anti-joins: checkpointed so the dump is parsed once.
-    dump_ids = dump_snapshots(spark, root).groupBy("doc_id").agg(F.min("observed_at").alias("event_time")) \
-        .checkpoint()
+    # Used by the span subquery and both anti-joins: written so the dump is parsed once.
+    dump_ids = saved(dump_snapshots(spark, root).groupBy("doc_id").agg(F.min("observed_at").alias("event_time")), "dump-ids")
     stored = docs(spark, root).select("doc_id", "event_time")
     span = dump_ids.agg(F.struct(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))).scalar()
     lo, hi = span["lo"], span["hi"]
@@ -115,8 +109,8 @@ def dump_store_reconcile(spark: SparkSession, root: str) -> DataFrame:
 def dump_store_summary_diff(spark: SparkSession, root: str) -> DataFrame:
     """Minutes where the store's and the dump's system totals differ, within the dump's span."""
     store_summary = summaries.system_summary(snapshots(spark, root))
-    # One row per minute, used by the span subquery and the join: checkpointed so the dump is parsed once.
-    dump_summary = summaries.system_summary(dumps.dump_snapshots(_lines(spark, root))).checkpoint()
+    # One row per minute, used by the span subquery and the join: written so the dump is parsed once.
+    dump_summary = saved(summaries.system_summary(dumps.dump_snapshots(_lines(spark, root))), "dump-summary")
     return summaries.summary_diff(store_summary, dump_summary)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockflow.operators import summaries
 from dockflow.operators.snapshots import store_snapshots
-from dockflow.session import ensure_utc, new_work_dir
+from dockflow.session import ensure_utc, new_work_dir, saved
 from dockflow.sources import feed, tables
 from dockflow.sources.store import write_daily_store
 
@@ -25,9 +25,9 @@ def feed_ingest(spark: SparkSession, root: str, store: str | None = None) -> Dat
     return spark.read.parquet(store).select(*feed.EVENT_COLUMNS)
 
 
-def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Landed features that cannot become snapshots, with a reason."""
-    return feed.feed_rejects(feed_events(spark, root))
+def feed_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quarantine landed features that cannot become snapshots, with a reason; returns the table at ``out``."""
+    return saved(feed.feed_rejects(feed_events(spark, root)), "feed-rejects", out)
 
 
 def feed_system_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,9 @@ from dockflow.functions import time as T
 from dockflow.operators import forecast, history, replay, summaries
 from dockflow.plans.common import snapshots
 
+# What classes and alerts are read from.
+STATE = ["status", "bikes", "docks"]
+
 
 def frame_dedup_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """One snapshot per station per frame, the first observed."""
@@ -79,33 +82,33 @@ def frame_day_parts(spark: SparkSession, root: str, offset_minutes: int = 0) ->
 
 def daily_station_availability(spark: SparkSession, root: str) -> DataFrame:
     """Per station and day, minutes in each availability state."""
-    return history.daily_station_availability(replay.dedupe_snapshots(snapshots(spark, root)))
+    return history.daily_station_availability(replay.dedupe_snapshots(snapshots(spark, root), STATE))
 
 
 def empty_spells(spark: SparkSession, root: str) -> DataFrame:
     """Periods when a station had no bikes."""
-    return history.empty_spells(replay.dedupe_snapshots(snapshots(spark, root)))
+    return history.empty_spells(replay.dedupe_snapshots(snapshots(spark, root), STATE))
 
 
 def closed_spells(spark: SparkSession, root: str) -> DataFrame:
     """Periods when a station was not open."""
-    return history.closed_spells(replay.dedupe_snapshots(snapshots(spark, root)))
+    return history.closed_spells(replay.dedupe_snapshots(snapshots(spark, root), STATE))
 
 
 def station_bike_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per station and day, bikes gained, lost and turnover between consecutive snapshots."""
-    return history.station_bike_changes(replay.dedupe_snapshots(snapshots(spark, root)))
+    return history.station_bike_changes(replay.dedupe_snapshots(snapshots(spark, root), ["bikes"]))
 
 
 def busiest_stations_daily(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` stations with the greatest turnover on each day."""
-    changes = history.station_bike_changes(replay.dedupe_snapshots(snapshots(spark, root)))
+    changes = history.station_bike_changes(replay.dedupe_snapshots(snapshots(spark, root), ["bikes"]))
     return history.busiest_stations(changes, k)
 
 
 def net_flow_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Per station and wall-clock hour, bikes arriving and leaving."""
-    return history.net_flow_hourly(replay.dedupe_snapshots(snapshots(spark, root)))
+    return history.net_flow_hourly(replay.dedupe_snapshots(snapshots(spark, root), ["bikes"]))
 
 
 def poll_gaps(spark: SparkSession, root: str, min_gap_minutes: int = 10) -> DataFrame:
@@ -125,20 +128,25 @@ def station_capacity_history(spark: SparkSession, root: str) -> DataFrame:
 
 def pct_full_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Per day, open deduplicated snapshots per percent-full band."""
-    dedup = replay.dedupe_snapshots(snapshots(spark, root))
+    dedup = replay.dedupe_snapshots(snapshots(spark, root), ["status", "pct_full"])
     return summaries.pct_full_histogram(dedup.where(classify.is_active(F.col("status"))))
 
 
 def approx_fill_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per station and day, approximate median and 90th percentile of percent full."""
-    return summaries.approx_fill_quantiles(replay.dedupe_snapshots(snapshots(spark, root)))
+    return summaries.approx_fill_quantiles(replay.dedupe_snapshots(snapshots(spark, root), ["status", "pct_full"]))
 
 
 def alert_changes(spark: SparkSession, root: str) -> DataFrame:
     """Batch definition of the alert-change stream: each station's alert transitions in minute order."""
-    return history.alert_changes(replay.dedupe_snapshots(snapshots(spark, root)))
+    return history.alert_changes(replay.dedupe_snapshots(snapshots(spark, root), STATE))
 
 
 def empty_station_forecast(spark: SparkSession, root: str) -> DataFrame:
     """For each open station and minute, the forecast chance of no bikes an hour later."""
-    return forecast.forecast_empty(replay.dedupe_snapshots(snapshots(spark, root)))
+    return forecast.forecast_empty(replay.dedupe_snapshots(snapshots(spark, root), ["status", "bikes"]))
+
+
+def circle_replay_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The circle view without bike counts, reduced to the markers that change."""
+    return replay.marker_changes(replay.circle_markers(_state(spark, root), show_counts=False))

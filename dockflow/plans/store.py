@@ -14,9 +14,9 @@ from dockflow.functions import time as T
 from dockflow.operators import snapshots as snap_ops
 from dockflow.operators import summaries
 from dockflow.plans.common import docs, snapshots, snapshots_of_days
-from dockflow.session import new_work_dir
+from dockflow.session import new_work_dir, saved
 from dockflow.sources import sinks
-from dockflow.sources.store import scan_snapshot_days, write_daily_store
+from dockflow.sources.store import scan_snapshot_days
 
 
 def station_snapshots(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
@@ -24,9 +24,9 @@ def station_snapshots(spark: SparkSession, root: str, strict: bool = False) -> D
     return snapshots(spark, root, strict=strict)
 
 
-def store_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Stored documents refused as snapshots, with the first reason."""
-    return snap_ops.store_rejects(docs(spark, root))
+def store_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quarantine stored documents refused as snapshots, with the first reason; returns the table at ``out``."""
+    return saved(snap_ops.store_rejects(docs(spark, root)), "store-rejects", out)
 
 
 def system_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -140,15 +140,14 @@ def approx_distinct_stations_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def store_day_scan(spark: SparkSession, root: str, start: str | None = None, end: str | None = None,
                    store: str | None = None) -> DataFrame:
-    """Snapshots of the UTC days in [start, end], read from the day-partitioned snapshot store.
+    """Snapshots of the UTC days in [start, end], touching only those days.
 
-    ``store`` is an existing store folder; when it is not given, the
-    snapshots under ``root`` are first written to a fresh store in the
-    checkpoint folder.  Only the chosen days' folders are read.
+    With ``store``, a day-partitioned snapshot store, only the folders of the
+    chosen days are read.  Otherwise the days reach the scan of the documents
+    under ``root`` as a range of event times, which skips row groups.
     """
     if store is None:
-        store = new_work_dir(spark, "snapshot-store")
-        write_daily_store(snapshots(spark, root), store, mode="error")
+        return snapshots_of_days(spark, root, start, end)
     return scan_snapshot_days(spark, store, start, end)
 
 
@@ -164,7 +163,3 @@ def store_frames_export(spark: SparkSession, root: str, out: str | None = None,
     sinks.write_frame_lines(store_frames(spark, root, start, end), out)
     return sinks.read_frame_lines(spark, out)
 
-
-def write_store_rejects(spark: SparkSession, root: str, out: str) -> None:
-    """Write refused documents with their reasons to a quarantine folder (Parquet)."""
-    store_rejects(spark, root).write.mode("error").parquet(out)

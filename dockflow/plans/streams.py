@@ -14,14 +14,13 @@ from dockflow.sources import feed, tables
 from dockflow.streaming import jobs
 
 
-# Files taken per micro-batch: bounds the rows one batch (and one station's
-# group in keyed state) holds when the landing folder has many files.
+# Files taken per micro-batch: bounds the rows of one batch when a table has many files.
 FILES_PER_TRIGGER = 64
 
 
 def _source(spark: SparkSession, root: str, name: str) -> DataFrame:
     ensure_utc(spark)
-    return jobs.read_stream(spark, root, file_glob=f"{name}.parquet", max_files_per_trigger=FILES_PER_TRIGGER)
+    return jobs.read_stream(spark, tables.table_path(root, name), FILES_PER_TRIGGER)
 
 
 def _drain(query) -> None:
@@ -64,13 +63,7 @@ def station_state_stream(spark: SparkSession, root: str, work: str | None = None
 
 
 def alert_changes_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Stock-alert changes per station as documents stream in.
-
-    Each micro-batch is processed with batch operators and a per-station
-    state table (see :func:`dockflow.streaming.jobs.stream_alert_changes_batched`),
-    so a station holding a large share of a batch is still split across tasks.
-    """
+    """Stock-alert changes per station as documents stream in, whatever order they arrive in."""
     work = work or new_work_dir(spark, "alert-stream")
-    _drain(jobs.stream_alert_changes_batched(_source(spark, root, tables.STATION_DOCS), f"{work}/out",
-                                             f"{work}/state", f"{work}/checkpoint", available_now=True))
-    return jobs.read_alert_changes(spark, f"{work}/out")
+    _drain(jobs.stream_alerts(_source(spark, root, tables.STATION_DOCS), f"{work}/alerts", f"{work}/checkpoint", available_now=True))
+    return jobs.read_alert_changes(spark, f"{work}/alerts")

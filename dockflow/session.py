@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs depend on for correct results (UTC session zone) and for
 # good plans at scale (adaptive execution re-plans joins and skewed partitions
@@ -23,10 +23,10 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str | None = "local[*]", app_name: str = "dockflow", **conf: str) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "dockflow", **conf: str) -> SparkSession:
     """Create (or get) a session with the settings the jobs expect.
 
-    Extra keyword settings use underscores for dots, e.g.
+    Without ``master`` the one given to ``spark-submit`` holds.  Extra keyword settings use underscores for dots, e.g.
     ``spark_sql_shuffle_partitions="8"``.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -75,3 +75,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/dockflow/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(rows: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """Write the rows to ``path``, or a new work folder, and return the table there.
+
+    Later steps read the written table, so the loss of an executor doesn't cost earlier work.
+    """
+    path = path or new_work_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -14,6 +14,9 @@ job at the first rejected line.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,14 +24,13 @@ from pyspark.sql import types as T
 from dockflow.functions import time as TF
 from dockflow.operators.snapshots import SNAPSHOT_COLUMNS, snapshot_columns
 
-CORRUPT = "_corrupt_record"
 COUNT_FIELDS = ["kioskId", "bikesAvailable", "docksAvailable", "totalDocks"]
 TEXT_FIELDS = ["kioskPublicStatus", "name", "addressStreet"]
 DAY_IN_NAME = r"stations-([0-9]{4}\.[0-9]{2}\.[0-9]{2})\.json$"
 
 
 def hit_schema(count_type: T.DataType = T.LongType()) -> T.StructType:
-    """The part of a dump hit the snapshots use, plus a corrupt-record column."""
+    """The part of a dump hit the snapshots use."""
     props = T.StructType(
         [T.StructField(c, count_type) for c in COUNT_FIELDS]
         + [T.StructField(c, T.StringType()) for c in TEXT_FIELDS]
@@ -42,13 +44,9 @@ def hit_schema(count_type: T.DataType = T.LongType()) -> T.StructType:
     return T.StructType([
         T.StructField("_id", T.StringType()),
         T.StructField("_source", source),
-        T.StructField(CORRUPT, T.StringType()),
     ])
 
 
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-
-
 def drop_framing(lines: DataFrame) -> DataFrame:
     """Drop array framing: lines of at most one character (blank, ``[`` or ``]``)."""
     return lines.where(F.length("value") > 1)
@@ -59,37 +57,41 @@ def strip_leading_comma(value: Column) -> Column:
     return F.regexp_replace(value, "^,", "")
 
 
+def _parse(body: Column, schema: T.StructType) -> Column:
+    """The text as an array of itself and null, so that anything after a complete object shows."""
+    return F.from_json(F.concat(F.lit("["), body, F.lit(",null]")), T.ArrayType(schema))
+
+
 def parse_hits(lines: DataFrame) -> DataFrame:
     """Clean and parse non-framing lines; adds ``hit`` and ``reason`` (null when usable).
 
-    Counts are parsed as integers.  Only a line that fails that parse is
-    parsed again with counts as text, to tell a count written as text
-    (``bad_count``) from broken JSON (``malformed``).
+    A field of the wrong type reads as null.  Only a line with a null count
+    is parsed again with counts as text, to tell a count that is no integer
+    (``bad_count``) from a null or missing one.
     """
     body = strip_leading_comma(F.col("value"))
     # The parsed hit is produced by a generator over a one-element array:
     # predicates on generator output are not pushed below it, so later
     # filters on the hit do not repeat the JSON parse for every use of it.
-    parsed = lines.select("*", F.explode(F.array(F.from_json(body, hit_schema(), _OPTIONS))).alias("hit"))
-    hit = F.col("hit")
-    broken = hit.isNull() | hit[CORRUPT].isNotNull()
-    lenient = F.from_json(body, hit_schema(T.StringType()), _OPTIONS)
-    lenient_ok = lenient.isNotNull() & lenient[CORRUPT].isNull()
-    src = hit["_source"]
-    props = src["properties"]
-    coords = src["geometry"]["coordinates"]
-    stamp = src["@timestamp"]
+    parts = lines.select("*", F.explode(F.array(_parse(body, hit_schema()))).alias("parts"))
+    hit = F.get("parts", F.lit(0))
+    props = hit["_source"]["properties"]
+    as_text = F.get(_parse(body, hit_schema(T.StringType())), F.lit(0))["_source"]["properties"]
+    coords = hit["_source"]["geometry"]["coordinates"]
+    stamp = hit["_source"]["@timestamp"]
+    no_count = reduce(or_, [props[c].isNull() for c in COUNT_FIELDS])
+    bad_count = reduce(or_, [props[c].isNull() & as_text[c].isNotNull() for c in COUNT_FIELDS])
     numbers = F.size(F.filter(coords, lambda x: x.isNotNull()))
     reason = (
-        F.when(broken & ~lenient_ok, F.lit("malformed"))
-        .when(broken, F.lit("bad_count"))
+        F.when(F.col("parts").isNull() | (F.size("parts") != 2) | hit.isNull(), F.lit("malformed"))
+        .when(F.when(no_count, bad_count), F.lit("bad_count"))
         .when(stamp.isNull(), F.lit("no_time"))
         .when(TF.parse_iso_instant(stamp).isNull(), F.lit("bad_time"))
         .when(props["kioskPublicStatus"].isNull(), F.lit("no_status"))
         .when(props["name"].isNull(), F.lit("no_name"))
         .when(coords.isNull() | (numbers < 2), F.lit("bad_coordinates"))
     )
-    return parsed.withColumn("reason", reason)
+    return parts.select("*", hit.alias("hit"), reason.alias("reason")).drop("parts")
 
 
 def dump_rejects(lines: DataFrame) -> DataFrame:

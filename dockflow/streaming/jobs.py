@@ -10,33 +10,26 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dockflow.functions import classify
 from dockflow.functions import time as T
 from dockflow.operators import summaries
-from dockflow.operators.runs import value_runs
+from dockflow.operators.history import alert_transitions
 from dockflow.operators.snapshots import SNAPSHOT_COLUMNS, frame_snap_struct, store_snapshots
 from dockflow.sources import feed
 
 ECHO_COLUMNS = ["source_path", "feature_pos", "event_time", "kiosk_id"]
 
 
-def read_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet folder as a stream of new files, with the schema taken from the files present."""
-    batch = spark.read
-    stream = spark.readStream
-    if file_glob:
-        batch = batch.option("pathGlobFilter", file_glob)
-        stream = stream.option("pathGlobFilter", file_glob)
+def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table, one file or a folder of files, as a stream of its files; new files join it."""
+    stream = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return stream.schema(batch.parquet(folder).schema).parquet(folder)
+    return stream.parquet(f"{path[:-1]}[{path[-1]}]")  # a stream takes one file only as a pattern
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -134,120 +127,30 @@ def read_station_state(spark: SparkSession, out: str) -> DataFrame:
             .select("s.*"))
 
 
-ALERT_OUTPUT = "station_id long, minute_utc timestamp, alert string, previous_alert string"
-ALERT_STATE = "minute_micros long, alert string"
+def stream_alerts(docs: DataFrame, out: str, checkpoint: str, zone: str = T.DEFAULT_OFFSET,
+                  available_now: bool = False, interval: str = "60 seconds") -> StreamingQuery:
+    """Keep the stock alert of each station's first snapshot in every minute, as documents stream in.
 
-
-def stream_alert_changes(docs: DataFrame, out: str, checkpoint: str, zone: str = T.DEFAULT_OFFSET,
-                         available_now: bool = False, interval: str = "60 seconds") -> StreamingQuery:
-    """Stock-alert transitions per station, with the last minute and alert kept as keyed state.
-
-    The state function is a closure, so it is shipped to the Python workers
-    by value and needs no installed package there.
+    Each micro-batch is reduced with a partial aggregation and written under
+    ``<out>/batch=<id>``; a replayed batch overwrites its own folder.  Changes
+    are found by :func:`read_alert_changes` in the order of the minutes, so
+    it doesn't matter when and in which order documents arrive.
     """
+    alert = classify.stock_alert(F.col("status"), F.col("bikes"), F.col("docks"))
+    rows = store_snapshots(docs, zone).select("day", "station_id", "minute_utc", "observed_at", "doc_id", alert.alias("alert"))
 
-    def alert_transitions(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Emit a station's first alert and every change, in minute order, across micro-batches.
-
-        Rows of a batch are deduplicated per minute (least observed_at, doc_id
-        first); minutes at or before the last one already processed are late
-        and ignored, since an emitted change cannot be withdrawn.
-        """
-        pdf = pd.concat(list(frames), ignore_index=True)
-        pdf = pdf.sort_values(["minute_micros", "observed_micros", "doc_id"]).drop_duplicates("minute_micros")
-        last_minute, last_alert = state.get if state.exists else (None, None)
-        if last_minute is not None:
-            pdf = pdf[pdf["minute_micros"] > last_minute]
-        emitted = []
-        for minute, alert in zip(pdf["minute_micros"].tolist(), pdf["alert"].tolist()):
-            if last_minute is None or alert != last_alert:
-                emitted.append((key[0], minute, alert, last_alert))
-            last_minute, last_alert = minute, alert
-        if last_minute is not None:
-            state.update((int(last_minute), last_alert))
-        if emitted:
-            result = pd.DataFrame(emitted, columns=["station_id", "minute_micros", "alert", "previous_alert"])
-            result["minute_utc"] = pd.to_datetime(result["minute_micros"], unit="us", utc=True)
-            yield result[["station_id", "minute_utc", "alert", "previous_alert"]]
+    def persist(batch: DataFrame, batch_id: int) -> None:
+        _first_alerts(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    snaps = store_snapshots(docs, zone)
-    rows = snaps.select(
-        "station_id", F.unix_micros("minute_utc").alias("minute_micros"),
-        F.unix_micros("observed_at").alias("observed_micros"), "doc_id",
-        classify.stock_alert(F.col("status"), F.col("bikes"), F.col("docks")).alias("alert"))
-    changes = rows.groupBy("station_id").applyInPandasWithState(
-        alert_transitions, ALERT_OUTPUT, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = (changes.writeStream.format("parquet").option("path", out)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    writer = rows.writeStream.foreachBatch(persist).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
-def _committed_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the committed ``batch=<id>`` folders under ``folder``."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-ALERT_STATE_SCHEMA = "station_id long, minute_utc timestamp, alert string"
-
-
-def stream_alert_changes_batched(docs: DataFrame, out: str, state: str, checkpoint: str,
-                                 zone: str = T.DEFAULT_OFFSET, available_now: bool = False,
-                                 interval: str = "60 seconds") -> StreamingQuery:
-    """Stock-alert transitions per station, computed with batch operators on each micro-batch.
-
-    Each micro-batch is deduplicated per (station, minute) with a partial
-    aggregation, rows at or before a station's last processed minute are
-    dropped as late, and changes are found with the two-level runs scan,
-    seeded with each station's last alert from the previous batch.  The
-    per-station state (last minute and alert) is a table written under
-    ``<state>/batch=<id>``; changes go to ``<out>/batch=<id>``.  A replayed
-    batch reads the state before its id and overwrites its own folders, so
-    reruns are idempotent.  No group is ever handed to Python, so a station
-    holding a large share of a batch is still split across tasks.
-    """
-    snaps = store_snapshots(docs, zone)
-    rows = snaps.select(
-        "station_id", "minute_utc", "observed_at", "doc_id",
-        classify.stock_alert(F.col("status"), F.col("bikes"), F.col("docks")).alias("alert"))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = [v for v in _committed_versions(spark, state) if v < batch_id]
-        prev = (spark.read.schema(ALERT_STATE_SCHEMA).parquet(f"{state}/batch={earlier[-1]}") if earlier
-                else spark.createDataFrame([], ALERT_STATE_SCHEMA))
-        firsts = batch.groupBy("station_id", "minute_utc").agg(
-            F.min(F.struct("observed_at", "doc_id", "alert")).alias("b"))
-        fresh = (firsts.join(prev.select("station_id", F.col("minute_utc").alias("last_minute")), "station_id", "left")
-                 .where(F.col("last_minute").isNull() | (F.col("minute_utc") > F.col("last_minute")))
-                 .select("station_id", "minute_utc", F.col("b.alert").alias("alert")))
-        # The batch (bounded by the files taken per trigger) feeds several
-        # branches of the runs scan and the new state: kept for this batch only.
-        seeded = fresh.unionByName(prev.select("station_id", "minute_utc", "alert")).persist()
-        runs = value_runs(seeded, ["station_id"], ["minute_utc"], F.col("alert"), T.utc_day(F.col("minute_utc")))
-        changes = (runs.join(prev.select("station_id", F.col("minute_utc").alias("seed_minute")), "station_id", "left")
-                   .where(F.col("seed_minute").isNull() | (F.col("start.minute_utc") != F.col("seed_minute")))
-                   .select("station_id", F.col("start.minute_utc").alias("minute_utc"), F.col("value").alias("alert"),
-                           F.col("prev_value").alias("previous_alert")))
-        changes.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        latest = seeded.groupBy("station_id").agg(F.max_by(F.struct("minute_utc", "alert"), "minute_utc").alias("s"))
-        latest.select("station_id", "s.minute_utc", "s.alert").write.mode("overwrite") \
-            .parquet(f"{state}/batch={batch_id}")
-        seeded.unpersist()
-
-    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+def _first_alerts(rows: DataFrame) -> DataFrame:
+    first = F.min(F.struct("observed_at", "doc_id", "alert")).alias("first")
+    return rows.groupBy("day", "station_id", "minute_utc").agg(first).select("day", "station_id", "minute_utc", "first.*")
 
 
 def read_alert_changes(spark: SparkSession, out: str) -> DataFrame:
-    """All changes written by :func:`stream_alert_changes_batched`."""
-    return spark.read.parquet(out).select("station_id", "minute_utc", "alert", "previous_alert")
+    """Each station's first alert and every change since, from all batches that :func:`stream_alerts` wrote."""
+    return alert_transitions(_first_alerts(spark.read.parquet(out)), F.col("alert"))

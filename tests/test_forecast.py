@@ -14,13 +14,14 @@ def test_labels_match_brute_force(spark, root_mid):
     dedup = replay.dedupe_snapshots(snapshots(spark, root_mid)).where(F.col("station_id") < 3010)
     got = {(r.station_id, r.minute_utc): r.empty_later
            for r in forecast.empty_later_labels(dedup).select("station_id", "minute_utc", "empty_later").collect()}
+    assert any((m + dt.timedelta(minutes=60)).hour == 23 for _, m in got)
     rows = sorted((r.station_id, r.minute_utc, r.bikes, r.day) for r in dedup.collect())
     by_station: dict[int, list] = {}
     for sid, m, b, d in rows:
         by_station.setdefault(sid, []).append((m, b))
     for (sid, m), label in got.items():
         target = m + dt.timedelta(minutes=60)
-        later = [(mm, b) for mm, b in by_station[sid] if mm >= target and mm.date() == target.date()]
+        later = [(mm, b) for mm, b in by_station[sid] if mm >= target]
         want = None
         if later and later[0][0] - target <= dt.timedelta(minutes=15):
             want = later[0][1] == 0

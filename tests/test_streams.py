@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dockflow.operators import history, replay, summaries
 from dockflow.operators.snapshots import store_snapshots
+from dockflow.plans import streams
 from dockflow.sources import feed
 from dockflow.streaming import jobs
 
@@ -62,21 +63,6 @@ def test_frames_stream_restart_equals_batch(spark, landed):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_alert_stream_restart_equals_batch(spark, landed):
-    folder, _ = landed
-    staged, add_rest = _stage(spark, f"{folder}/docs", 1)
-    out, ck = tempfile.mkdtemp() + "/out", tempfile.mkdtemp() + "/ck"
-    _run(jobs.stream_alert_changes(jobs.read_stream(spark, staged, max_files_per_trigger=1), out, ck,
-                                   available_now=True))
-    add_rest()
-    _run(jobs.stream_alert_changes(jobs.read_stream(spark, staged, max_files_per_trigger=1), out, ck,
-                                   available_now=True))
-    got = spark.read.parquet(out)
-    want = history.alert_changes(replay.dedupe_snapshots(store_snapshots(spark.read.parquet(staged))))
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0
-
-
 def test_station_state_restart_equals_batch(spark, landed):
     folder, _ = landed
     staged, add_rest = _stage(spark, f"{folder}/docs", 1)
@@ -145,16 +131,26 @@ def test_compaction_of_closed_days_is_idempotent(spark, root_mid):
     assert compacted.select(*want.columns).exceptAll(want).count() == 0
 
 
-def test_batched_alert_stream_restart_equals_batch(spark, landed):
-    folder, _ = landed
-    staged, add_rest = _stage(spark, f"{folder}/docs", 1)
-    work = tempfile.mkdtemp()
-    for run in range(2):
-        if run == 1:
-            add_rest()
-        _run(jobs.stream_alert_changes_batched(jobs.read_stream(spark, staged, max_files_per_trigger=1),
-                                               f"{work}/out", f"{work}/state", f"{work}/ck", available_now=True))
+def test_alert_changes_do_not_depend_on_arrival(spark, landed):
+    """Days arrive newest first, one a batch, with a restart between."""
+    folder, n = landed
+    work, staged = tempfile.mkdtemp(), tempfile.mkdtemp(prefix="dockflow-stream-in-")
+    for i in reversed(range(n)):
+        spark.read.parquet(f"{folder}/docs/part{i}").coalesce(1).write.mode("append").parquet(staged)
+        _run(jobs.stream_alerts(jobs.read_stream(spark, staged, max_files_per_trigger=1), f"{work}/out", f"{work}/ck",
+                                available_now=True))
     got = jobs.read_alert_changes(spark, f"{work}/out")
     want = history.alert_changes(replay.dedupe_snapshots(store_snapshots(spark.read.parquet(staged))))
-    assert got.count() == want.count()
+    assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("job", [streams.feed_ingest_stream, streams.event_echo_stream, streams.frames_stream,
+                                 streams.station_state_stream, streams.alert_changes_stream])
+def test_streams_read_tables_of_several_files(spark, root_small, job):
+    root = tempfile.mkdtemp(prefix="dockflow-tables-")
+    for name in ("station_docs", "feed_polls"):
+        spark.read.parquet(f"{root_small}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    got, want = job(spark, root), job(spark, root_small)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
