@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.llm.storage import saved
+from dockflow.session import saved
 
 SKETCH_BITS = 10
 SKETCH_ERROR = 1.04 / 2 ** (SKETCH_BITS / 2)  # relative standard error of an estimate
@@ -41,10 +41,11 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", least_sites: int =
     lines = docs.select("doc_id", F.col(site).cast("string").alias("site"), F.explode(F.array_distinct(hashes)).alias("line"))
     lines = saved(lines, "lines")
     found = lines.join(spread_lines(lines, least_sites), "line").where(F.col("doc_id") != F.col("first"))
-    spread = found.groupBy("doc_id").agg(F.collect_set("line").alias("spread"))
-    joined = docs.drop("lines_removed").alias("docs").join(spread.withColumnRenamed("doc_id", "found_id"), F.col("docs.doc_id") == F.col("found_id"), "left")
-    kept = F.filter(F.split("docs.text", "\n"), lambda line: (F.trim(line) == "") | ~F.array_contains("spread", line_hash(line)))
-    text = F.when(F.col("spread").isNull(), F.col("docs.text")).otherwise(F.array_join(kept, "\n"))
-    removed = F.when(F.col("spread").isNull(), 0).otherwise(F.size(F.split("docs.text", "\n")) - F.size(kept))
+    spread = found.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    joined = docs.alias("docs").join(spread.alias("spread"), F.col("docs.doc_id") == F.col("spread.doc_id"), "left")
+    own, gone = F.split("docs.text", "\n"), F.col("spread.lines")
+    kept = F.filter(own, lambda line: (F.trim(line) == "") | ~F.array_contains(gone, line_hash(line)))
+    text = F.when(gone.isNull(), F.col("docs.text")).otherwise(F.array_join(kept, "\n"))
+    removed = F.when(gone.isNull(), 0).otherwise(F.size(own) - F.size(kept))
     columns = [text.alias(c) if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns if c != "lines_removed"]
     return joined.select(*columns, removed.cast("long").alias("lines_removed"))
