@@ -14,7 +14,7 @@ from dockflow.llm.contamination import benchmark_passages
 from dockflow.llm.language import UNKNOWN, language_of, learn_languages
 from dockflow.llm.near_duplicates import near_duplicate_classes
 from dockflow.llm.packing import pack_documents
-from dockflow.llm.queries import documents, tokenizer_path
+from dockflow.llm.queries import bound_batches, documents, tokenizer_path
 from dockflow.session import new_work_dir, saved
 
 END_ID = 2
@@ -22,6 +22,7 @@ END_ID = 2
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents with a language; ``lang`` becomes the predicted one, also where it was null."""
+    bound_batches(spark)
     found = language_of("text", learn_languages(docs))["lang"]
     return docs.withColumn("lang", found).where(F.col("lang") != UNKNOWN)
 
@@ -36,18 +37,21 @@ def remove_spread_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of the least id of every near-duplicate class."""
+    bound_batches(spark)
     others = near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share a passage with a benchmark item."""
+    bound_batches(spark)
     found = benchmark_passages("text", spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.where(F.size(found["passages"]) == 0)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents' token ids in sequences of 4096."""
+    bound_batches(spark)
     return pack_documents(docs, new_work_dir(spark, "packing"), tokenizer_path(), END_ID)
 
 

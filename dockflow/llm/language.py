@@ -20,14 +20,14 @@ from dockflow.llm.words import slices, text_bytes
 
 DIMENSIONS = 512
 SLOTS = 509  # letters share vectors by code point modulo this prime; slot 0 is the gap between words
-TEXTS_AT_ONCE = 256
+TEXTS_AT_ONCE = 128
 UNKNOWN = "und"
 
 
 @lru_cache(maxsize=1)
 def _letter_slots() -> np.ndarray:
     """Per code point, the slot of its lower-case letter, or 0 if it is no letter."""
-    slots = np.zeros(sys.maxunicode + 1, np.int64)
+    slots = np.zeros(sys.maxunicode + 1, np.int16)
     for code in range(sys.maxunicode + 1):
         if (char := chr(code)).isalpha():
             slots[code] = 1 + ord(char.lower()[0]) % SLOTS
@@ -47,7 +47,7 @@ def text_vectors(texts: pa.Array) -> np.ndarray:
     codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     before = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # code points before each byte
     text = np.repeat(np.arange(len(texts)), np.diff(before[offsets]))
-    slots = _letter_slots()[codes]
+    slots = _letter_slots()[codes].astype(np.int64)
     text, slots = np.append(text, np.arange(len(texts))), np.append(slots, np.zeros(len(texts), np.int64))
     order = np.argsort(text, kind="stable")  # a gap after each text
     text, slots = text[order], slots[order]

@@ -22,7 +22,14 @@ from dockflow.session import new_work_dir, saved
 TOKENIZER = "word_bpe_49k.json"
 
 
+def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send texts to Python in batches of few rows, as each row may be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents in a folder."""
+    bound_batches(spark)
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
