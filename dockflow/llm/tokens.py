@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -60,28 +61,40 @@ class PieceEncoder:
 
     def __init__(self, path: str, cached: int = CACHED_PIECES):
         self.tokenizer, self.cached = Tokenizer.from_file(path), cached
+        self.model = self.tokenizer.model
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[0]
+        probe = "words"
+        self.words_unchanged = self._word_ids([probe])[0].tolist() == self.tokenizer.encode(probe, add_special_tokens=False).ids
         self._forget()
 
     def _forget(self) -> None:
         self.known, self.start, self.length = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_ids``, for words that normalising and splitting leave as they are."""
+        encoded = [[token.id for token in self.model.tokenize(word)] for word in words]
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
+
     def _ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces one after another, and how many each has."""
         text = MARK.join(pieces)
-        ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
         marks = np.flatnonzero(ids == self.mark)
         if text.count(MARK.strip()) != len(pieces) - 1 or len(marks) != len(pieces) - 1:  # a piece holds the mark
             encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-            return np.fromiter((i for e in encoded for i in e), np.uint32), np.fromiter(map(len, encoded), np.int64)
+            return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
         edges = np.concatenate([[-1], marks, [len(ids)]])
         return np.delete(ids, marks), np.diff(edges) - 1
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        ids, length = self._ids(pieces)
-        start = len(self.ids) + np.cumsum(length) - length
-        self.ids = np.concatenate([self.ids, ids])
+        start, length = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
+        words = np.array([self.words_unchanged and p.isascii() and p.isalpha() and p.islower() for p in pieces])
+        for chosen, encode in ((words, self._word_ids), (~words, self._ids)):
+            if chosen.any():
+                ids, lengths = encode([*compress(pieces, chosen)])
+                start[chosen], length[chosen] = len(self.ids) + np.cumsum(lengths) - lengths, lengths
+                self.ids = np.concatenate([self.ids, ids])
         at = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, at, hashes)
         self.start, self.length = np.insert(self.start, at, start), np.insert(self.length, at, length)
