@@ -24,6 +24,7 @@ BANDS, ROWS = 36, 7
 COORDINATES = BANDS * ROWS
 SIMILARITY = 0.8
 TEXTS_AT_ONCE = 256  # darts take memory for each text, however short
+SIGNATURES_AT_ONCE = 500  # of each side, where all are compared with all
 
 SIGNATURE = "struct<content: long, bands: array<long>, entries: binary>"
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -100,8 +101,8 @@ def estimated_similarity(a: Column | str, b: Column | str) -> Column:
 def candidate_pairs(signed: DataFrame) -> DataFrame:
     """Each document with the least and the greatest id of every band that it shares.
 
-    That is at most two pairs for each document and band, however many share it.  Documents that are
-    alike share about half of their bands, mostly in different company, so they stay connected.
+    That is at most two pairs for each document and band, however many share it, and all pairs of a
+    band of up to three; ``remaining_pairs`` has the rest.
     """
     bands = signed.select("doc_id", F.explode("bands").alias("band"))
     ends = bands.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest")).where("least < greatest")
@@ -109,6 +110,75 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     return shared.where("doc_id <> other").select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
 
 
+def divided_bands(signed: DataFrame, roots: DataFrame) -> DataFrame:
+    """Cells of signatures to compare: the members of each band of over three that has several classes.
+
+    In each cell, ``outside`` documents, which aren't of the band's largest class, meet members of
+    any class.  Both sides are dealt into parts of about ``SIGNATURES_AT_ONCE``, and every two parts
+    meet, so a cell stays small however many share a band.
+    """
+    members = signed.select("doc_id", F.explode("bands").alias("band")).join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    members = members.select("doc_id", "band", F.coalesce("root", "doc_id").alias("root"))
+    classes = members.groupBy("band", "root").agg(F.count("*").alias("n"))
+    bands = classes.groupBy("band").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("largest"), F.count("*").alias("classes"))
+
+    def parts(n: Column) -> Column:
+        return F.ceil(n / SIGNATURES_AT_ONCE)
+
+    divided = bands.where("classes > 1 AND n > 3")
+    divided = divided.select("band", F.col("largest.root").alias("main"), parts(F.col("n") - F.col("largest.n")).alias("rows"), parts(F.col("n")).alias("columns"))
+    members, dealt = members.join(divided, "band"), F.xxhash64("doc_id")
+
+    def side(outside: bool, row: Column, column: Column) -> DataFrame:
+        placed = members.where("root <> main") if outside else members
+        return placed.select("band", "doc_id", "root", F.lit(outside).alias("outside"), row.alias("row"), "columns").select("*", column.alias("column")).drop("columns")
+
+    outside = side(True, F.pmod(dealt, "rows"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)))
+    others = side(False, F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)), F.pmod(F.xxhash64("doc_id"), "columns"))
+    return outside.union(others).join(signed.select("doc_id", "entries"), "doc_id")
+
+
+def remaining_pairs(cells: DataFrame, least: float, certain: float, every: bool) -> DataFrame:
+    """Pairs of different classes in ``cells`` with an estimated ``similarity`` of at least ``least``.
+
+    Without ``every``, each outside document comes with the closest member of its cell and with the
+    one that most are close to, such as the original of many edited copies.  With it come all pairs;
+    only where two classes have a pair over ``certain``, the closest such pair stands for them.
+    """
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        outside = cell["outside"].to_numpy()
+        one, other = np.flatnonzero(outside), np.flatnonzero(~outside)
+        root = cell["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+        entries = np.frombuffer(b"".join(cell["entries"].to_pylist()), "<u2").reshape(-1, COORDINATES).T
+        equal = np.zeros((len(one), len(other)), np.uint8)  # holds the number of coordinates
+        for place in np.ascontiguousarray(entries):
+            equal += place[one][:, None] == place[other]
+        similarity = np.where(root[one][:, None] == root[other], 0, equal / COORDINATES)
+        close = similarity >= least
+        if not every and close.any():
+            chosen = np.zeros_like(close)
+            chosen[:, close.sum(axis=0).argmax()] = True
+            chosen[np.arange(len(one)), similarity.argmax(axis=1)] = True
+            close &= chosen
+        a, b = np.nonzero(close)
+        order = np.argsort(-similarity[a, b], kind="stable")
+        a, b = a[order], b[order]
+        found = similarity[a, b]
+        if every:
+            classes = root[one[a]].astype(np.int64) * len(root) + root[other[b]]
+            _, first, which = np.unique(classes, return_index=True, return_inverse=True)
+            closest = first[which]
+            kept = (found[closest] <= certain) | (closest == np.arange(len(found)))
+            a, b, found = a[kept], b[kept], found[kept]
+        return pa.table({"a": cell["doc_id"].take(pa.array(one[a])), "b": cell["doc_id"].take(pa.array(other[b])), "similarity": pa.array(found, pa.float64())})
+
+    id_type = cells.schema["doc_id"].dataType.simpleString()
+    pairs = cells.groupBy("band", "row", "column").applyInArrow(compare, f"a {id_type}, b {id_type}, similarity double")
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), "similarity").distinct()
+
+
 def exact_similarity(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """``pairs`` with the weighted Jaccard ``similarity`` of their texts, from 32-bit element hashes."""
 
@@ -140,6 +210,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     Documents are in one class if a chain of pairs links them whose weighted Jaccard similarity is
     at least ``similarity``.  Signatures estimate it; within four standard errors of the limit the
     texts decide.  Equal word sequences are one class at once, and texts without words are too.
+    Most classes are found by comparing the members of a band with two of them.  Bands that still
+    have several classes are compared further, at last in all pairs of different classes.
     ``docs`` needs ``text`` and a unique ``doc_id``; rows without an id are left out.
     """
     docs = docs.where("doc_id IS NOT NULL")
@@ -148,12 +220,24 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     firsts = signed.groupBy("content").agg(F.min("doc_id").alias("first"))
     distinct = saved(signed.drop("content").join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "signatures")
     entries = distinct.select("doc_id", "entries")
-    pairs = candidate_pairs(distinct).join(entries.toDF("a", "entries_a"), "a").join(entries.toDF("b", "entries_b"), "b")
     margin = 4 * (similarity * (1 - similarity) / COORDINATES) ** 0.5
-    likely = pairs.select("a", "b", estimated_similarity("entries_a", "entries_b").alias("similarity")).where(F.col("similarity") >= similarity - margin)
-    likely = saved(likely, "pairs")
-    checked = exact_similarity(docs, likely.where(F.col("similarity") <= similarity + margin).select("a", "b"))
-    links = likely.where(F.col("similarity") > similarity + margin).union(checked.where(F.col("similarity") >= similarity))
-    roots = connected_components(links.select("a", "b")).select(F.col("node").alias("first"), "root")
+    least, certain = similarity - margin, similarity + margin
+
+    def links(likely: DataFrame) -> DataFrame:
+        likely = saved(likely, "pairs")
+        checked = exact_similarity(docs, likely.where(F.col("similarity") <= certain).select("a", "b"))
+        return likely.where(F.col("similarity") > certain).union(checked.where(F.col("similarity") >= similarity)).select("a", "b")
+
+    pairs = candidate_pairs(distinct).join(entries.toDF("a", "entries_a"), "a").join(entries.toDF("b", "entries_b"), "b")
+    likely = pairs.select("a", "b", estimated_similarity("entries_a", "entries_b").alias("similarity")).where(F.col("similarity") >= least)
+    roots = connected_components(links(likely))
+    for every in (False, True):
+        cells = saved(divided_bands(distinct, roots), "cells")
+        if cells.isEmpty():
+            break
+        more = saved(links(remaining_pairs(cells, least, certain, every)), "links")
+        if not more.isEmpty():
+            roots = connected_components(roots.toDF("a", "b").union(more))
+    roots = roots.toDF("first", "root")
     classes = firsts.join(roots, "first", "left").select("content", F.coalesce("root", "first").alias("class_id"))
     return signed.select("doc_id", "content").join(classes, "content").select("doc_id", "class_id")

@@ -108,6 +108,18 @@ def test_near_duplicates_are_one_class_and_others_are_not(spark):
     assert got == {i: i % 20 if i < 45 else 45 + 2 * ((i - 45) // 2) for i in range(len(texts))}
 
 
+def test_edited_copies_join_an_original_in_their_midst(spark):
+    rng = random.Random(2)
+    original = [f"w{rng.randrange(5000)}" for _ in range(204)]
+    texts = []
+    for i in range(1001):  # invented copies: 0.82 like the original, but less than 0.8 like one another
+        words = list(original)
+        for place in rng.sample(range(5, 200, 6), 4) if i != 500 else []:
+            words[place] = f"edit{i}"
+        texts.append(" ".join(words))
+    assert {r.class_id for r in near_duplicates.near_duplicate_classes(_table(spark, texts)).collect()} == {0}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (300, 200)]
     got = {r.node: r.root for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
