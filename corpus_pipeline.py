@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.boilerplate import remove_boilerplate
 from dockflow.llm.contamination import benchmark_passages
-from dockflow.llm.language import UNKNOWN, language_of, learn_languages
+from dockflow.llm.language import language_of, learn_languages
 from dockflow.llm.near_duplicates import near_duplicate_classes
 from dockflow.llm.packing import pack_documents
 from dockflow.llm.queries import bound_batches, documents, tokenizer_path
@@ -21,10 +21,15 @@ END_ID = 2
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents with a language; ``lang`` becomes the predicted one, also where it was null."""
+    """Keep documents with a letter; ``lang`` becomes the predicted one, also where it was null.
+
+    If no document has both a text and a language, there is nothing to predict from, and ``lang``
+    stays as it is.
+    """
     bound_batches(spark)
-    found = language_of("text", learn_languages(docs))["lang"]
-    return docs.withColumn("lang", found).where(F.col("lang") != UNKNOWN)
+    docs = docs.where(F.col("text").rlike(r"\p{L}"))
+    profiles = learn_languages(docs)
+    return docs.withColumn("lang", language_of("text", profiles)["lang"]) if profiles else docs
 
 
 def remove_spread_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

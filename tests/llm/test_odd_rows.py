@@ -59,5 +59,10 @@ def test_pipeline_stages_keep_columns_and_drop_texts_without_language(spark, fol
     assert {r.doc_id for r in docs.select("doc_id").distinct().collect()} == ({1, 8, 10} if rows else set())
 
 
+def test_documents_without_any_known_language_stay(spark):
+    docs = spark.createDataFrame([(1, "plain words", None), (2, "12 34", None), (3, None, "en")], "doc_id long, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [(1, "plain words", None)]
+
+
 def test_tokenizer_comes_from_its_folder():
     assert os.path.exists(queries.tokenizer_path())
