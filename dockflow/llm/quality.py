@@ -84,26 +84,31 @@ def normalised_lines(text: Column | str) -> Column:
     return F.transform(lines, lambda words: F.struct(F.xxhash64(words).alias("line"), F.size(words).alias("words")))
 
 
-def common_words(docs: DataFrame, host: str, most_documents: int) -> DataFrame:
-    """Per document, the words in lines that over ``most_documents`` documents of its host have.
+def common_words(docs: DataFrame, host: str, few_documents: int, host_share: float = 0.01, most_documents: int = 100) -> DataFrame:
+    """Per document, the words in lines that too many documents of its host have.
 
-    The document of the least id keeps such a line, so no line is lost altogether.  Documents
-    without common lines, or without a host, have no row.
+    That is more than ``host_share`` of the host's documents, but at least ``few_documents`` are
+    allowed, and never more than ``most_documents``, however large the host.  The document of the
+    least id keeps such a line, so no line is lost altogether.  Documents without common lines, or
+    without a host, have no row.
     """
     lines = saved(docs.select("doc_id", F.col(host).alias("host"), normalised_lines("text").alias("lines")), "lines")
+    allowed = F.greatest(F.lit(few_documents), host_share * F.count("*"))
+    limits = lines.groupBy("host").agg(F.least(F.lit(most_documents), allowed).alias("limit"))
     own = lines.select("doc_id", "host", F.explode(F.array_distinct(F.transform("lines", lambda line: line["line"]))).alias("line"))
-    spread = own.groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first")).where(F.col("documents") > most_documents)
+    spread = own.groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first"))
+    spread = spread.where(F.col("documents") > min(few_documents, most_documents)).join(limits, "host").where("documents > limit").drop("limit")
     found = lines.select("doc_id", "host", F.inline("lines")).join(spread, ["host", "line"]).where(F.col("doc_id") != F.col("first"))
     return found.groupBy("doc_id").agg(F.sum("words").alias("common_words"))
 
 
-def judge_documents(docs: DataFrame, host: str = "source", most_documents: int = 100, least_own_share: float = 0.3) -> DataFrame:
+def judge_documents(docs: DataFrame, host: str = "source", most_documents: int = 100, least_own_share: float = 0.3, few_documents: int = 5, host_share: float = 0.01) -> DataFrame:
     """All rules for every document; ``docs`` needs ``doc_id``, ``text`` and the column of its host.
 
-    To the measures of ``text_rules`` this adds ``common_words``, the words removed with lines that
-    over ``most_documents`` documents of the host have, and ``kept``: no failure by itself, and at
+    To the measures of ``text_rules`` this adds ``common_words``, the words in lines that too many
+    documents of the host have (see the function of that name), and ``kept``: no failure by itself, and at
     least ``least_own_share`` of its words left.
     """
-    rules = text_rules(docs).join(common_words(docs, host, most_documents), "doc_id", "left").fillna(0, ["common_words"])
+    rules = text_rules(docs).join(common_words(docs, host, few_documents, host_share, most_documents), "doc_id", "left").fillna(0, ["common_words"])
     depleted = F.col("n_words") - F.col("common_words") < least_own_share * F.col("n_words")
     return rules.withColumn("kept", ~F.col("base_failed") & ~depleted)

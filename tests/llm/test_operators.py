@@ -157,6 +157,12 @@ def test_common_lines_count_and_the_first_document_keeps_them(spark):
     assert quality.common_words(docs, "source", 6).count() == 0
 
 
+def test_documents_of_a_small_host_can_be_depleted(spark):
+    menu = " ".join(f"menu{chr(97 + i)}" for i in range(20))
+    docs = _table(spark, [f"{menu}\nown {chr(97 + i)}" for i in range(8)])
+    assert {r.doc_id: r.kept for r in quality.judge_documents(docs).collect()} == {i: i == 0 for i in range(8)}
+
+
 def test_lines_of_many_sites_go_from_all_documents_but_the_first(spark):
     texts = [f"notice\nown {i}\n" + ("few" if i < 4 else "") for i in range(12)]
     cleaned = boilerplate.remove_boilerplate(_table(spark, texts, [f"s{i % 6}" for i in range(12)]), least_sites=6)
