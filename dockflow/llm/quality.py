@@ -46,19 +46,20 @@ def words_in_repeated_phrases(phrases: str, size: int = PHRASE_WORDS) -> Column:
     return F.when(F.size(F.array_distinct(phrases)) < F.size(phrases), total).otherwise(0)
 
 
-def text_rules(docs: DataFrame) -> DataFrame:
+def text_rules(docs: DataFrame, with_text: bool = False) -> DataFrame:
     """Measures of each text by itself: ``doc_id`` and the columns below, all long but the last.
 
     ``n_words``, ``word_chars`` (their code points), ``n_symbols``, ``n_dup_lines`` (lines with a word
     that equal an earlier line), ``n_repeat_words`` (words in phrases of eight words that the text
     repeats) and ``base_failed``: fewer than 20 words, or over 30 % of them in repeated phrases.  A
-    null text has no words.
+    null text has no words.  With ``with_text`` the text comes along.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
     split = docs.select("doc_id", "text", words_of(text).alias("words"))
     counted = split.select(
         "doc_id",
+        *(["text"] if with_text else []),
         F.transform("words", lambda word: F.xxhash64(word)).alias("words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size(F.split(text, SYMBOL)) - 1).cast("long").alias("n_symbols"),
@@ -66,6 +67,7 @@ def text_rules(docs: DataFrame) -> DataFrame:
     )
     phrased = counted.select(
         "doc_id",
+        *(["text"] if with_text else []),
         F.size("words").cast("long").alias("n_words"),
         "word_chars",
         "n_symbols",
@@ -77,6 +79,16 @@ def text_rules(docs: DataFrame) -> DataFrame:
     return rules.withColumn("base_failed", failed)
 
 
+def without_lines(text: Column | str, hashes: Column | str) -> Column:
+    """A text without the lines whose hashes, as in ``normalised_lines``, are given; null hashes mean none."""
+    text = F.col(text) if isinstance(text, str) else text
+
+    def stays(line: Column) -> Column:
+        return ~F.exists(F.transform(normalised_lines(line), lambda one: one["line"]), lambda one: F.array_contains(hashes, one))
+
+    return F.when(F.isnull(hashes), text).otherwise(F.array_join(F.filter(F.split(text, "\n"), stays), "\n"))
+
+
 def normalised_lines(text: Column | str) -> Column:
     """Hash and number of words of each line that has words; case, spacing and digits don't matter."""
     plain = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), "[0-9]+", "0"))
@@ -85,7 +97,7 @@ def normalised_lines(text: Column | str) -> Column:
 
 
 def common_words(docs: DataFrame, host: str, few_documents: int, host_share: float = 0.01, most_documents: int = 100) -> DataFrame:
-    """Per document, the words in lines that too many documents of its host have.
+    """Per document, the words in lines that too many documents of its host have, and the lines' hashes.
 
     That is more than ``host_share`` of the host's documents, but at least ``few_documents`` are
     allowed, and never more than ``most_documents``, however large the host.  The document of the
@@ -99,7 +111,7 @@ def common_words(docs: DataFrame, host: str, few_documents: int, host_share: flo
     spread = own.groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first"))
     spread = spread.where(F.col("documents") > min(few_documents, most_documents)).join(limits, "host").where("documents > limit").drop("limit")
     found = lines.select("doc_id", "host", F.inline("lines")).join(spread, ["host", "line"]).where(F.col("doc_id") != F.col("first"))
-    return found.groupBy("doc_id").agg(F.sum("words").alias("common_words"))
+    return found.groupBy("doc_id").agg(F.sum("words").alias("common_words"), F.collect_set("line").alias("common_lines"))
 
 
 def judge_documents(docs: DataFrame, host: str = "source", most_documents: int = 100, least_own_share: float = 0.3, few_documents: int = 5, host_share: float = 0.01) -> DataFrame:
@@ -107,8 +119,9 @@ def judge_documents(docs: DataFrame, host: str = "source", most_documents: int =
 
     To the measures of ``text_rules`` this adds ``common_words``, the words in lines that too many
     documents of the host have (see the function of that name), and ``kept``: no failure by itself, and at
-    least ``least_own_share`` of its words left.
+    least ``least_own_share`` of its words left.  ``text`` is the text without those lines.
     """
-    rules = text_rules(docs).join(common_words(docs, host, few_documents, host_share, most_documents), "doc_id", "left").fillna(0, ["common_words"])
+    rules = text_rules(docs, with_text=True).join(common_words(docs, host, few_documents, host_share, most_documents), "doc_id", "left").fillna(0, ["common_words"])
     depleted = F.col("n_words") - F.col("common_words") < least_own_share * F.col("n_words")
-    return rules.withColumn("kept", ~F.col("base_failed") & ~depleted)
+    judged = rules.withColumn("kept", ~F.col("base_failed") & ~depleted)
+    return judged.withColumn("text", without_lines("text", "common_lines")).drop("common_lines")

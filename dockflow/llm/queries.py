@@ -91,7 +91,7 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures of every document and whether the rules keep it."""
-    return judge_documents(documents(spark, root))
+    return judge_documents(documents(spark, root)).drop("text")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -163,6 +163,12 @@ def test_documents_of_a_small_host_can_be_depleted(spark):
     assert {r.doc_id: r.kept for r in quality.judge_documents(docs).collect()} == {i: i == 0 for i in range(8)}
 
 
+def test_common_lines_leave_the_text(spark):
+    docs = _table(spark, [f"Page {i} of 9\n\nown {chr(97 + i)}\nlast" if i < 7 else None for i in range(8)])
+    got = {r.doc_id: r.text for r in quality.judge_documents(docs).collect()}
+    assert got == {0: "Page 0 of 9\n\nown a\nlast", 7: None} | {i: f"\nown {chr(97 + i)}" for i in range(1, 7)}
+
+
 def test_lines_of_many_sites_go_from_all_documents_but_the_first(spark):
     texts = [f"notice\nown {i}\n" + ("few" if i < 4 else "") for i in range(12)]
     cleaned = boilerplate.remove_boilerplate(_table(spark, texts, [f"s{i % 6}" for i in range(12)]), least_sites=6)
