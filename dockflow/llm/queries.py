@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dockflow.llm.boilerplate import remove_boilerplate
 from dockflow.llm.contamination import benchmark_passages, words_covered
 from dockflow.llm.language import language_of, learn_languages
+from dockflow.llm.licenses import BASE_PHRASES, MORE_PHRASES, NOTICES, count_words, license_spans
 from dockflow.llm.near_duplicates import near_duplicate_classes
 from dockflow.llm.packing import pack_documents
 from dockflow.llm.personal_data import CERTAIN_KINDS, personal_data
@@ -117,3 +118,20 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = learn_toxicity(docs.join(labels, "doc_id").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses that every document names or grants; ``n_base`` places name one in a common phrase."""
+    docs = documents(spark, root)
+    spans = license_spans(docs, BASE_PHRASES + MORE_PHRASES + NOTICES)
+    base = F.col("notice") < len(BASE_PHRASES)
+
+    def labels(which: Column) -> Column:
+        return F.array_join(F.sort_array(F.collect_set(F.when(which, F.col("label")))), ",")
+
+    found = spans.groupBy("doc_id").agg(
+        F.count_if(base).alias("n_base"), F.min(F.when(base, F.col("start"))).alias("first_word"), F.max(F.when(base, F.col("start"))).alias("last_word"),
+        labels(base).alias("base_labels"), labels(F.lit(True)).alias("labels"), F.max("share").alias("score"),
+    )
+    joined = docs.select("doc_id", count_words("text").alias("n_words")).join(found, "doc_id", "left")
+    return joined.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
