@@ -71,8 +71,8 @@ def minute_frames(snapshots: DataFrame, zone: str = T.DEFAULT_OFFSET,
     return _label_minutes(frames, zone).select(*SUMMARY_COLUMNS, "snaps")
 
 
-def export_frames(snapshots: DataFrame, zone: str = T.DEFAULT_OFFSET) -> DataFrame:
-    """Frames under the export names, with compact snapshot keys.
+def export_frames(snapshots: DataFrame, zone: str = T.DEFAULT_OFFSET, per: tuple[str, ...] = ()) -> DataFrame:
+    """Frames under the export names, with compact snapshot keys; one for each minute and value of ``per``.
 
     Snapshots are ordered by (station_id, observed_at, doc_id); the sort keys
     that are not exported are dropped after sorting.
@@ -81,12 +81,12 @@ def export_frames(snapshots: DataFrame, zone: str = T.DEFAULT_OFFSET) -> DataFra
     carried = F.struct(*[F.col(c).alias(COMPACT_KEYS[c]) for c in COMPACT_KEYS])
     keyed = F.struct(*[F.col(c) for c in sort_fields], carried.alias("snap"))
     sorted_snaps = F.sort_array(F.collect_list(keyed))
-    frames = snapshots.groupBy("minute_utc").agg(
+    frames = snapshots.groupBy(*per, "minute_utc").agg(
         *summary_aggregates(), F.transform(sorted_snaps, lambda s: s["snap"]).alias("snaps"),
     )
     labelled = _label_minutes(frames, zone)
     return labelled.select(
-        "day", "minute_utc", "ts", *[F.col(k).alias(v) for k, v in EXPORT_TOTALS.items()], "snaps",
+        *per, "day", "minute_utc", "ts", *[F.col(k).alias(v) for k, v in EXPORT_TOTALS.items()], "snaps",
     )
 
 

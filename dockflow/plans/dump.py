@@ -91,6 +91,25 @@ def daily_frames_export(spark: SparkSession, root: str, out: str | None = None,
     return sinks.read_daily_arrays(spark, f"{out}/frames", time_format)
 
 
+def day_file_frames(spark: SparkSession, folder: str, days: list[str] | None = None, out: str | None = None,
+                    time_format: str = sinks.LEGACY_TIME_FORMAT) -> DataFrame:
+    """The batch job on raw dump files: each file in ``folder`` that is named for one of ``days`` gives its own frames.
+
+    Files of other days are not opened (``days`` are ``yyyy.MM.dd``; None
+    takes all).  Under ``out`` stand the parsed lines (``parsed``), refused
+    lines with their reasons (``rejects``) and one JSON array for each file
+    (``frames/day=yyyy.MM.dd/path=<file>``).  A late hit stays with its
+    file, and files never share a frame.  Returns the frames as read back.
+    """
+    ensure_utc(spark)
+    out = out or new_work_dir(spark, "file-frames")
+    lines = dumps.read_dump_files(spark, folder, ["*"] if days is None else days)
+    parsed = saved(dumps.typed_lines(lines), "parsed", f"{out}/parsed")
+    saved(dumps.rejects_of(parsed), "rejects", f"{out}/rejects")
+    sinks.write_file_arrays(summaries.export_frames(dumps.snapshots_of(parsed), per=("path",)), f"{out}/frames", time_format)
+    return sinks.read_file_arrays(spark, f"{out}/frames", time_format)
+
+
 def dump_store_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Documents in the store but not the dumps (within the dump's time span), and dump hits not stored."""
     # Used by the span subquery and both anti-joins: written so the dump is parsed once.

@@ -37,6 +37,18 @@ def feed_ingest_stream(spark: SparkSession, root: str, work: str | None = None)
     return spark.read.parquet(f"{work}/store").select(*feed.EVENT_COLUMNS)
 
 
+def raw_feed_ingest(spark: SparkSession, landing: str, work: str | None = None) -> DataFrame:
+    """Stream the raw GeoJSON responses in a landing folder into the day-partitioned store; returns the stored events.
+
+    ``work`` keeps the store and the stream's progress: a later run with the
+    same one adds the files that have landed since.
+    """
+    ensure_utc(spark)
+    work = work or new_work_dir(spark, "raw-ingest")
+    _drain(jobs.stream_ingest(feed.stream_feed_files(spark, landing, FILES_PER_TRIGGER), f"{work}/store", f"{work}/checkpoint", available_now=True))
+    return spark.read.parquet(f"{work}/store").select(*feed.EVENT_COLUMNS)
+
+
 def event_echo_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Echo every event of the ingest stream (own checkpoint, separate from the store sink)."""
     work = work or new_work_dir(spark, "echo-stream")

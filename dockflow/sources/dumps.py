@@ -169,9 +169,12 @@ def select_days(lines: DataFrame, start: str | None = None, end: str | None = No
 _ROW_BITS = 33
 
 
-def read_dump_files(spark, paths: str | list[str]) -> DataFrame:
+def read_dump_files(spark, paths: str | list[str], days: list[str] | None = None) -> DataFrame:
     """Read raw dump text files into (path, line_no, value), numbering lines without reading a file whole.
 
+    With ``days`` (``yyyy.MM.dd``), only files in the folders ``paths``, or
+    below them, that are named for one of these days are opened.
+
     Large files are split across tasks.  Each split's rows keep their file
     order inside the task, and ``monotonically_increasing_id`` carries the
     row's position within its task in its low bits; the split's byte start
@@ -179,7 +182,10 @@ def read_dump_files(spark, paths: str | list[str]) -> DataFrame:
     earlier splits of the same file (a small per-split table) plus the
     position within the split.
     """
-    raw = spark.read.text(paths).select(
+    reader = spark.read
+    if days is not None:
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", f"stations-{{{','.join(days)}}}.json")
+    raw = reader.text(paths).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("rid"),

@@ -15,12 +15,13 @@ jobs and the ingest stream:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from dockflow.functions import geo
 from dockflow.functions import time as T
-from dockflow.operators.snapshots import reject_reason
+from dockflow.operators.snapshots import reject_reason, snapshot_columns
 
 DOC_TYPE = "station_doc"
 DOC_VERSION = "1"
@@ -71,6 +72,14 @@ def split_features(polls: DataFrame) -> DataFrame:
     )
 
 
+def feed_snapshots(events: DataFrame, zone: str = T.DEFAULT_OFFSET) -> DataFrame:
+    """Usable events typed as snapshots, keyed by file and position; the events of :func:`feed_rejects` are absent."""
+    coordinates = F.col("geometry.coordinates")
+    reason = reject_reason(F.col("properties"), F.col("event_time"), coordinates, F.col("geometry"))
+    columns = snapshot_columns(F.col("event_time"), F.col("doc_id"), F.col("properties"), coordinates, zone)
+    return events.where(reason.isNull()).select("source_path", "feature_pos", *columns)
+
+
 def feed_rejects(events: DataFrame) -> DataFrame:
     """Events that cannot become snapshots, with the first reason (null counts are not rejected)."""
     reason = reject_reason(F.col("properties"), F.col("event_time"), F.col("geometry.coordinates"),
@@ -88,15 +97,35 @@ FEED_FILE_SCHEMA = (
 )
 
 
-def read_feed_files(spark, path: str) -> DataFrame:
-    """Read landed GeoJSON responses (one FeatureCollection per file) as feed poll rows.
+def _landed_polls(files: DataFrame) -> DataFrame:
+    """Parsed feed files as feed polls, stamped in whole milliseconds; the file's own time stands in for a missing stamp."""
+    return files.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.date_trunc("millisecond", "polled_at").alias("polled_at"), "type", "features",
+    )
+
+
+def _json_files(reader: DataFrameReader | DataStreamReader, schema: str = FEED_FILE_SCHEMA) -> DataFrameReader | DataStreamReader:
+    """Each file, also in subfolders, is one JSON value of any number of lines."""
+    return reader.schema(schema).option("multiLine", "true").option("recursiveFileLookup", "true")
+
+
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed GeoJSON responses (one FeatureCollection per file) as feed polls.
 
     The explicit schema avoids an inference pass; the file path and its
     modification time come from the file metadata.
     """
-    polls = spark.read.schema(FEED_FILE_SCHEMA).option("multiLine", "true").json(path)
-    return polls.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        "polled_at", "type", "features",
-    )
+    return _landed_polls(_json_files(spark.read).json(path))
+
+
+def stream_feed_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """Landed GeoJSON responses in a folder as a stream of feed polls; files may land in any order."""
+    return _landed_polls(_json_files(spark.readStream).option("maxFilesPerTrigger", str(max_files_per_trigger)).json(folder))
+
+
+def unreadable_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed files that are no proper JSON object: ``path``, the ``type`` if it could be read, and the text as ``value``."""
+    files = _json_files(spark.read, FEED_FILE_SCHEMA + ", value string").option("columnNameOfCorruptRecord", "value").json(path)
+    return files.select(F.col("_metadata.file_path").alias("path"), "type", "value").where("value IS NOT NULL")

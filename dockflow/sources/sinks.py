@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockflow.sources.dumps import drop_framing, strip_leading_comma
+from dockflow.sources.dumps import drop_framing, file_day, strip_leading_comma
 
 # Default text format of times in daily frame files: the original
 # serializer's default date style, e.g. "Oct 24, 2026 8:05:00 PM".
@@ -44,19 +44,18 @@ def _sorted_slices(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
-def write_daily_arrays(frames: DataFrame, out: str, time_format: str = LEGACY_TIME_FORMAT) -> None:
-    """Write each UTC day's frames as one JSON array, in ascending time, in a folder named for the day.
+def _write_arrays(frames: DataFrame, out: str, folders: list[str], time_format: str) -> None:
+    """Write the frames of each value of ``folders`` as one JSON array in a folder of its own.
 
     The array is written one frame per line, like the dumps it came from:
-    the day's first frame opens it with ``[``, later frames lead with a
-    comma and the last one closes it.  Folders are ``day=yyyy.MM.dd``.
-    Expects ``day``, ``minute_utc`` and the export frame columns.
+    the first frame opens it with ``[``, later frames lead with a comma and
+    the last one closes it.
     """
     body = F.to_json(F.struct(*FRAME_COLUMNS), {"timestampNTZFormat": time_format})
-    edges = frames.groupBy("day").agg(F.min("minute_utc").alias("lo"), F.max("minute_utc").alias("hi"))
-    # One row per UTC day: bounded by the days in the export, so broadcast.
-    lines = frames.join(F.broadcast(edges), "day").select(
-        F.date_format("day", DAY_FOLDER_FORMAT).alias("folder_day"),
+    edges = frames.groupBy(*folders).agg(F.min("minute_utc").alias("lo"), F.max("minute_utc").alias("hi"))
+    # One row for each day or input file, which the session lists anyway, so broadcast.
+    lines = frames.join(F.broadcast(edges), folders).select(
+        *folders,
         "minute_utc",
         F.concat(
             F.when(F.col("minute_utc") == F.col("lo"), F.lit("[\n")).otherwise(F.lit(",")),
@@ -64,17 +63,40 @@ def write_daily_arrays(frames: DataFrame, out: str, time_format: str = LEGACY_TI
             F.when(F.col("minute_utc") == F.col("hi"), F.lit("\n]")).otherwise(F.lit("")),
         ).alias("value"),
     )
-    (_sorted_slices(lines, ["folder_day", "minute_utc"]).drop("minute_utc")
-     .withColumnRenamed("folder_day", "day")
-     .write.mode("error").partitionBy("day").text(out))
+    _sorted_slices(lines, [*folders, "minute_utc"]).drop("minute_utc").write.mode("error").partitionBy(*folders).text(out)
+
+
+def write_daily_arrays(frames: DataFrame, out: str, time_format: str = LEGACY_TIME_FORMAT) -> None:
+    """Write each UTC day's frames as one JSON array, in ascending time, in a folder named ``day=yyyy.MM.dd``.
+
+    Expects ``day``, ``minute_utc`` and the export frame columns.
+    """
+    _write_arrays(frames.withColumn("day", F.date_format("day", DAY_FOLDER_FORMAT)), out, ["day"], time_format)
+
+
+def write_file_arrays(frames: DataFrame, out: str, time_format: str = LEGACY_TIME_FORMAT) -> None:
+    """Write the frames of each dump file (``path``) as one JSON array, in ascending time.
+
+    The folders are ``day=yyyy.MM.dd``, the day that the file is named for,
+    and in it ``path=<the file>``.
+    """
+    _write_arrays(frames.withColumn("day", F.date_format(file_day(F.col("path")), DAY_FOLDER_FORMAT)), out, ["day", "path"], time_format)
 
 
 def read_daily_arrays(spark: SparkSession, out: str, time_format: str = LEGACY_TIME_FORMAT) -> DataFrame:
     """Load frame files written by :func:`write_daily_arrays` back into rows (day, frame columns)."""
+    return _read_arrays(spark, out, time_format).select("day", "f.*")
+
+
+def read_file_arrays(spark: SparkSession, out: str, time_format: str = LEGACY_TIME_FORMAT) -> DataFrame:
+    """Load frame files written by :func:`write_file_arrays` back into rows (path, file_day, frame columns)."""
+    return _read_arrays(spark, out, time_format).select("path", F.col("day").alias("file_day"), "f.*")
+
+
+def _read_arrays(spark: SparkSession, out: str, time_format: str) -> DataFrame:
     lines = drop_framing(spark.read.text(out))
     parsed = F.from_json(strip_leading_comma(F.col("value")), FRAME_SCHEMA, {"timestampNTZFormat": time_format})
-    return lines.select(F.to_date(F.col("day").cast("string"), DAY_FOLDER_FORMAT).alias("day"),
-                        parsed.alias("f")).select("day", "f.*")
+    return lines.select("*", parsed.alias("f")).withColumn("day", F.to_date(F.col("day").cast("string"), DAY_FOLDER_FORMAT))
 
 
 def write_frame_lines(frames: DataFrame, out: str) -> None:
