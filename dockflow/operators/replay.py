@@ -119,17 +119,19 @@ def unlisted_rows(snapshots: DataFrame, roster_df: DataFrame) -> DataFrame:
         .select(*SNAPSHOT_COLUMNS)
 
 
-def missing_stations(snapshots: DataFrame, roster_df: DataFrame, zone: str = T.DEFAULT_OFFSET,
-                     salt: int = GRID_SALT) -> DataFrame:
-    """Grid cells with no snapshot of that station at that minute."""
-    grid = roster_grid(roster_df, frames_of(snapshots), salt)
-    # Distinct first: repeated listings are combined map-side before the shuffle.
-    present = snapshots.select("day", F.col("minute_utc").alias("frame_minute_utc"), "station_id").distinct()
-    return (
-        grid.join(present, ["day", "frame_minute_utc", "station_id"], "left_anti")
-        .select("day", F.col("frame_minute_utc").alias("minute_utc"),
-                T.wall_clock(F.col("frame_minute_utc"), zone).alias("ts"), "station_id")
-    )
+def missing_stations(snapshots: DataFrame, zone: str = T.DEFAULT_OFFSET) -> DataFrame:
+    """Each frame without a snapshot of a station that was in the first frame of its day.
+
+    Each station's minutes of a day, at most 1440, are one array, and what is
+    missing is the day's frames without them; only missing cells become
+    rows.  The day's frames are the union of these arrays.
+    """
+    seen = snapshots.groupBy("day", "station_id").agg(F.collect_set("minute_utc").alias("seen"))
+    frames = seen.select("day", F.explode("seen").alias("minute_utc")).groupBy("day").agg(F.collect_set("minute_utc").alias("frames"))
+    # One row for each day, so broadcast.
+    listed = seen.join(F.broadcast(frames), "day").where(F.array_contains("seen", F.array_min("frames")))
+    missing = listed.select("day", F.explode(F.array_except("frames", "seen")).alias("minute_utc"), "station_id")
+    return missing.select("day", "minute_utc", T.wall_clock(F.col("minute_utc"), zone).alias("ts"), "station_id")
 
 
 def replay_state(dedup: DataFrame, zone: str = T.DEFAULT_OFFSET, salt: int = GRID_SALT) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from dockflow.functions import time as T
 from dockflow.operators import catalog
+from dockflow.operators.combined import combined_history
 from dockflow.plans.common import docs, snapshots, snapshots_of_days
 from dockflow.session import ensure_utc, new_work_dir
-from dockflow.sources import tables
+from dockflow.sources import dumps, feed, tables
+from dockflow.sources.published import publish, read_published
 
 
 def station_details(spark: SparkSession, root: str) -> DataFrame:
@@ -30,6 +32,19 @@ def station_details_upsert(spark: SparkSession, root: str, table: str | None = N
     return catalog.read_details_table(spark, table).select(*catalog.DETAIL_COLUMNS)
 
 
+def station_history_publish(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Publish one history of all stations from store, dumps and landed feeds; returns the published table.
+
+    Readers of ``table`` see the last complete version, also while the next one is written.
+    """
+    table = table or new_work_dir(spark, "station-history")
+    dump = dumps.dump_snapshots(tables.dump_lines(spark, root))
+    live = feed.feed_snapshots(feed.split_features(tables.feed_polls(spark, root)))
+    history = combined_history(snapshots(spark, root), dump, live)
+    publish(history, table)
+    return read_published(spark, table).select(history.columns)
+
+
 def directory_latest(spark: SparkSession, root: str) -> DataFrame:
     """Each kiosk's newest listing in the published directory."""
     ensure_utc(spark)

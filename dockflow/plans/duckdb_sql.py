@@ -508,7 +508,7 @@ WHERE sa IS DISTINCT FROM da OR sk IS DISTINCT FROM dk OR sb IS DISTINCT FROM db
    OR sd IS DISTINCT FROM dd OR st IS DISTINCT FROM dt
 """
 
-_FEED_EVENTS = """
+FEED_EVENTS_CTE = """
 feed_events AS (
   SELECT path AS source_path, CAST(generate_subscripts(features, 1) - 1 AS INTEGER) AS feature_pos,
          coalesce(polled_at, modified_at) AS event_time, unnest(features) AS f
@@ -519,7 +519,7 @@ feed_docs AS (
   FROM feed_events)
 """
 
-FEED_REJECTS_SQL = "WITH " + _FEED_EVENTS + """
+FEED_REJECTS_SQL = "WITH " + FEED_EVENTS_CTE + """
 SELECT source_path, feature_pos,
        CASE WHEN properties IS NULL THEN 'no_properties'
             WHEN properties.kioskPublicStatus IS NULL THEN 'no_status'
@@ -530,7 +530,7 @@ WHERE properties IS NULL OR properties.kioskPublicStatus IS NULL OR properties.n
    OR geometry IS NULL OR geometry.coordinates IS NULL OR len(geometry.coordinates) < 2
 """
 
-FEED_SYSTEM_SUMMARY_SQL = ("WITH " + _FEED_EVENTS + ", "
+FEED_SYSTEM_SUMMARY_SQL = ("WITH " + FEED_EVENTS_CTE + ", "
                            + SNAPSHOTS_CTE.replace("FROM station_docs", "FROM feed_docs") + _SUMMARY_SELECT)
 
 REPEATED_FEED_FILES_SQL = """
@@ -680,6 +680,6 @@ SELECT * EXCLUDE (rn) FROM (
   FROM snapshots) WHERE rn = 1
 """
 
-EVENT_ECHO_STREAM_SQL = "WITH " + _FEED_EVENTS + """
+EVENT_ECHO_STREAM_SQL = "WITH " + FEED_EVENTS_CTE + """
 SELECT source_path, feature_pos, event_time, f.properties.kioskId AS kiosk_id FROM feed_events
 """

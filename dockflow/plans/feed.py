@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators import summaries
+from dockflow.operators.replay import dedupe_snapshots
 from dockflow.operators.snapshots import store_snapshots
+from dockflow.operators.usual import fill_vs_usual, hourly_fill
+from dockflow.plans.common import snapshots
 from dockflow.session import ensure_utc, new_work_dir, saved
 from dockflow.sources import feed, tables
 from dockflow.sources.store import write_daily_store
@@ -35,6 +38,12 @@ def feed_system_summary(spark: SparkSession, root: str) -> DataFrame:
     return summaries.system_summary(store_snapshots(feed_events(spark, root)))
 
 
+def live_fill_vs_usual(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed reading of an open station against how full the station usually is at that hour."""
+    past = dedupe_snapshots(snapshots(spark, root), ["status", "pct_full"])
+    return fill_vs_usual(feed.feed_snapshots(feed_events(spark, root)), hourly_fill(past))
+
+
 def late_landed_polls(spark: SparkSession, root: str, max_delay_seconds: int = 600) -> DataFrame:
     """Landed files whose modification time exceeds their poll time by more than the threshold."""
     ensure_utc(spark)

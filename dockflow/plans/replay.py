@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dockflow.functions import classify
 from dockflow.functions import time as T
 from dockflow.operators import forecast, history, replay, summaries
+from dockflow.operators.nearest import nearest_with_bikes
 from dockflow.plans.common import snapshots
 
 # What classes and alerts are read from.
@@ -43,8 +44,12 @@ def unlisted_station_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_roster_stations(spark: SparkSession, root: str) -> DataFrame:
     """Per frame, the roster stations that sent no snapshot."""
-    s = snapshots(spark, root)
-    return replay.missing_stations(s, replay.roster(s))
+    return replay.missing_stations(snapshots(spark, root))
+
+
+def nearest_bikes_when_empty(spark: SparkSession, root: str) -> DataFrame:
+    """For each open station without bikes, at each minute, the nearest open station that has some."""
+    return nearest_with_bikes(replay.dedupe_snapshots(snapshots(spark, root), ["status", "bikes", "lat", "lng"]))
 
 
 def _state(spark: SparkSession, root: str) -> DataFrame:

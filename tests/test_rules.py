@@ -179,7 +179,7 @@ def test_replay_scenario(spark):
     got = [(r.station_id, r.bikes, r.is_stale) for r in state.collect()]
     assert got == [(1, 5, False), (1, 4, False), (1, 3, False), (2, 7, False), (2, 7, True), (2, 6, False)]
     assert sorted(r.doc_id for r in replay.unlisted_rows(snaps, ros).collect()) == ["p5", "p8"]
-    missing = replay.missing_stations(snaps, ros).collect()
+    missing = replay.missing_stations(snaps).collect()
     assert [(r.station_id, r.minute_utc.minute) for r in missing] == [(2, 5)]
     summary = summaries.system_summary(snaps).orderBy("minute_utc").collect()
     assert [r.total_kiosks for r in summary] == [2, 3, 3]
