@@ -115,7 +115,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document; a third of the labels is held out of learning."""
     docs, held_out = documents(spark, root), is_remainder(3, 1)
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
-    model = learn_toxicity(docs.join(labels, "doc_id").where(~held_out))
+    model = learn_toxicity(docs.where(~held_out), labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 

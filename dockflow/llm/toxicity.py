@@ -1,15 +1,16 @@
-"""Score toxicity with a weighted pattern grammar.
+"""Score toxicity with a weighted finite-state grammar.
 
-A first transducer reads words as symbols: insult, threat, target, negation, report or other.  A
-second reads the symbols of each clause and names the patterns it completes, such as a targeted or
-a negated insult.  The weight of every pattern, and the stems that count as insults beside the
-given words, are learned from labelled texts.
+Words are read as symbols: insult, threat, target, negation, report or other.  Small transducers, one for
+each kind of context, are composed into one that reads the symbols of a clause.  It marks insults and threats
+that a negation acts on, and the state it ends in tells whether the clause has a target or reports
+speech, before or after the insult.  Together they name the clause's patterns.  The weight of every
+pattern, and the stems that count as insults beside the given words, are learned from labelled texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.session import saved
 from dockflow.llm.words import WordClass, slices, span_hashes, text_bytes, word_spans
 
 #: Words of each symbol, in the corpus's usual languages.
@@ -25,13 +27,13 @@ THREATS = "kill murder strangle stab shoot umbringen ermorden erschießen asesin
 TARGETS = "you your he she they them these those people everyone du ihr euch sie dich tu vous toi usted ustedes ellos eux"
 NEGATIONS = "not no never nobody isn aren wasn nicht kein keine nie pas jamais aucun nunca jamás ningún"
 REPORTS = "said says wrote writes called claims quote quoted reported sagte schrieb dit écrit dijo escribió"
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, NEGATED_INSULT, NEGATED_THREAT = range(8)
+SYMBOLS = 8
 
 #: Patterns of a clause, each with the weight it has until labelled texts say otherwise.
 PATTERNS = {"insult": 3.0, "targeted insult": 4.0, "negated insult": 1.0, "reported insult": 1.0, "threat": 2.0, "targeted threat": 4.0, "negated threat": 0.5, "reported threat": 0.5}
 BIAS = -3.0
 NEGATION_REACH = 3  # words a negation acts on
-MOST_COUNTED = 3  # occurrences of a pattern in a text
 
 STEM_LETTERS = (4, 5, 6, 7, 8)
 CLAUSE_ENDS = b".!?;:\n"
@@ -72,22 +74,58 @@ def _hashes(words: str) -> np.ndarray:
     return np.sort(lex(pa.array([words])).forms[:, 0])
 
 
-def read_clause(symbols: list[int]) -> Iterator[str]:
-    """The patterns that a clause completes, in order."""
-    targeted, reported, negated = TARGET in symbols, False, 0
+@dataclass(frozen=True)
+class Transducer:
+    """For each state and symbol, the next state and the symbol written; reading starts in state 0."""
+
+    next: np.ndarray
+    output: np.ndarray
+
+    def then(self, other: Transducer) -> Transducer:
+        """The transducer that feeds this one's output to ``other``; its states are pairs."""
+        states = len(other.next)
+        own, theirs = np.divmod(np.arange(len(self.next) * states), states)
+        written = self.output[own]
+        return Transducer(self.next[own] * states + other.next[theirs[:, None], written], other.output[theirs[:, None], written])
+
+
+def _negations() -> Transducer:
+    """The state counts the words that the last negation still acts on."""
+    left = np.arange(NEGATION_REACH + 1)
+    after, output = np.repeat(np.maximum(left - 1, 0)[:, None], SYMBOLS, axis=1), np.tile(np.arange(SYMBOLS), (len(left), 1))
+    after[:, NEGATION] = NEGATION_REACH
+    output[1:, INSULT], output[1:, THREAT] = NEGATED_INSULT, NEGATED_THREAT
+    return Transducer(after, output)
+
+
+def _remembers(symbol: int) -> Transducer:
+    """State 1 once the symbol was read; symbols pass unchanged."""
+    after = np.repeat(np.arange(2)[:, None], SYMBOLS, axis=1)
+    after[:, symbol] = 1
+    return Transducer(after, np.tile(np.arange(SYMBOLS), (2, 1)))
+
+
+CLAUSE = reduce(Transducer.then, [_negations(), _remembers(TARGET), _remembers(REPORT)])
+
+
+def clause_patterns(symbols: list[int]) -> list[str]:
+    """The patterns of a clause: reports go before negations, and these before targets."""
+    state, written = 0, []
     for symbol in symbols:
-        negated = max(0, negated - 1)
-        if symbol == NEGATION:
-            negated = NEGATION_REACH + 1
-        elif symbol == REPORT:
-            reported = True
-        elif symbol in (INSULT, THREAT):
+        written.append(CLAUSE.output[state, symbol])
+        state = CLAUSE.next[state, symbol]
+    targeted, reported = state // 2 % 2, state % 2
+    found = []
+    for symbol in written:
+        if symbol in (INSULT, THREAT, NEGATED_INSULT, NEGATED_THREAT):
+            negated = symbol in (NEGATED_INSULT, NEGATED_THREAT)
             how = "reported " if reported else "negated " if negated else "targeted " if targeted else ""
-            yield how + ("insult" if symbol == INSULT else "threat")
+            found.append(how + ("insult" if symbol in (INSULT, NEGATED_INSULT) else "threat"))
+    return found
 
 
 def pattern_counts(texts: pa.Array, insults: np.ndarray) -> np.ndarray:
-    """How often each text completes each pattern, up to MOST_COUNTED."""
+    """How often each text completes each pattern, as a logarithm: 1 for once, 2 for three times."""
     counts, before, names = np.zeros((len(texts), len(PATTERNS))), 0, list(PATTERNS)
     classes = [(REPORT, _hashes(REPORTS)), (NEGATION, _hashes(NEGATIONS)), (TARGET, _hashes(TARGETS)), (THREAT, _hashes(THREATS)), (INSULT, _hashes(INSULTS))]
     for part in slices(texts):
@@ -99,10 +137,10 @@ def pattern_counts(texts: pa.Array, insults: np.ndarray) -> np.ndarray:
         clause = words.clause + words.text  # a new text is a new clause
         telling = np.unique(clause[(symbols == INSULT) | (symbols == THREAT)])
         for start, end in zip(np.searchsorted(clause, telling), np.searchsorted(clause, telling, "right"), strict=True):
-            for pattern in read_clause(symbols[start:end].tolist()):
+            for pattern in clause_patterns(symbols[start:end].tolist()):
                 counts[before + words.text[start], names.index(pattern)] += 1
         before += len(part)
-    return np.minimum(counts, MOST_COUNTED)
+    return np.log2(1 + counts)
 
 
 def learn_insults(owner: np.ndarray, forms: np.ndarray, toxic: np.ndarray, weight: np.ndarray, least_texts: int = 4, precision: float = 0.8) -> np.ndarray:
@@ -146,18 +184,19 @@ class ToxicityModel:
     weights: np.ndarray
 
 
-def learn_toxicity(docs: DataFrame, most_texts: int = 6000) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of about ``most_texts`` rows of ``docs`` at most.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 6000) -> ToxicityModel:
+    """Learn from ``text`` of ``docs`` and ``toxic`` (0 or 1) of ``labels``, of about ``most_texts`` documents at most.
 
-    Rows are chosen by a hash of ``doc_id``, half of the places for each label; equal texts count
-    once.  Rows without text or label are left out.
+    Documents are chosen by a hash of ``doc_id``, half of the places for each label, before any text is moved;
+    equal texts count once.  Documents without text or label are left out.
     """
-    known = docs.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
+    known = texts.select("doc_id").join(labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
     sizes = dict(known.groupBy("toxic").count().collect())  # two rows at most
     shares = {label: min(1.0, most_texts / 2 / size) for label, size in sizes.items()}
     limits = [F.when(F.col("toxic") == label, share) for label, share in shares.items()]
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < F.coalesce(*limits, F.lit(0)))
-    texts = chosen.dropDuplicates(["text"])
+    texts = saved(texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]), "labelled-texts")  # as many ids as texts are wanted
 
     def forms(column: pa.Array) -> pa.Array:
         found: list[bytes] = []

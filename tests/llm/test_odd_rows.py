@@ -19,7 +19,7 @@ ROWS = [
 ]
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 #: Columns that documents may have besides, named like those that operators add on the way.
-EXTRA = ["start", "end", "ids", "first", "found", "spans", "line", "site", "host", "spread", "class_id", "shard", "lines_removed", "words"]
+EXTRA = ["start", "end", "ids", "first", "found", "spans", "line", "site", "host", "spread", "class_id", "shard", "lines_removed", "words", "toxic", "n", "label", "notice"]
 
 QUERIES = [queries.token_plane_digests, queries.predicted_languages, queries.packed_pieces, queries.personal_data_spans, queries.benchmark_overlap,
            queries.near_duplicates, queries.document_quality, queries.toxicity_scores, queries.texts_without_repeats, queries.texts_without_boilerplate]
