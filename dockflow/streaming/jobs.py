@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from dockflow.functions import classify
 from dockflow.functions import time as T
 from dockflow.operators import summaries
-from dockflow.operators.history import alert_transitions
 from dockflow.operators.snapshots import SNAPSHOT_COLUMNS, frame_snap_struct, store_snapshots
 from dockflow.sources import feed
 
@@ -127,30 +128,75 @@ def read_station_state(spark: SparkSession, out: str) -> DataFrame:
             .select("s.*"))
 
 
+class DailyAlerts(StatefulProcessor):
+    """Keeps the first alert of every minute of one station and day, and returns the changes among them.
+
+    Rows may arrive in any order: a late one takes its place, and the changes
+    around it come out anew.  The state has at most 1440 minutes.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "minutes array<long>, observed array<long>, docs array<string>, alerts array<string>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        first: dict[int, tuple[int, str, str]] = {}
+        if self.seen.exists():
+            minutes, *values = self.seen.get()
+            first = dict(zip(minutes, zip(*values, strict=True), strict=True))
+        for batch in rows:
+            for minute, *found in batch[["minute", "observed", "doc_id", "alert"]].itertuples(index=False, name=None):
+                first[minute] = min(first.get(minute, tuple(found)), tuple(found))
+        minutes = sorted(first)
+        self.seen.update((minutes, *(list(column) for column in zip(*(first[m] for m in minutes), strict=True))))
+        alerts = pd.Series([first[m][2] for m in minutes])
+        changes = pd.DataFrame({"station_id": key[0], "day": key[1], "minute": minutes, "alert": alerts, "previous_alert": alerts.shift().astype(object).where(alerts.index > 0, None), "last_alert": alerts.iloc[-1]})
+        yield changes[changes["alert"] != changes["previous_alert"]]
+
+    def close(self) -> None:
+        pass
+
+
+DAILY_CHANGES = "station_id long, day long, minute long, alert string, previous_alert string, last_alert string"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def stream_alerts(docs: DataFrame, out: str, checkpoint: str, zone: str = T.DEFAULT_OFFSET,
                   available_now: bool = False, interval: str = "60 seconds") -> StreamingQuery:
-    """Keep the stock alert of each station's first snapshot in every minute, as documents stream in.
+    """Each station's stock-alert changes, day by day, as documents stream in.
 
-    Each micro-batch is reduced with a partial aggregation and written under
-    ``<out>/batch=<id>``; a replayed batch overwrites its own folder.  Changes
-    are found by :func:`read_alert_changes` in the order of the minutes, so
-    it doesn't matter when and in which order documents arrive.
+    Spark's state store keeps what :class:`DailyAlerts` needs for every
+    station and day.  Days that got documents are written anew under
+    ``<out>/batch=<id>``; a replayed batch overwrites its own folder.
+    :func:`read_alert_changes` links the days.
     """
     alert = classify.stock_alert(F.col("status"), F.col("bikes"), F.col("docks"))
-    rows = store_snapshots(docs, zone).select("day", "station_id", "minute_utc", "observed_at", "doc_id", alert.alias("alert"))
+    rows = store_snapshots(docs, zone).select(
+        "station_id", F.unix_date("day").cast("long").alias("day"), F.unix_micros("minute_utc").alias("minute"), F.unix_micros("observed_at").alias("observed"), F.coalesce("doc_id", F.lit("")).alias("doc_id"), alert.alias("alert"))
+    changes = rows.groupBy("station_id", "day").transformWithStateInPandas(DailyAlerts(), DAILY_CHANGES, "Update", "None")
 
     def persist(batch: DataFrame, batch_id: int) -> None:
-        _first_alerts(batch).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-
-    writer = rows.writeStream.foreachBatch(persist).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
-
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-def _first_alerts(rows: DataFrame) -> DataFrame:
-    first = F.min(F.struct("observed_at", "doc_id", "alert")).alias("first")
-    return rows.groupBy("day", "station_id", "minute_utc").agg(first).select("day", "station_id", "minute_utc", "first.*")
+    writer = changes.writeStream.outputMode("update").foreachBatch(persist).option("checkpointLocation", checkpoint)
+    conf, key = docs.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(key)
+    conf.set(key, ROCKSDB)  # the only store for such state; a query keeps the setting it starts with
+    try:
+        return _trigger(writer, available_now, interval).start()
+    finally:
+        conf.set(key, before)
 
 
 def read_alert_changes(spark: SparkSession, out: str) -> DataFrame:
-    """Each station's first alert and every change since, from all batches that :func:`stream_alerts` wrote."""
-    return alert_transitions(_first_alerts(spark.read.parquet(out)), F.col("alert"))
+    """Each station's first alert and every change since, from what :func:`stream_alerts` wrote.
+
+    The last batch with a station's day has all its changes.  A day's first
+    alert is a change only if the day before, of those with documents, ended
+    with another one.
+    """
+    log = spark.read.parquet(out)
+    days = log.groupBy("station_id", "day").agg(F.max(F.struct("batch", "last_alert")).alias("newest"))
+    before = F.lag("newest.last_alert").over(Window.partitionBy("station_id").orderBy("day"))  # a row for each day
+    days = days.select("station_id", "day", F.col("newest.batch").alias("batch"), before.alias("before"))
+    linked = log.join(days, ["station_id", "day", "batch"]).withColumn("previous_alert", F.coalesce("previous_alert", "before"))
+    return linked.where(~F.col("alert").eqNullSafe(F.col("previous_alert"))).select("station_id", F.timestamp_micros("minute").alias("minute_utc"), "alert", "previous_alert")
