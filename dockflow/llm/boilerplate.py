@@ -29,12 +29,12 @@ def spread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
     return likely.where(F.col("sites") > least_sites + margin).select("line", "first").union(unsure.join(exact.select("line"), "line").select("line", "first"))
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", least_sites: int = 10) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site: str = "source", least_sites: int = 10, count_column: str = "lines_removed") -> DataFrame:
     """All rows and columns of ``docs``, without the lines in ``text`` that at least ``least_sites`` sites have.
 
     Lines are compared without spaces around them; blank lines stay.  The document of the least id
-    keeps such a line, so nothing is lost altogether.  ``lines_removed`` is added, or replaces a
-    column of that name.  A null text stays null; a row without a site counts for none, but loses
+    keeps such a line, so nothing is lost altogether.  Their number is added as ``count_column``, or
+    replaces a column of that name.  A null text stays null; a row without a site counts for none, but loses
     lines too.  ``doc_id`` is unique.
     """
     hashes = F.transform(F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""), line_hash)
@@ -47,5 +47,5 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", least_sites: int =
     kept = F.filter(own, lambda line: (F.trim(line) == "") | ~F.array_contains(gone, line_hash(line)))
     text = F.when(gone.isNull(), F.col("docs.text")).otherwise(F.array_join(kept, "\n"))
     removed = F.when(gone.isNull(), 0).otherwise(F.size(own) - F.size(kept))
-    columns = [text.alias(c) if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns if c != "lines_removed"]
-    return joined.select(*columns, removed.cast("long").alias("lines_removed"))
+    columns = [text.alias(c) if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns if c != count_column]
+    return joined.select(*columns, removed.cast("long").alias(count_column))

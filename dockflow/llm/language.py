@@ -21,6 +21,7 @@ from dockflow.llm.words import slices, text_bytes
 DIMENSIONS = 512
 SLOTS = 509  # letters share vectors by code point modulo this prime; slot 0 is the gap between words
 TEXTS_AT_ONCE = 128
+TRIGRAMS_AT_ONCE = 16_384
 UNKNOWN = "und"
 
 
@@ -59,10 +60,16 @@ def text_vectors(texts: pa.Array) -> np.ndarray:
     keys, counts = np.unique(keys[inside], return_counts=True)
     trigrams, at = np.unique(keys & ((1 << 27) - 1), return_inverse=True)
     first, second, third = _letter_vectors()
-    vectors = (first[trigrams >> 18] * second[(trigrams >> 9) & 511] * third[trigrams & 511]).astype(np.float32)
-    table = np.zeros((len(texts), len(trigrams)), np.float32)
-    table[keys >> 27, at] = counts
-    return table @ vectors
+    order = np.argsort(at, kind="stable")
+    owner, at, counts = (keys >> 27)[order], at[order], counts[order]
+    total = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for start in range(0, len(trigrams), TRIGRAMS_AT_ONCE):  # so many vectors are in memory, however many trigrams there are
+        part = trigrams[start : start + TRIGRAMS_AT_ONCE]
+        low, high = np.searchsorted(at, [start, start + len(part)])
+        table = np.zeros((len(texts), len(part)), np.float32)
+        table[owner[low:high], at[low:high] - start] = counts[low:high]
+        total += table @ (first[part >> 18] * second[(part >> 9) & 511] * third[part & 511]).astype(np.float32)
+    return total
 
 
 def _vectors(texts: pa.Array) -> np.ndarray:
@@ -77,9 +84,9 @@ def learn_languages(docs: DataFrame, texts_each: int = 2000) -> dict[str, list[f
     without text or language are left out.
     """
     known = docs.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))  # a row for each language
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = known.join(sizes, "lang").where(share < texts_each / F.col("n")).select("lang", "text")
+    sample = known.join(F.broadcast(sizes), "lang").where(share < texts_each / F.col("n")).select("lang", "text")
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

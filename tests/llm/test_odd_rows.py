@@ -19,7 +19,7 @@ ROWS = [
 ]
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 #: Columns that documents may have besides, named like those that operators add on the way.
-EXTRA = ["start", "end", "ids", "first", "found", "spans", "line", "site", "host", "spread", "class_id", "shard", "lines_removed", "words", "toxic", "n", "label", "notice"]
+EXTRA = ["start", "end", "ids", "first", "found", "spans", "line", "site", "host", "spread", "class_id", "shard", "lines_removed", "words", "toxic", "n", "label", "notice", "dotted.name"]
 
 QUERIES = [queries.token_plane_digests, queries.predicted_languages, queries.packed_pieces, queries.personal_data_spans, queries.benchmark_overlap,
            queries.near_duplicates, queries.document_quality, queries.toxicity_scores, queries.texts_without_repeats, queries.texts_without_boilerplate]
@@ -54,6 +54,7 @@ def test_pipeline_stages_keep_columns_and_drop_texts_without_language(spark, fol
         docs = queries.saved(stage(spark, docs, root), "odd")
         if name != "packing":
             assert docs.columns == columns
+            assert docs.where("lines_removed <> 'x' OR `dotted.name` <> 'x'").isEmpty()
         if name == "language" and rows:
             assert {r.doc_id for r in docs.collect()} == {1, 2, 7, 8, 9, 10}
     assert {r.doc_id for r in docs.select("doc_id").distinct().collect()} == ({1, 8, 10} if rows else set())
