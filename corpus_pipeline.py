@@ -34,7 +34,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_spread_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines that many sources share out of all documents but one; drop documents left blank."""
-    cleaned = remove_boilerplate(docs).where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
+    count = max(docs.columns, key=len) + "_removed"  # no column of the documents
+    cleaned = remove_boilerplate(docs, count_column=count).where((F.col(f"`{count}`") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*(F.col(f"`{c}`") for c in docs.columns))
@@ -44,7 +45,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     """Keep the document of the least id of every near-duplicate class."""
     bound_batches(spark)
     others = near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(others, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
