@@ -30,6 +30,8 @@ GRID_SALT = 16
 
 REPLAY_FIELDS = ["minute_utc", "observed_at", "doc_id", "bikes", "docks", "total_docks", "status",
                  "pct_full", "name", "lat", "lng"]
+# What the replay state needs of a snapshot besides its time, station and document.
+STATE_COLUMNS = [c for c in REPLAY_FIELDS if c not in ("minute_utc", "observed_at", "doc_id")]
 
 
 def dedupe_snapshots(snapshots: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -147,7 +149,7 @@ def replay_state(dedup: DataFrame, zone: str = T.DEFAULT_OFFSET, salt: int = GRI
     grid = roster_grid(ros, frames_of(dedup), salt).select(
         "day", "station_id", F.col("frame_minute_utc").alias("at"), F.lit(1).alias("kind"),
         F.lit(None).cast(_snap_type(dedup)).alias("snap"))
-    snaps = roster_updates(dedup, ros).select(
+    snaps = dedup.join(ros.select("day", "station_id"), ["day", "station_id"], "left_semi").select(
         "day", "station_id", F.col("minute_utc").alias("at"), F.lit(0).alias("kind"),
         F.struct(*REPLAY_FIELDS).alias("snap"))
     w = (Window.partitionBy("day", "station_id").orderBy("at", "kind")

@@ -1,22 +1,19 @@
-"""Maximal runs of equal consecutive values per key, without a window over a key's whole history.
+"""Maximal runs of equal consecutive values per key, without a window over all rows of a key.
 
 Spells, name and capacity histories and alert changes are all runs: a new
 run starts where a key's value differs from the previous row's.  A plain
 ``Window.partitionBy(key)`` would put every row of one station, across all
 time, into a single task, which fails when one station holds a large share
-of the rows.  Instead the scan is done in two levels:
+of the rows.  Instead:
 
 1. Rows are split into *buckets* (a coarse time column, such as the day or
-   the minute).  Windows over ``(key, bucket)`` find starts inside a bucket
-   and give each row its position in the bucket.
-2. One summary row per ``(key, bucket)`` (count, first and last row) is
-   scanned per key, ordered by bucket, to carry values, offsets and the next
-   start across bucket edges.  This level holds one row per bucket, not per
-   row.
+   the minute).  Within each key's bucket, equal neighbours become one piece.
+2. The pieces of a key are ordered by time, and equal neighbours merge again.
+   There is one piece for each bucket and each change, however many rows.
 
-Only run starts and bucket summaries are joined, never all rows.  The bucket
-must bound the rows of one key in one bucket: use the day for one-row-per-
-minute data and the minute for raw observations.
+Nothing is joined back, so the source is read once.  The bucket must bound
+the rows of one key in one bucket: use the day for one-row-per-minute data
+and the minute for raw observations.
 """
 
 from __future__ import annotations
@@ -25,6 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _merge_equal(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge neighbouring rows of equal ``value`` within ``keys``; adds up ``n`` from ``start`` to ``last``."""
+    along = Window.partitionBy(*keys).orderBy("start")
+    opens = F.lag("start").over(along).isNull() | ~F.col("value").eqNullSafe(F.lag("value").over(along))
+    numbered = rows.withColumn("opens", opens.cast("long")).withColumn("run", F.sum("opens").over(along))
+    return numbered.groupBy(*keys, "run").agg(F.first("value").alias("value"), F.min("start").alias("start"), F.max("last").alias("last"), F.sum("n").alias("n"))
+
+
 def value_runs(df: DataFrame, keys: list[str], order: list[str], value: Column, bucket: Column) -> DataFrame:
     """Runs of equal consecutive ``value`` per ``keys``, in ``order``.
 
@@ -34,56 +39,8 @@ def value_runs(df: DataFrame, keys: list[str], order: list[str], value: Column,
     for the key's last run) and ``prev_value`` (the previous run's value,
     null for the first run).  Values compare null-safely.
     """
-    base = df.select(*keys, F.struct(*order).alias("o"), value.alias("v"), bucket.alias("b"))
-
-    # Level 1: positions and starts inside each (key, bucket).
-    w_in = Window.partitionBy(*keys, "b").orderBy("o")
-    rows = base.select(*keys, "b", "o", "v", F.row_number().over(w_in).alias("rn"),
-                       F.lag("v").over(w_in).alias("pv"), F.lag("o").over(w_in).alias("po"))
-    inner_starts = rows.where((F.col("rn") > 1) & ~F.col("v").eqNullSafe(F.col("pv")))
-
-    # Level 2: one row per (key, bucket), scanned per key in bucket order.
-    # Aggregated from the windowed rows, which are already partitioned by
-    # (key, bucket), so this needs no shuffle of its own.
-    buckets = rows.groupBy(*keys, "b").agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.min("o").alias("first_o"), F.min_by("v", "o").alias("first_v"),
-        F.max("o").alias("last_o"), F.max_by("v", "o").alias("last_v"),
-    )
-    w_b = Window.partitionBy(*keys).orderBy("b")
-    carried = buckets.select(
-        *keys, "b", "cnt", "first_o", "first_v", "last_o",
-        F.lag("last_v").over(w_b).alias("prev_last_v"),
-        F.lag("last_o").over(w_b).alias("prev_last_o"),
-        F.lag("b").over(w_b).alias("prev_b"),
-        F.coalesce(F.sum("cnt").over(w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
-    )
-    edge_starts = carried.where(F.col("prev_b").isNull() | ~F.col("first_v").eqNullSafe(F.col("prev_last_v"))) \
-        .select(*keys, "b", F.col("first_o").alias("o"), F.col("first_v").alias("v"),
-                (F.col("offset") + 1).alias("ordinal"), F.col("prev_last_o").alias("prev_o"),
-                F.col("prev_last_v").alias("prev_v"))
-    offsets = carried.select(*keys, "b", "offset")
-    inner = inner_starts.join(offsets, [*keys, "b"]).select(
-        *keys, "b", "o", "v", (F.col("offset") + F.col("rn")).alias("ordinal"),
-        F.col("po").alias("prev_o"), F.col("pv").alias("prev_v"))
-    starts = edge_starts.unionByName(inner)
-
-    # The next start: within the bucket, else the first start of a later bucket.
-    w_s = Window.partitionBy(*keys, "b").orderBy("o")
-    point = F.struct("o", "ordinal", "prev_o")
-    linked = starts.select(*keys, "b", "o", "v", "ordinal", "prev_v", F.lead(point).over(w_s).alias("nxt"))
-    first_per_bucket = starts.groupBy(*keys, "b").agg(F.min(point).alias("fs"))
-    next_bucket = first_per_bucket.select(
-        *keys, "b", F.lead("fs").over(Window.partitionBy(*keys).orderBy("b")).alias("next_fs"))
-    in_bucket = linked.where(F.col("nxt").isNotNull())
-    at_edge = linked.where(F.col("nxt").isNull()).drop("nxt").join(next_bucket, [*keys, "b"]) \
-        .withColumnRenamed("next_fs", "nxt")
-    totals = buckets.groupBy(*keys).agg(F.sum("cnt").alias("total"), F.max("last_o").alias("key_last_o"))
-    resolved = in_bucket.unionByName(at_edge).join(totals, keys)
-    return resolved.select(
-        *keys, F.col("v").alias("value"), F.col("o").alias("start"),
-        F.coalesce(F.col("nxt.prev_o"), F.col("key_last_o")).alias("last"),
-        (F.coalesce(F.col("nxt.ordinal"), F.col("total") + 1) - F.col("ordinal")).cast("bigint").alias("n"),
-        F.col("nxt.o").alias("next_start"),
-        F.col("prev_v").alias("prev_value"),
-    )
+    at = F.struct(*order)
+    rows = df.select(*keys, bucket.alias("bucket"), value.alias("value"), at.alias("start"), at.alias("last"), F.lit(1).cast("long").alias("n"))
+    runs = _merge_equal(_merge_equal(rows, [*keys, "bucket"]).drop("run"), keys)
+    along = Window.partitionBy(*keys).orderBy("start")
+    return runs.select(*keys, "value", "start", "last", "n", F.lead("start").over(along).alias("next_start"), F.lag("value").over(along).alias("prev_value"))

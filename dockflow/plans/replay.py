@@ -10,6 +10,7 @@ from dockflow.functions import time as T
 from dockflow.operators import forecast, history, replay, summaries
 from dockflow.operators.nearest import nearest_with_bikes
 from dockflow.plans.common import snapshots
+from dockflow.session import saved
 
 # What classes and alerts are read from.
 STATE = ["status", "bikes", "docks"]
@@ -53,7 +54,9 @@ def nearest_bikes_when_empty(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _state(spark: SparkSession, root: str) -> DataFrame:
-    return replay.replay_state(replay.dedupe_snapshots(snapshots(spark, root)))
+    """The replay state; roster, frames and updates are read from one written table of first snapshots."""
+    first = replay.dedupe_snapshots(snapshots(spark, root), replay.STATE_COLUMNS)
+    return replay.replay_state(saved(first, "first-snapshots"))
 
 
 def replay_state(spark: SparkSession, root: str) -> DataFrame:

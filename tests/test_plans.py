@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dockflow.plans import JOBS, catalog, store
+from dockflow.plans import JOBS, catalog, replay, store
 
 # Jobs that write folders or run streams before returning are checked elsewhere.
 WRITING = {"daily_frames_export", "store_frames_export", "dump_groups_text_export", "legacy_frames_json_bytes",
@@ -36,3 +36,16 @@ def test_snapshot_scan_reads_only_needed_fields(spark, root_small):
 def test_exact_lookup_is_pushed_to_parquet(spark, root_small):
     plan = _plan(catalog.station_lookup_by_name(spark, root_small, "Oak St"))
     assert "PushedFilters: [IsNotNull(name), EqualTo(name,Oak St)]" in plan
+
+
+@pytest.mark.parametrize("job", [replay.empty_spells, replay.closed_spells, replay.alert_changes, replay.station_name_history, replay.station_capacity_history])
+def test_histories_read_their_source_once_and_join_nothing_back(spark, root_small, job):
+    plan = _plan(job(spark, root_small))
+    plan = plan.split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+    assert plan.count("Exchange hashpartitioning") <= 3
+
+
+def test_missing_stations_build_no_grid(spark, root_small):
+    plan = _plan(replay.missing_roster_stations(spark, root_small))
+    assert "CartesianProduct" not in plan and "SortMergeJoin" not in plan and "NestedLoop" not in plan
