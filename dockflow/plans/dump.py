@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions import time as T
 from dockflow.operators import summaries
+from dockflow.operators.drift import schema_drift
 from dockflow.plans.common import docs, snapshots
 from dockflow.session import ensure_utc, new_work_dir, saved
 from dockflow.sources import dumps, sinks, tables
@@ -110,6 +111,13 @@ def day_file_frames(spark: SparkSession, folder: str, days: list[str] | None = N
     return sinks.read_file_arrays(spark, f"{out}/frames", time_format)
 
 
+def dump_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of each day's dump that are new, missing or of another type than on the day before."""
+    hits = dumps.parse_hits(dumps.drop_framing(_lines(spark, root)))
+    usable = ~F.col("reason").eqNullSafe("malformed")
+    return schema_drift(hits.select(dumps.file_day(F.col("path")).alias("file_day"), F.when(usable, dumps.strip_leading_comma(F.col("value"))).alias("body")))
+
+
 def dump_store_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Documents in the store but not the dumps (within the dump's time span), and dump hits not stored."""
     # Used by the span subquery and both anti-joins: written so the dump is parsed once.

@@ -101,7 +101,7 @@ def _read_arrays(spark: SparkSession, out: str, time_format: str) -> DataFrame:
 
 def write_frame_lines(frames: DataFrame, out: str) -> None:
     """Write frames as JSON lines, one frame per line, in one folder per UTC day (``day=yyyy-MM-dd``)."""
-    (frames.select("day", *FRAME_COLUMNS)
+    (_sorted_slices(frames.select("day", *FRAME_COLUMNS), ["day", "ts"])
      .write.mode("error").option("timestampNTZFormat", ISO_NTZ_FORMAT).partitionBy("day").json(out))
 
 

@@ -59,6 +59,7 @@ def compact_days(spark: SparkSession, source: str, target: str, before: str) ->
     rerun gives the same result, and the streaming folder is never touched.
     """
     closed = spark.read.parquet(source).where(F.col("day") < F.lit(_as_date(before)).cast("date"))
-    (closed.repartitionByRange("day").sortWithinPartitions("day").write.mode("overwrite")
+    order = ["day", next(c for c in ("minute_utc", "event_time") if c in closed.columns)]  # so that a day is no single task
+    (closed.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy("day").parquet(target))

@@ -9,6 +9,7 @@ writing a folder per batch id, which a replayed batch overwrites.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -59,8 +60,8 @@ def stream_echo(polls: DataFrame, out: str, checkpoint: str, available_now: bool
         "source_path", "feature_pos", "event_time", F.col("properties.kioskId").alias("kiosk_id"))
 
     def print_partition(rows: Iterator) -> None:
-        for row in rows:
-            print("\t".join("" if v is None else str(v) for v in row))
+        while lines := ["\t".join("" if v is None else str(v) for v in row) for row in islice(rows, 1000)]:
+            print("\n".join(lines))
 
     def echo(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
