@@ -8,17 +8,20 @@ longest verbatim passages.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.llm.words import LETTER_DIGIT_WORDS, hash_words, slices
+from dockflow.llm.words import LETTER_DIGIT_WORDS, hash_words, slices, span_hashes, window_starts
+from dockflow.session import saved
 
 WINDOW = 10
-BLOCK_BYTES = 4 << 20
+BROADCAST_BYTES = 1 << 20
 
 MATCH = pa.struct([("item_id", pa.string()), ("start", pa.int64()), ("length", pa.int64()), ("item_start", pa.int64())])
 FOUND = "struct<n_words: long, passages: array<struct<item_id: string, start: long, length: long, item_start: long>>>"
@@ -100,25 +103,72 @@ def _passages(texts: pa.Array, suffixes: TestSuffixes) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(np.concatenate(counts)), pa.ListArray.from_arrays(pa.array(offsets), matches)], ["n_words", "passages"])
 
 
-def benchmark_passages(text: Column | str, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Column:
-    """The words of a text and the passages it shares with items of ``benchmark``.
+def benchmark_passages(text: Column | str, benchmark: DataFrame) -> Column:
+    """``n_words`` of a text and the ``passages`` it shares with a benchmark that fits into every task."""
+    items = [(row["item_id"], row["text"]) for row in benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").distinct().collect()]
+    suffixes = test_suffixes(items)
+    return F.arrow_udf(lambda texts: _passages(texts, suffixes), FOUND)(text)
 
-    Words are runs of digits, letters (A to Z in lower case) and non-ASCII characters.  A passage
-    has at least ten words, or all words of a shorter item; one without words never matches, nor
-    does a null text.  ``benchmark`` has ``item_id`` and ``text``, and goes to all tasks in blocks
-    of about ``block_bytes``, each searched for by itself, so no block grows with the benchmark.
+
+def _windows(batches: Iterator[pa.RecordBatch], lengths: list[int], of_items: bool) -> Iterator[pa.RecordBatch]:
+    """From ``key`` and ``text``: the hash of every window of each length; an item has windows of one length only."""
+    for batch in batches:
+        at = 0
+        for texts in slices(batch.column(1)):
+            words, keys = hash_words(texts, LETTER_DIGIT_WORDS), batch.column(0).slice(at, len(texts))
+            at += len(texts)
+            for length in lengths:
+                first = window_starts(words, length)
+                if of_items:
+                    first = first[np.minimum(words.counts, WINDOW)[words.text[first]] == length]
+                hashes = span_hashes(words.hashes, first, first + length).view(np.int64)
+                columns = [keys.take(pa.array(words.text[first])), pa.array(np.full(len(first), length, np.int32)), pa.array(hashes)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "length", "window"])
+
+
+def _items_by_text(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """``key`` of every text that shares a window with items, and those ``items``.
+
+    Keys and windows are hashes.  If two of them are equal by chance, a text gets an item too many,
+    which the search then doesn't find in it.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // block_bytes
+    kind = "key long, length int, window long"
+    items = saved(items.distinct().withColumn("key", F.xxhash64("item_id", "text")), "benchmark-items")
+    of_items = saved(items.select("key", "text").mapInArrow(partial(_windows, lengths=list(range(1, WINDOW + 1)), of_items=True), kind).distinct(), "benchmark-windows")
+    lengths = [row[0] for row in of_items.select("length").distinct().collect()]  # ten at most
+    of_texts = texts.mapInArrow(partial(_windows, lengths=lengths, of_items=False), kind).distinct()
+    pairs = of_texts.join(of_items.withColumnRenamed("key", "item"), ["length", "window"]).select("key", "item").distinct()
+    found = pairs.join(items.select(F.col("key").alias("item"), "item_id", "text"), "item")
+    return saved(found.groupBy("key").agg(F.collect_list(F.struct("item_id", "text")).alias("items")), "paired-items")
+
 
-    def search(block: int) -> Column:
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()  # one block
-        suffixes = test_suffixes([(row["item_id"], row["text"]) for row in rows])
-        return F.arrow_udf(lambda texts: _passages(texts, suffixes), FOUND)(text)
+def _paired_passages(texts: pa.Array, items: pa.Array) -> pa.Array:
+    """Search texts for the items that any of them was paired with."""
+    found = {(item["item_id"], item["text"]) for item in items.flatten().to_pylist()}
+    return _passages(texts, test_suffixes(list(found)))
 
-    found = [search(block) for block in range(blocks)]
-    return F.struct(found[0]["n_words"].alias("n_words"), F.concat(*(f["passages"] for f in found)).alias("passages"))
+
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Every row of ``docs`` as struct ``doc``, its ``n_words`` and the ``passages`` it shares with items of ``benchmark``.
+
+    Words are runs of digits, letters (A to Z in lower case) and non-ASCII characters.  A passage
+    has at least ten words, or all words of a shorter item; one without words never matches, nor
+    does a null text.  ``benchmark`` has ``item_id`` and ``text``; equal rows of it count once.
+
+    A benchmark of up to ``broadcast_bytes`` goes to all tasks.  A larger one never leaves the
+    executors: a join of window hashes pairs texts with items first, and each text is searched for
+    its own items only.
+    """
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where(F.octet_length("text") > 0)
+    size = items.agg(F.sum(F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)))).first()[0] or 0
+    rows = docs.select(F.struct("*").alias("doc"))
+    if size <= broadcast_bytes:
+        found = benchmark_passages("doc.text", items)
+    else:
+        rows = rows.withColumn("key", F.xxhash64("doc.text"))
+        rows = rows.join(_items_by_text(rows.select("key", "doc.text"), items), "key", "left")
+        found = F.arrow_udf(_paired_passages, FOUND)("doc.text", "items")
+    return rows.select("doc", found.alias("found")).select("doc", "found.*")
 
 
 def words_covered(passages: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm.boilerplate import remove_boilerplate
-from dockflow.llm.contamination import benchmark_passages, words_covered
+from dockflow.llm.contamination import find_benchmark_passages, words_covered
 from dockflow.llm.language import language_of, learn_languages
 from dockflow.llm.licenses import BASE_PHRASES, MORE_PHRASES, NOTICES, count_words, license_spans
 from dockflow.llm.near_duplicates import near_duplicate_classes
@@ -82,10 +82,9 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document is copied from benchmark items, and from which."""
-    found = benchmark_passages("text", spark.read.parquet(f"{root}/benchmark.parquet"))
-    docs = documents(spark, root).select("doc_id", found.alias("found")).select("doc_id", "found.*")
+    docs = find_benchmark_passages(documents(spark, root).select("doc_id", "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
     items = F.array_sort(F.array_distinct(F.transform("passages", lambda p: p["item_id"])))
-    hit = docs.select("doc_id", "n_words", words_covered(F.col("passages")).alias("n_hit"), items.alias("items"))
+    hit = docs.select("doc.doc_id", "n_words", words_covered(F.col("passages")).alias("n_hit"), items.alias("items"))
     digest = F.sha2(F.array_join("items", ","), 256)
     return hit.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 

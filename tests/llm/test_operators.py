@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dockflow.llm import boilerplate, components, contamination, near_duplicates, packing, personal_data, quality, queries, substrings, token_planes, tokens
@@ -99,6 +100,28 @@ def test_benchmark_passages_equal_plain_search(short):
         assert got == {i: places for i, places in hit.items() if places}
 
 
+def test_benchmarks_of_any_size_give_the_same_passages(spark):
+    """A benchmark joined by windows against one sent to all tasks, with copies, nulls and repeated ids."""
+    texts, items = [*_words(200, 60, "abcA"), None, "", "b a"], [*_words(12, 30, "abc"), "b a", "", None]
+    docs = _table(spark, [*texts, *texts[:50]]).withColumns({"doc_id": F.col("doc_id") % 200, "key": F.lit("x"), "dotted.name": F.lit("x")})
+    benchmark = spark.createDataFrame([*enumerate(items), (0, items[0]), (None, "c b a")], "item_id long, text string")
+    small, large = (contamination.find_benchmark_passages(docs, benchmark, size) for size in (1 << 20, 0))
+    assert small.select("doc.*").columns == docs.columns
+
+    def rows(found):
+        covered = found.select("doc.doc_id", "doc.text", "n_words", contamination.words_covered(F.col("passages")), F.array_sort("passages").cast("string"))
+        return sorted(map(tuple, covered.collect()), key=repr)
+
+    assert rows(small) == rows(large)
+    for _, text, n_words, n_hit, _ in rows(large):
+        words, hit = (text or "").lower().split(), set()
+        for item in ((i or "").split() for i in [*items, "c b a"]):
+            n = min(10, len(item))
+            windows = {tuple(item[k : k + n]) for k in range(len(item) - n + 1)} if n else ()
+            hit.update(p + j for p in range(len(words) - n + 1) if tuple(words[p : p + n]) in windows for j in range(n))
+        assert (n_words, n_hit) == (len(words), len(hit))
+
+
 def test_near_duplicates_are_one_class_and_others_are_not(spark):
     rng = random.Random(1)
     bases = [[f"w{rng.randrange(5000)}" for _ in range(200)] for _ in range(20)]
