@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm.boilerplate import remove_boilerplate
-from dockflow.llm.contamination import benchmark_passages
+from dockflow.llm.contamination import find_benchmark_passages
 from dockflow.llm.language import language_of, learn_languages
 from dockflow.llm.near_duplicates import near_duplicate_classes
 from dockflow.llm.packing import pack_documents
@@ -51,8 +51,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share a passage with a benchmark item."""
     bound_batches(spark)
-    found = benchmark_passages("text", spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.where(F.size(found["passages"]) == 0)
+    found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.where(F.size("passages") == 0).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
