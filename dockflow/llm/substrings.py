@@ -83,16 +83,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     paths = texts.mapInArrow(_paths, PATHS)
-    repeated = paths.groupBy("minimiser").agg(F.count("*").alias("times")).where("times > 1").select("minimiser")
+    # Counts are written before they are joined: only then can Spark split the rows of a hot minimiser or window.
+    repeated = saved(paths.groupBy("minimiser").agg(F.count("*").alias("times")).where("times > 1").select("minimiser"), "repeated")
     paths = saved(paths.join(repeated, "minimiser", "left_semi"), "paths")
     here = F.struct("doc_id", "start")
     nodes = saved(paths.groupBy("minimiser", "words").agg(F.min(F.struct("doc_id", "start", "windows")).alias("first")), "nodes")
     copies = paths.join(nodes, ["minimiser", "words"]).where(here != F.struct("first.doc_id", "first.start"))
     copied = copies.select("doc_id", "start", (F.col("start") + F.col("windows") + WINDOW - 1).alias("end"))
-    branching = nodes.groupBy("minimiser").agg(F.count("*").alias("nodes")).where("nodes > 1").select("minimiser")
+    branching = saved(nodes.groupBy("minimiser").agg(F.count("*").alias("nodes")).where("nodes > 1").select("minimiser"), "branching")
     ends = nodes.join(branching, "minimiser", "left_semi").groupBy("first.doc_id").agg(F.collect_list(F.struct("first.start", "first.windows")).alias("paths"))
     windows = saved(texts.join(ends, "doc_id").select("doc_id", "text", "paths").mapInArrow(_windows, WINDOWS), "windows")
-    earliest = windows.groupBy("window").agg(F.min(here).alias("first"), F.count("*").alias("times")).where("times > 1").select("window", "first")
+    earliest = saved(windows.groupBy("window").agg(F.min(here).alias("first"), F.count("*").alias("times")).where("times > 1").select("window", "first"), "earliest")
     single = windows.join(earliest, "window").where(here != F.col("first"))
     return copied.union(single.select("doc_id", "start", (F.col("start") + WINDOW).alias("end")))
 
