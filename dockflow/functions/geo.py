@@ -28,6 +28,14 @@ def geo_location_text(coordinates: Column) -> Column:
     return F.array_join(coordinates.cast("array<string>"), ",")
 
 
+def mercator_position(lat: Column, lng: Column) -> tuple[Column, Column]:
+    """Web Mercator position on a world map one unit wide and high, from its north-west corner; latitude is clamped."""
+    phi = F.radians(F.greatest(F.least(lat, F.lit(MAX_LATITUDE)), F.lit(-MAX_LATITUDE)))
+    x = lng / F.lit(360.0) + F.lit(0.5)
+    y = F.lit(0.5) - F.log(F.tan(F.lit(math.pi / 4) + phi / F.lit(2.0))) / F.lit(2 * math.pi)
+    return x, y
+
+
 def mercator_pixels(lat: Column, lng: Column, zoom: int = DEFAULT_ZOOM) -> tuple[Column, Column]:
     """Pixel position on a world map ``256 * 2**zoom`` pixels wide, rounded.
 
@@ -35,9 +43,7 @@ def mercator_pixels(lat: Column, lng: Column, zoom: int = DEFAULT_ZOOM) -> tuple
     subtracted, so positions are absolute world pixels.
     """
     width = float(TILE_SIZE * (2 ** zoom))
-    phi = F.radians(F.greatest(F.least(lat, F.lit(MAX_LATITUDE)), F.lit(-MAX_LATITUDE)))
-    x = lng / F.lit(360.0) + F.lit(0.5)
-    y = F.lit(0.5) - F.log(F.tan(F.lit(math.pi / 4) + phi / F.lit(2.0))) / F.lit(2 * math.pi)
+    x, y = mercator_position(lat, lng)
     px = F.floor(F.lit(width) * x + F.lit(0.5)).cast("bigint")
     py = F.floor(F.lit(width) * y + F.lit(0.5)).cast("bigint")
     return px, py

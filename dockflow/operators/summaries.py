@@ -28,6 +28,9 @@ EXPORT_TOTALS = {
     "docks_available": "docksAva", "total_docks": "totalDocks",
 }
 
+# The totals, which can be added up over disjoint sets of snapshots.
+SUMMED_COLUMNS = list(EXPORT_TOTALS)
+
 
 def summary_aggregates() -> list[Column]:
     """The five system measures as aggregate expressions over snapshot rows."""

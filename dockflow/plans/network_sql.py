@@ -38,3 +38,31 @@ SELECT CAST(timezone('UTC', minute_utc) AS DATE) AS day, minute_utc AS ts, stati
        total_docks AS totalDocks, status AS kioskPublicStatus, pct_full AS bikesAvailablePercent, source
 FROM placed WHERE place = 1
 """
+
+_TOTALS = """count_if(status = 'Active') AS kiosks_active, count(*) AS total_kiosks,
+       CAST(sum(CASE WHEN status = 'Active' THEN bikes ELSE 0 END) AS BIGINT) AS bikes_available,
+       CAST(sum(CASE WHEN status = 'Active' THEN docks ELSE 0 END) AS BIGINT) AS docks_available,
+       CAST(sum(total_docks) AS BIGINT) AS total_docks"""
+
+MAP_TILE_FRAMES_SQL = "WITH " + SNAPSHOTS_CTE + """,
+placed AS (
+  SELECT *, lat IS NOT NULL AND lng IS NOT NULL AS known, lng / 360.0 + 0.5 AS x,
+         0.5 - ln(tan(pi() / 4 + radians(greatest(least(lat, 85.0511287798), -85.0511287798)) / 2)) / (2 * pi()) AS y
+  FROM snapshots)
+SELECT minute_utc, CAST(zoom AS INTEGER) AS zoom,
+       CASE WHEN known THEN CAST(greatest(least(floor(pow(2, zoom) * x), pow(2, zoom) - 1), 0) AS BIGINT) END AS tile_x,
+       CASE WHEN known THEN CAST(greatest(least(floor(pow(2, zoom) * y), pow(2, zoom) - 1), 0) AS BIGINT) END AS tile_y,
+       """ + _TOTALS + """, avg(CASE WHEN known THEN lat END) AS lat, avg(CASE WHEN known THEN lng END) AS lng
+FROM placed, range(15) AS zooms(zoom)
+GROUP BY 1, 2, 3, 4
+"""
+
+FEED_TOTAL_REVISIONS_SQL = "WITH " + FEED_EVENTS_CTE + ", " + _LIVE + """,
+landings AS (SELECT minute_utc, modified_at AS landed_at, """ + _TOTALS + """
+             FROM live JOIN feed_polls ON source_path = path GROUP BY 1, 2)
+SELECT minute_utc, row_number() OVER sofar AS revision, landed_at,
+       CAST(sum(kiosks_active) OVER sofar AS BIGINT) AS kiosks_active, CAST(sum(total_kiosks) OVER sofar AS BIGINT) AS total_kiosks,
+       CAST(sum(bikes_available) OVER sofar AS BIGINT) AS bikes_available, CAST(sum(docks_available) OVER sofar AS BIGINT) AS docks_available,
+       CAST(sum(total_docks) OVER sofar AS BIGINT) AS total_docks
+FROM landings WINDOW sofar AS (PARTITION BY minute_utc ORDER BY landed_at)
+"""

@@ -13,6 +13,7 @@ from dockflow.functions import classify, geo
 from dockflow.functions import time as T
 from dockflow.operators import snapshots as snap_ops
 from dockflow.operators import summaries
+from dockflow.operators.tiles import tile_frames
 from dockflow.plans.common import docs, snapshots, snapshots_of_days
 from dockflow.session import new_work_dir, saved
 from dockflow.sources import sinks
@@ -103,6 +104,11 @@ def station_map_positions(spark: SparkSession, root: str, zoom: int = geo.DEFAUL
     return s.select("doc_id", "station_id", px.alias("px"), py.alias("py"))
 
 
+def map_tile_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Each frame's totals by map tile, for every zoom level up to the map's own."""
+    return tile_frames(snapshots(spark, root))
+
+
 def summary_panel(spark: SparkSession, root: str) -> DataFrame:
     """Each frame's closed count and one-line text of totals."""
     return summaries.summary_panel(summaries.system_summary(snapshots(spark, root)))

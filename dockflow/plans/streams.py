@@ -79,3 +79,10 @@ def alert_changes_stream(spark: SparkSession, root: str, work: str | None = None
     work = work or new_work_dir(spark, "alert-stream")
     _drain(jobs.stream_alerts(_source(spark, root, tables.STATION_DOCS), f"{work}/alerts", f"{work}/checkpoint", available_now=True))
     return jobs.read_alert_changes(spark, f"{work}/alerts")
+
+
+def feed_total_revisions(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Each minute's totals after every landing of feed files, kept as the files stream in."""
+    work = work or new_work_dir(spark, "revisions-stream")
+    _drain(jobs.stream_landings(_source(spark, root, tables.FEED_POLLS), f"{work}/totals", f"{work}/checkpoint", available_now=True))
+    return jobs.read_total_revisions(spark, f"{work}/totals")

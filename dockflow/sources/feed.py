@@ -46,11 +46,11 @@ def index_name(instant: Column, prefix: str = INDEX_PREFIX) -> Column:
     return F.concat(F.lit(prefix), F.date_format(instant, "yyyy.MM.dd"))
 
 
-def split_features(polls: DataFrame) -> DataFrame:
-    """One event per feature of each landed file, enriched as the indexer stores it."""
+def split_features(polls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One event per feature of each landed file, enriched as the indexer stores it; ``keep`` names the file's columns to add."""
     exploded = polls.select(
         F.col("path").alias("source_path"), poll_time(polls).alias("event_time"),
-        F.posexplode("features").alias("feature_pos", "f"),
+        F.posexplode("features").alias("feature_pos", "f"), *keep,
     )
     props = F.col("f.properties")
     coords = F.col("f.geometry.coordinates")
@@ -69,15 +69,16 @@ def split_features(polls: DataFrame) -> DataFrame:
         F.struct(geo.geo_location_text(coords).alias("location")).alias("geoip"),
         F.col("f.geometry").alias("geometry"),
         props.alias("properties"),
+        *keep,
     )
 
 
-def feed_snapshots(events: DataFrame, zone: str = T.DEFAULT_OFFSET) -> DataFrame:
-    """Usable events typed as snapshots, keyed by file and position; the events of :func:`feed_rejects` are absent."""
+def feed_snapshots(events: DataFrame, zone: str = T.DEFAULT_OFFSET, keep: tuple[str, ...] = ("source_path", "feature_pos")) -> DataFrame:
+    """Usable events typed as snapshots, with the columns to ``keep`` before them (file and position); the events of :func:`feed_rejects` are absent."""
     coordinates = F.col("geometry.coordinates")
     reason = reject_reason(F.col("properties"), F.col("event_time"), coordinates, F.col("geometry"))
     columns = snapshot_columns(F.col("event_time"), F.col("doc_id"), F.col("properties"), coordinates, zone)
-    return events.where(reason.isNull()).select("source_path", "feature_pos", *columns)
+    return events.where(reason.isNull()).select(*keep, *columns)
 
 
 def feed_rejects(events: DataFrame) -> DataFrame:

@@ -129,6 +129,51 @@ def read_station_state(spark: SparkSession, out: str) -> DataFrame:
             .select("s.*"))
 
 
+LANDINGS = ("minute_utc timestamp, landed_at timestamp, kiosks_active long, total_kiosks long, bikes_available long, "
+            "docks_available long, total_docks long, batch long, day date")
+CURRENT_TOTALS = LANDINGS.replace("landed_at timestamp, ", "revisions long, ")
+
+
+def stream_landings(polls: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+                    interval: str = "60 seconds") -> StreamingQuery:
+    """Minute totals of landed feed files, kept right however late a file lands.
+
+    Each micro-batch adds what its files contribute to every minute and landing
+    time, under ``<out>/landings``, and then writes the current totals of the
+    days it touched anew, one row per minute, under ``<out>/current``.  Both
+    folders are named by the batch, so a replayed batch overwrites its own.
+    """
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = feed.feed_snapshots(feed.split_features(batch, keep=("modified_at",)), keep=("modified_at",))
+        added = rows.groupBy("day", "minute_utc", F.col("modified_at").alias("landed_at")).agg(*summaries.summary_aggregates())
+        added.write.mode("overwrite").partitionBy("day").parquet(f"{out}/landings/batch={batch_id}")
+        landings = spark.read.schema(LANDINGS).parquet(f"{out}/landings").where(F.col("batch") <= batch_id)
+        days = [row.day for row in landings.where(F.col("batch") == batch_id).select("day").distinct().collect()]
+        totals = landings.where(F.col("day").isin(days)).groupBy("day", "minute_utc").agg(
+            F.count_distinct("landed_at").alias("revisions"), *(F.sum(c).alias(c) for c in summaries.SUMMED_COLUMNS))
+        totals.write.mode("overwrite").partitionBy("day").parquet(f"{out}/current/batch={batch_id}")
+
+    writer = polls.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_current_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The current totals of every minute and how many revisions they had, from what :func:`stream_landings` wrote."""
+    log = spark.read.schema(CURRENT_TOTALS).parquet(f"{out}/current")
+    newest = log.groupBy("day").agg(F.max("batch").alias("batch"))
+    return log.join(newest, ["day", "batch"]).select("minute_utc", "revisions", *summaries.SUMMED_COLUMNS)
+
+
+def read_total_revisions(spark: SparkSession, out: str) -> DataFrame:
+    """Each minute's totals after every landing that changed them, from what :func:`stream_landings` wrote."""
+    landings = spark.read.schema(LANDINGS).parquet(f"{out}/landings")
+    landings = landings.groupBy("minute_utc", "landed_at").agg(*(F.sum(c).alias(c) for c in summaries.SUMMED_COLUMNS))
+    sofar = Window.partitionBy("minute_utc").orderBy("landed_at")
+    return landings.select("minute_utc", F.row_number().over(sofar).cast("long").alias("revision"), "landed_at",
+                           *(F.sum(c).over(sofar).alias(c) for c in summaries.SUMMED_COLUMNS))
+
+
 class DailyAlerts(StatefulProcessor):
     """Keeps the first alert of every minute of one station and day, and returns the changes among them.
 

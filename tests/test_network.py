@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, duck
 from dockflow.operators.combined import combined_history
 from dockflow.operators.nearest import EARTH_RADIUS, nearest_with_bikes
-from dockflow.plans import catalog, feed, replay
-from dockflow.plans.network_sql import LIVE_FILL_VS_USUAL_SQL, NEAREST_BIKES_WHEN_EMPTY_SQL, STATION_HISTORY_PUBLISH_SQL
+from dockflow.plans import catalog, feed, replay, store, streams
+from dockflow.plans.network_sql import (
+    FEED_TOTAL_REVISIONS_SQL, LIVE_FILL_VS_USUAL_SQL, MAP_TILE_FRAMES_SQL, NEAREST_BIKES_WHEN_EMPTY_SQL, STATION_HISTORY_PUBLISH_SQL,
+)
 from dockflow.sources.published import publish, read_published
 
 NOW = dt.datetime(2026, 10, 25, 12, 0)
@@ -55,14 +57,20 @@ def test_nearest_equals_comparison_of_all_stations(spark):
     (replay.nearest_bikes_when_empty, NEAREST_BIKES_WHEN_EMPTY_SQL),
     (feed.live_fill_vs_usual, LIVE_FILL_VS_USUAL_SQL),
     (catalog.station_history_publish, STATION_HISTORY_PUBLISH_SQL),
-], ids=["nearest", "usual", "history"])
+    (store.map_tile_frames, MAP_TILE_FRAMES_SQL),
+    (streams.feed_total_revisions, FEED_TOTAL_REVISIONS_SQL),
+], ids=["nearest", "usual", "history", "tiles", "revisions"])
 @pytest.mark.parametrize("folder", ["root_mid", "root_odd"])
 def test_jobs_equal_their_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
-    got = job(spark, root)
+    got, want = job(spark, root), duck(root, sql)
     if "distance_m" in got.columns:
         got = got.withColumn("distance_m", F.round("distance_m", 5))
-    assert_same_rows(got, duck(root, sql))
+    if "tile_x" in got.columns:
+        shift = 1.2345e-7  # the order of additions shows in the last digits; no mean lies on the edge of such rounding
+        got = got.withColumns({c: F.round(F.col(c) + shift, 6) for c in ("lat", "lng")})
+        want = want.assign(**{c: (want[c] + shift).round(6) for c in ("lat", "lng")})
+    assert_same_rows(got, want)
 
 
 def test_repeated_dump_lines_change_no_history(spark, root_small):

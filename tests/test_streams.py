@@ -145,7 +145,26 @@ def test_alert_changes_do_not_depend_on_arrival(spark, landed):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-@pytest.mark.parametrize("job", [streams.feed_ingest_stream, streams.event_echo_stream, streams.frames_stream,
+def test_total_revisions_do_not_depend_on_arrival(spark, landed):
+    """Files arrive in two orders, with a restart between; the last revision is the minute's total."""
+    folder, _ = landed
+    found = []
+    for order in (range(4), reversed(range(4))):
+        work, staged = tempfile.mkdtemp(), tempfile.mkdtemp(prefix="dockflow-stream-in-")
+        for i in order:
+            spark.read.parquet(f"{folder}/polls/part{i}").coalesce(1).write.mode("append").parquet(staged)
+            _run(jobs.stream_landings(jobs.read_stream(spark, staged, max_files_per_trigger=1), f"{work}/out", f"{work}/ck", available_now=True))
+        found.append((jobs.read_total_revisions(spark, f"{work}/out"), jobs.read_current_totals(spark, f"{work}/out")))
+    (revisions, current), (others, _) = found
+    assert revisions.count() == others.count() > 0 and revisions.exceptAll(others).isEmpty()
+    columns = ["minute_utc", *summaries.SUMMED_COLUMNS]
+    totals = summaries.system_summary(store_snapshots(feed.split_features(spark.read.parquet(staged)))).select(*columns)
+    last = revisions.join(current.select("minute_utc", F.col("revisions").alias("revision")), ["minute_utc", "revision"])
+    for got in (current, last):
+        assert got.count() == totals.count() and got.select(*columns).exceptAll(totals).isEmpty()
+
+
+@pytest.mark.parametrize("job", [streams.feed_total_revisions, streams.feed_ingest_stream, streams.event_echo_stream, streams.frames_stream,
                                  streams.station_state_stream, streams.alert_changes_stream])
 def test_streams_read_tables_of_several_files(spark, root_small, job):
     root = tempfile.mkdtemp(prefix="dockflow-tables-")
