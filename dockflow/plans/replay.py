@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions import classify
 from dockflow.functions import time as T
-from dockflow.operators import forecast, history, replay, summaries
+from dockflow.operators import forecast, history, rebalancing, replay, summaries, usage
 from dockflow.operators.nearest import nearest_with_bikes
 from dockflow.plans.common import snapshots
 from dockflow.session import saved
@@ -53,6 +53,17 @@ def nearest_bikes_when_empty(spark: SparkSession, root: str) -> DataFrame:
     return nearest_with_bikes(replay.dedupe_snapshots(snapshots(spark, root), ["status", "bikes", "lat", "lng"]))
 
 
+def rebalancing_moves(spark: SparkSession, root: str, min_bikes: int = rebalancing.MIN_BIKES) -> DataFrame:
+    """For each frame, how many bikes to truck from which station to which, nearest pairs first."""
+    dedup = replay.dedupe_snapshots(snapshots(spark, root), ["status", "bikes", "docks", "lat", "lng"])
+    return rebalancing.rebalancing_moves(dedup, min_bikes)
+
+
+def station_usage_groups(spark: SparkSession, root: str, k: int = usage.GROUPS) -> DataFrame:
+    """Stations in ``k`` groups by how full they are over the day."""
+    return usage.usage_groups(replay.dedupe_snapshots(snapshots(spark, root), ["status", "pct_full"]), k)
+
+
 def _state(spark: SparkSession, root: str) -> DataFrame:
     """The replay state; roster, frames and updates are read from one written table of first snapshots."""
     first = replay.dedupe_snapshots(snapshots(spark, root), replay.STATE_COLUMNS)
