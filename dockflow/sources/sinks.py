@@ -130,11 +130,12 @@ def read_group_lines(spark: SparkSession, out: str) -> DataFrame:
 
 
 # Characters the original serializer escapes in strings, with their escapes.
-HTML_ESCAPES = [("<", "\\\\u003c"), (">", "\\\\u003e"), ("&", "\\\\u0026"), ("=", "\\\\u003d"), ("'", "\\\\u0027")]
+HTML_ESCAPES = [("<", "\\\\u003c"), (">", "\\\\u003e"), ("&", "\\\\u0026"), ("=", "\\\\u003d"), ("'", "\\\\u0027"),
+                ("\u2028", "\\\\u2028"), ("\u2029", "\\\\u2029")]
 
 
 def html_escaped(json_text):
-    """Escape ``< > & = '`` as ``\\u003c`` style sequences, as the original serializer does."""
+    """Escape ``< > & = '`` and the Unicode line and paragraph separators as ``\\u003c`` style sequences, as the original serializer does."""
     for ch, esc in HTML_ESCAPES:
         json_text = F.regexp_replace(json_text, ch, esc)
     return json_text

@@ -14,6 +14,16 @@ from dockflow.operators.snapshots import SNAPSHOT_COLUMNS
 
 # Upper bound on rows per written file, so files stay a manageable size.
 MAX_RECORDS_PER_FILE = 5_000_000
+# Columns that are looked up by exact values.
+LOOKUP_COLUMNS = ("name", "address_street")
+
+
+def _bloom_filters(rows: DataFrame) -> dict[str, str]:
+    """Write options for Bloom filters, by which a lookup skips row groups that lack its value.
+
+    Parquet leaves them out where a column's dictionary is whole, as that answers the same question.
+    """
+    return {f"parquet.bloom.filter.enabled#{c}": "true" for c in LOOKUP_COLUMNS if c in rows.columns}
 
 
 def write_daily_store(rows: DataFrame, root: str, mode: str = "append") -> None:
@@ -24,7 +34,7 @@ def write_daily_store(rows: DataFrame, root: str, mode: str = "append") -> None:
     gives each task one or two days and few files.
     """
     (rows.sortWithinPartitions("day").write.mode(mode)
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("day").parquet(root))
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).options(**_bloom_filters(rows)).partitionBy("day").parquet(root))
 
 
 def scan_days(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -62,4 +72,4 @@ def compact_days(spark: SparkSession, source: str, target: str, before: str) ->
     order = ["day", next(c for c in ("minute_utc", "event_time") if c in closed.columns)]  # so that a day is no single task
     (closed.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .partitionBy("day").parquet(target))
+     .options(**_bloom_filters(closed)).partitionBy("day").parquet(target))
