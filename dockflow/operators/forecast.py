@@ -5,10 +5,9 @@ aggregations:
 
 * **label** - for each deduplicated snapshot at minute ``t``, the station's
   first snapshot at or after ``t + horizon`` (within ``tolerance``) has no
-  bikes.  Found with a forward as-of lookup: probe rows at ``t + horizon``
-  are unioned with the snapshots and ``first(..., ignorenulls)`` looks
-  ahead in a window over (station, UTC day of the target), so no window
-  holds more than one station-day;
+  bikes.  Found by a window over (station, UTC day) that looks ahead; each
+  day also gets the next snapshots that its own ones look for, so no window
+  holds much more than one station-day;
 * **features** - wall-clock hour and a bucket of the current bike count;
 * **estimate** - the empty rate of (station, hour, bucket), shrunk toward
   the station's rate for the bucket, which is shrunk toward the rate of the
@@ -40,27 +39,15 @@ def bike_bucket(bikes: Column) -> Column:
 def empty_later_labels(dedup: DataFrame, horizon: int = HORIZON_MINUTES,
                        tolerance: int = TOLERANCE_MINUTES) -> DataFrame:
     """Each snapshot with ``empty_later``: no bikes at the first snapshot >= t + horizon (null if none in time)."""
-    shift = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(horizon), F.lit(0))
-    late = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(tolerance), F.lit(0))
-    probes = dedup.select(
-        "station_id", F.col("minute_utc").alias("origin"), (F.col("minute_utc") + shift).alias("at"),
-        F.lit(0).alias("kind"), F.lit(None).cast("struct<m: timestamp, empty: boolean>").alias("obs"))
-    probes = probes.withColumn("target_day", F.to_date("at"))
-    seen = dedup.select(
-        "station_id", F.lit(None).cast("timestamp").alias("origin"), F.col("minute_utc").alias("at"),
-        F.lit(1).alias("kind"),
-        F.struct(F.col("minute_utc").alias("m"), (F.col("bikes") == 0).alias("empty")).alias("obs"),
-        # Just after midnight, also what targets late on the day before look for.
-        F.explode(F.array_distinct(F.array(F.to_date("minute_utc"), F.to_date(F.col("minute_utc") - late)))).alias("target_day"))
-    ahead = (Window.partitionBy("station_id", "target_day").orderBy("at", "kind")
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    found = (probes.unionByName(seen)
-             .select("station_id", "origin", "at", "kind", F.first("obs", ignorenulls=True).over(ahead).alias("nxt"))
-             .where(F.col("kind") == 0))
-    in_time = (F.unix_micros("nxt.m") - F.unix_micros("at")) <= F.lit(tolerance * 60 * 1_000_000)
-    labels = found.select("station_id", F.col("origin").alias("minute_utc"),
-                          F.when(in_time, F.col("nxt.empty")).alias("empty_later"))
-    return dedup.join(labels, ["station_id", "minute_utc"], "left")
+    minute = 60 * 1_000_000
+    reach = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(horizon + tolerance), F.lit(0))
+    own_day = F.to_date("minute_utc")
+    # Just after midnight, also what snapshots late on the day before look for.
+    seen = dedup.withColumn("from_day", F.explode(F.sequence(F.to_date(F.col("minute_utc") - reach), own_day)))
+    ahead = (Window.partitionBy("station_id", "from_day").orderBy(F.unix_micros("minute_utc"))
+             .rangeBetween(horizon * minute, (horizon + tolerance) * minute))
+    return (seen.withColumn("empty_later", F.first(F.col("bikes") == 0).over(ahead))
+            .where(F.col("from_day") == own_day).drop("from_day"))
 
 
 def forecast_empty(dedup: DataFrame, horizon: int = HORIZON_MINUTES, train_share: float = TRAIN_SHARE,
@@ -71,33 +58,37 @@ def forecast_empty(dedup: DataFrame, horizon: int = HORIZON_MINUTES, train_share
     predicted_empty, empty_later (the observed label, null when unknown)
     and is_holdout (after the training cutoff).
     """
-    # The labelled rows feed the cutoff, three aggregations and three joins:
-    # written once to the checkpoint folder so they are computed once.
+    # The labelled rows feed the cutoff, the model and the scores: written
+    # once to the checkpoint folder so they are computed once.
     labelled = empty_later_labels(dedup, horizon).where(classify.is_active(F.col("status"))).select(
         "station_id", "minute_utc", "bikes", F.hour("ts").alias("local_hour"),
         bike_bucket(F.col("bikes")).alias("bucket"), F.col("empty_later").cast("int").alias("y"))
     labelled = saved(labelled, "forecast-labels")
     span = labelled.agg(F.min(F.unix_micros("minute_utc")).alias("lo"), F.max(F.unix_micros("minute_utc")).alias("hi"))
     cutoff = span.select((F.col("lo") + (F.col("hi") - F.col("lo")) * F.lit(train_share)).cast("bigint")).scalar()
-    marked = labelled.withColumn("is_holdout", F.unix_micros("minute_utc") > cutoff)
     # A label looks ahead; those that look past the cutoff don't train.
     known_by = F.unix_micros("minute_utc") + (horizon + TOLERANCE_MINUTES) * 60 * 1_000_000
-    train = marked.where((known_by <= cutoff) & F.col("y").isNotNull())
-
-    by_bucket = train.groupBy("bucket").agg(((F.sum("y") + 1.0) / (F.count(F.lit(1)) + 2.0)).alias("p_bucket"))
-    by_station = train.groupBy("station_id", "bucket").agg(F.sum("y").alias("s_pos"), F.count(F.lit(1)).alias("s_n"))
-    by_hour = train.groupBy("station_id", "local_hour", "bucket").agg(
-        F.sum("y").alias("h_pos"), F.count(F.lit(1)).alias("h_n"))
-
-    scored = (marked.join(by_bucket, "bucket", "left")
-              .join(by_station, ["station_id", "bucket"], "left")
-              .join(by_hour, ["station_id", "local_hour", "bucket"], "left"))
-    p0 = F.coalesce(F.col("p_bucket"), F.lit(0.5))
-    p1 = (F.coalesce(F.col("s_pos"), F.lit(0)) + F.lit(shrink) * p0) / (F.coalesce(F.col("s_n"), F.lit(0)) + shrink)
-    p2 = (F.coalesce(F.col("h_pos"), F.lit(0)) + F.lit(shrink) * p1) / (F.coalesce(F.col("h_n"), F.lit(0)) + shrink)
-    return scored.select(
-        "station_id", "minute_utc", "bikes", "local_hour", p2.alias("p_empty_later"),
-        (p2 >= 0.5).alias("predicted_empty"), F.col("y").cast("boolean").alias("empty_later"), "is_holdout")
+    # The small saved table has a known size, so Spark needn't shuffle the snapshots to join it.
+    model = saved(_model(labelled.withColumn("y", F.when(known_by <= cutoff, F.col("y"))), shrink), "forecast-model")
+    return labelled.join(model, ["station_id", "local_hour", "bucket"]).select(
+        "station_id", "minute_utc", "bikes", "local_hour", "p_empty_later",
+        (F.col("p_empty_later") >= 0.5).alias("predicted_empty"), F.col("y").cast("boolean").alias("empty_later"),
+        (F.unix_micros("minute_utc") > cutoff).alias("is_holdout"))
+
+
+def _model(rows: DataFrame, shrink: float) -> DataFrame:
+    """``p_empty_later`` for each station, hour and bucket of the rows, learned from those whose label ``y`` isn't null."""
+    def counts(level: str) -> list[Column]:
+        return [F.sum(c).over(Window.partitionBy(*keys[level])).alias(f"{level}_{c}") for c in ("pos", "n")]
+
+    keys = {"bucket": ["bucket"], "station": ["station_id", "bucket"]}
+    by_hour = rows.groupBy("station_id", "local_hour", "bucket").agg(
+        F.coalesce(F.sum("y"), F.lit(0)).alias("pos"), F.count("y").alias("n"))
+    p0 = (F.col("bucket_pos") + 1.0) / (F.col("bucket_n") + 2.0)
+    p1 = (F.col("station_pos") + F.lit(shrink) * p0) / (F.col("station_n") + shrink)
+    p2 = (F.col("pos") + F.lit(shrink) * p1) / (F.col("n") + shrink)
+    return by_hour.select("*", *counts("bucket"), *counts("station")).select(
+        "station_id", "local_hour", "bucket", p2.alias("p_empty_later"))
 
 
 def holdout_scores(forecast: DataFrame) -> DataFrame:

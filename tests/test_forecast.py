@@ -34,3 +34,9 @@ def test_holdout_accuracy_beats_majority(spark, root_mid):
     assert s.n > 100
     assert s.accuracy >= s.majority_accuracy
     assert f.where((F.col("p_empty_later") < 0) | (F.col("p_empty_later") > 1)).count() == 0
+
+
+def test_labels_join_nothing_back(spark, root_small):
+    labels = forecast.empty_later_labels(replay.dedupe_snapshots(snapshots(spark, root_small)))
+    plan = labels._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
