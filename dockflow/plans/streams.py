@@ -16,6 +16,8 @@ from dockflow.streaming import jobs
 
 # Files taken per micro-batch: bounds the rows of one batch when a table has many files.
 FILES_PER_TRIGGER = 64
+# Tasks that look up the raw files of a micro-batch; by default, each file has its own.
+LISTING_TASKS = "64"
 
 
 def _source(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -45,7 +47,13 @@ def raw_feed_ingest(spark: SparkSession, landing: str, work: str | None = None)
     """
     ensure_utc(spark)
     work = work or new_work_dir(spark, "raw-ingest")
-    _drain(jobs.stream_ingest(feed.stream_feed_files(spark, landing, FILES_PER_TRIGGER), f"{work}/store", f"{work}/checkpoint", available_now=True))
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, LISTING_TASKS)
+    try:
+        _drain(jobs.stream_ingest(feed.stream_feed_files(spark, landing), f"{work}/store", f"{work}/checkpoint", available_now=True))
+    finally:
+        spark.conf.set(key, before)
     return spark.read.parquet(f"{work}/store").select(*feed.EVENT_COLUMNS)
 
 

@@ -121,9 +121,12 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     return _landed_polls(_json_files(spark.read).json(path))
 
 
-def stream_feed_files(spark: SparkSession, folder: str, max_files_per_trigger: int = 64) -> DataFrame:
-    """Landed GeoJSON responses in a folder as a stream of feed polls; files may land in any order."""
-    return _landed_polls(_json_files(spark.readStream).option("maxFilesPerTrigger", str(max_files_per_trigger)).json(folder))
+def stream_feed_files(spark: SparkSession, folder: str, max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """Landed GeoJSON responses in a folder as a stream of feed polls; files may land in any order.
+
+    Responses are small files, so a micro-batch is bounded by their bytes: a long backlog takes few batches.
+    """
+    return _landed_polls(_json_files(spark.readStream).option("maxBytesPerTrigger", str(max_bytes_per_trigger)).json(folder))
 
 
 def unreadable_feed_files(spark: SparkSession, path: str) -> DataFrame:

@@ -24,6 +24,8 @@ from dockflow.operators.snapshots import SNAPSHOT_COLUMNS, frame_snap_struct, st
 from dockflow.sources import feed
 
 ECHO_COLUMNS = ["source_path", "feature_pos", "event_time", "kiosk_id"]
+# Files that one micro-batch of the ingest stream adds to a day's folder, at most.
+FILES_PER_DAY = 8
 
 
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,8 +42,13 @@ def _trigger(writer, available_now: bool, interval: str):
 
 def stream_ingest(polls: DataFrame, store: str, checkpoint: str, available_now: bool = False,
                   interval: str = "300 seconds") -> StreamingQuery:
-    """Split landed feed files into station events and append them to the day-partitioned store."""
+    """Split landed feed files into station events and append them to the day-partitioned store.
+
+    A batch may hold files of many days; each day's events are brought
+    together first, so that it adds at most ``FILES_PER_DAY`` files to a day.
+    """
     events = feed.split_features(polls).select(*feed.EVENT_COLUMNS)
+    events = events.repartition("day", F.pmod(F.xxhash64("source_path"), F.lit(FILES_PER_DAY)))
     writer = (events.writeStream.format("parquet").option("path", store)
               .option("checkpointLocation", checkpoint).partitionBy("day").outputMode("append"))
     return _trigger(writer, available_now, interval).start()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dockflow.plans import dump, streams
 from dockflow.sources import dumps, feed
+from dockflow.streaming import jobs
 
 
 def _station(kiosk: int | None, name: str | None = "Dock", bikes: int | None = 3) -> dict:
@@ -72,6 +73,18 @@ def test_responses_are_stored_once_in_any_order_of_arrival(spark, tmp_path):
         assert _events(streams.raw_feed_ingest(spark, str(landing), work)) == expected
 
 
+def test_a_backlog_of_small_responses_takes_one_batch(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(100):  # made up: polls of two days
+        polled_at = f"2026-10-{25 + i % 2}T{i // 5:02}:00:00Z"
+        (landing / f"poll-{i}.json").write_text(json.dumps({"polled_at": polled_at, "features": [_station(1), _station(2)]}))
+    stored = streams.raw_feed_ingest(spark, str(landing), str(tmp_path / "work"))
+    assert stored.count() == 200
+    assert [f.name for f in (tmp_path / "work/checkpoint/commits").glob("[0-9]*")] == ["0"]
+    assert len(list((tmp_path / "work/store").glob("day=*/*.parquet"))) <= 2 * jobs.FILES_PER_DAY
+
+
 def test_files_that_are_no_json_are_listed(spark, tmp_path):
     _land(tmp_path, ["r1/poll-1.json"])
     (tmp_path / "r1/poll-9.json").write_text('{"type": "FeatureCollection", "features": [')  # made up: cut off
