dump_schema_drift: parse each dump line once

Symptom: the job took 7936 CPU seconds per GB of compressed dump lines, measured on 426453 lines.
Evidence: the plan read and parsed the dump three times: for the fields of each day, for those of the day before, and for the list of days.
Fix: the counted fields, one row per day, field and type, are written once, and all three are read from that small table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1522 -> 625 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.14 GB, longest task 60 -> 60 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7650 -> 2340 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 0.81 GB, longest task 146 -> 135 s, peak JVM execution memory of a task 67 -> 34 MB; with hot keys, at 1 GB of input CPU 1745 -> 679 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.14 GB, longest task 77 -> 64 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockflow.session import saved
+
 TYPES = {dict: "object", list: "array", str: "text", bool: "boolean", int: "integer", float: "decimal", type(None): "null"}
 
 
@@ -46,7 +48,8 @@ def schema_drift(hits: DataFrame) -> DataFrame:
     the two days has it with this type, and ``same`` otherwise.
     """
     counts = hits.where("file_day IS NOT NULL").select("file_day", "body").mapInArrow(_count_fields, "file_day date, field string, type string, hits long")
-    counts = counts.groupBy("file_day", "field", "type").agg(F.sum("hits").alias("hits"))
+    # Used by the day's fields, those of the day before and the list of days: written so the lines are parsed once.
+    counts = saved(counts.groupBy("file_day", "field", "type").agg(F.sum("hits").alias("hits")), "dump-fields")
     following = F.lead("file_day").over(Window.orderBy("file_day"))  # a row for each day
     days = counts.where("field IS NULL").select("file_day", following.alias("next_day"))
     found = counts.where("field IS NOT NULL")

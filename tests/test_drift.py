@@ -28,6 +28,19 @@ def test_fields_that_appear_vanish_or_change_type(spark):
     assert got == expected
 
 
+def test_lines_are_parsed_once(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    lines = spark.createDataFrame([(day, '{"a": 1}') for day in DAYS], "file_day date, body string")
+    assert schema_drift(lines.mapInArrow(counted, lines.schema)).count() == len(DAYS)
+    assert parsed.value == len(DAYS)
+
+
 def test_counts_cover_every_line_of_the_dump(spark, root_mid):
     counts: dict = defaultdict(Counter)
     for row in spark.read.parquet(f"{root_mid}/dump_lines.parquet").collect():
