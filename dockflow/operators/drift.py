dump_schema_drift: walk the fields of each shape of line once

Symptom: most of the job's remaining CPU time was in Python: 1759 of 3197 CPU seconds per GB of compressed dump lines.
Evidence: every line's fields were named and counted anew, which took longer than parsing its JSON, though the lines of a dump have few different shapes.
Fix: a task remembers the fields of up to 256 shapes of line, and adds those of the line's shape to the day's counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1522 -> 625 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.14 GB, longest task 60 -> 60 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7650 -> 2340 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 0.81 GB, longest task 146 -> 135 s, peak JVM execution memory of a task 67 -> 34 MB; with hot keys, at 1 GB of input CPU 1745 -> 679 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.14 GB, longest task 77 -> 64 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from dockflow.session import saved
 
 TYPES = {dict: "object", list: "array", str: "text", bool: "boolean", int: "integer", float: "decimal", type(None): "null"}
+FIELD_COUNTS = pa.schema({"file_day": pa.date32(), "field": pa.string(), "type": pa.string(), "hits": pa.int64()})
+# Shapes of lines whose fields a task remembers: few beside the lines of a batch, as lines of a dump are much alike.
+KEPT_SHAPES = 256
 
 
 def fields_of(value: object, path: str = "") -> Iterator[tuple[str, str]]:
@@ -26,17 +29,30 @@ def fields_of(value: object, path: str = "") -> Iterator[tuple[str, str]]:
         yield from fields_of(item, name)
 
 
+def shape_of(value: object) -> object:
+    """Names and types in a parsed JSON value, without what it holds; values of one shape have the same fields."""
+    if isinstance(value, dict):
+        return tuple(value), tuple(map(shape_of, value.values()))
+    return frozenset(map(shape_of, value)) if isinstance(value, list) else type(value)
+
+
 def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From ``file_day`` and ``body``: in how many lines of a day each field has each type, and a row for the day itself."""
+    fields: dict = {}
     for batch in batches:
-        counts: Counter = Counter()
+        counts: defaultdict = defaultdict(Counter)
         for day, body in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            counts[day, None, None] += 0
+            counts[day][None, None] += 0
             if body is not None:
-                counts.update((day, *field) for field in set(fields_of(json.loads(body))))
-        days, fields, types = zip(*counts, strict=True) if counts else ((), (), ())
-        columns = [pa.array(days, pa.date32()), pa.array(fields, pa.string()), pa.array(types, pa.string()), pa.array(counts.values(), pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["file_day", "field", "type", "hits"])
+                value = json.loads(body)
+                shape = shape_of(value)
+                if shape not in fields:
+                    if len(fields) == KEPT_SHAPES:
+                        fields.clear()
+                    fields[shape] = set(fields_of(value))
+                counts[day].update(fields[shape])
+        rows = [{"file_day": day, "field": field, "type": kind, "hits": hits} for day, found in counts.items() for (field, kind), hits in found.items()]
+        yield pa.RecordBatch.from_pylist(rows, FIELD_COUNTS)
 
 
 def schema_drift(hits: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ import datetime as dt
 import json
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
+from dockflow.operators import drift
 from dockflow.operators.drift import schema_drift
 from dockflow.plans import dump
 
@@ -41,6 +44,23 @@ def test_lines_are_parsed_once(spark):
     assert parsed.value == len(DAYS)
 
 
+def test_lines_of_one_shape_are_walked_once(monkeypatch):
+    walk, walked = drift.fields_of, []
+
+    def noted(value, path=""):
+        walked.append(value)
+        return walk(value, path)
+
+    monkeypatch.setattr(drift, "fields_of", noted)
+    monkeypatch.setattr(drift, "KEPT_SHAPES", 2, raising=False)
+    bodies = ['{"a": 1, "b": [1, 2.5]}', '{"a": 7, "b": [0.5, 3, 4]}', '{"a": true}', None, '{"a": {}}', '{"a": []}', '{}', '{"a": 0, "a": 1, "b": [1, 2.5]}']
+    lines = pa.RecordBatch.from_pydict({"file_day": [DAYS[0]] * len(bodies), "body": bodies})
+    [counts] = drift._count_fields(iter([lines]))
+    assert {(r["field"], r["type"]): r["hits"] for r in counts.to_pylist()} == {
+        (None, None): 0, ("a", "integer"): 3, ("b", "array"): 3, ("b[]", "integer"): 3, ("b[]", "decimal"): 3, ("a", "boolean"): 1, ("a", "object"): 1, ("a", "array"): 1}
+    assert {"a": 7, "b": [0.5, 3, 4]} not in walked
+
+
 def test_counts_cover_every_line_of_the_dump(spark, root_mid):
     counts: dict = defaultdict(Counter)
     for row in spark.read.parquet(f"{root_mid}/dump_lines.parquet").collect():
