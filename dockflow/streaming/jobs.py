@@ -197,13 +197,16 @@ class DailyAlerts(StatefulProcessor):
             minutes, *values = self.seen.get()
             first = dict(zip(minutes, zip(*values, strict=True), strict=True))
         for batch in rows:
-            for minute, *found in batch[["minute", "observed", "doc_id", "alert"]].itertuples(index=False, name=None):
-                first[minute] = min(first.get(minute, tuple(found)), tuple(found))
+            found = zip(*(batch[c].tolist() for c in ("observed", "doc_id", "alert")), strict=True)
+            for minute, row in zip(batch["minute"].tolist(), found, strict=True):
+                if minute not in first or row < first[minute]:
+                    first[minute] = row
         minutes = sorted(first)
         self.seen.update((minutes, *(list(column) for column in zip(*(first[m] for m in minutes), strict=True))))
-        alerts = pd.Series([first[m][2] for m in minutes])
-        changes = pd.DataFrame({"station_id": key[0], "day": key[1], "minute": minutes, "alert": alerts, "previous_alert": alerts.shift().astype(object).where(alerts.index > 0, None), "last_alert": alerts.iloc[-1]})
-        yield changes[changes["alert"] != changes["previous_alert"]]
+        alerts = [first[m][2] for m in minutes]
+        # Plain lists up to here: there is one table for each station and day, so only its changes become one.
+        changes = [(*key, minute, alert, before, alerts[-1]) for minute, alert, before in zip(minutes, alerts, [None, *alerts[:-1]], strict=True) if alert != before]
+        yield pd.DataFrame(changes, columns=["station_id", "day", "minute", "alert", "previous_alert", "last_alert"])
 
     def close(self) -> None:
         pass

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,6 +146,42 @@ def test_alert_changes_do_not_depend_on_arrival(spark, landed):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_alerts_of_a_day_take_late_rows_and_only_changes_become_a_table(monkeypatch):
+    class Kept:
+        value = None
+
+        def exists(self):
+            return self.value is not None
+
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value = value
+
+    def batch(*rows):
+        return table(rows, columns=["station_id", "day", "minute", "observed", "doc_id", "alert"])
+
+    table, sizes = pd.DataFrame, []
+
+    def noted(data, **more):
+        made = table(data, **more)
+        sizes.append(len(made))
+        return made
+
+    daily = jobs.DailyAlerts()
+    daily.seen = Kept()
+    first = [batch((7, 1, 60, 61, "b", "ok"), (7, 1, 60, 61, "a", "closed"), (7, 1, 180, 181, "", "ok")), batch((7, 1, 180, 185, "c", "closed"), (7, 1, 240, 240, "d", "ok"))]
+    late = [batch((7, 1, 0, 1, "e", "closed"), (7, 1, 180, 180, "f", "low_bikes"), (7, 1, 240, 240, "d", "ok"))]
+    monkeypatch.setattr(jobs.pd, "DataFrame", noted)
+    [got] = daily.handleInputRows((7, 1), iter(first), None)
+    assert got.values.tolist() == [[7, 1, 60, "closed", None, "ok"], [7, 1, 180, "ok", "closed", "ok"]]
+    [got] = daily.handleInputRows((7, 1), iter(late), None)
+    assert got.values.tolist() == [[7, 1, 0, "closed", None, "ok"], [7, 1, 180, "low_bikes", "closed", "ok"], [7, 1, 240, "ok", "low_bikes", "ok"]]
+    assert daily.seen.value[0] == [0, 60, 180, 240]
+    assert sizes == [2, 3]
+
+
 def test_total_revisions_do_not_depend_on_arrival(spark, landed):
     """Files arrive in two orders, with a restart between; the last revision is the minute's total."""
     folder, _ = landed
