stale_station_report: sum runs and totals from one reading of the state

Symptom: the job shuffled 447 MB for 1611222 documents of 0.03 GB.
Evidence: frames were counted from the replay state, and its stale runs from the same state computed again; the two were then joined, so 119 MB of snapshots and frames were shuffled twice.
Fix: each run is counted once by station and day, and the totals are the sums of these counts; no join is left.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 537 -> 396 s, shuffle 4.60 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.34 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 539 -> 336 MB; at 6 GB of input CPU 2480 -> 1596 s, shuffle 33.01 -> 10.76 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 2.27 GB, longest task 47 -> 41 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 537 -> 434 s, shuffle 4.60 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.34 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 539 -> 336 MB.

@@ -224,29 +224,16 @@ def stale_report(state: DataFrame) -> DataFrame:
     """Per day and roster station: frames, stale frames and the longest run of consecutive stale frames.
 
     Consecutive stale frames share ``frame_number - stale_so_far``; the window
-    spans one station's frames of one day.
+    spans one station's frames of one day.  Runs and totals are summed from
+    the same rows, so the state is read once.
     """
     w = Window.partitionBy("day", "station_id").orderBy("frame_minute_utc")
-    numbered = state.select(
-        "day", "station_id", "is_stale",
-        F.row_number().over(w).alias("pos"),
-        F.sum(F.col("is_stale").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .alias("stale_so_far"),
-    )
-    runs = (
-        numbered.where("is_stale")
-        .groupBy("day", "station_id", (F.col("pos") - F.col("stale_so_far")).alias("grp"))
-        .agg(F.count(F.lit(1)).alias("run"))
-        .groupBy("day", "station_id").agg(F.max("run").alias("longest"))
-    )
-    totals = state.groupBy("day", "station_id").agg(
-        F.count(F.lit(1)).alias("frames"),
-        F.count_if("is_stale").cast("bigint").alias("stale_frames"),
-    )
-    return totals.join(runs, ["day", "station_id"], "left").select(
-        "day", "station_id", "frames", "stale_frames",
-        F.coalesce(F.col("longest"), F.lit(0)).cast("bigint").alias("longest_stale_run"),
-    )
+    stale_so_far = F.sum(F.col("is_stale").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = state.select("day", "station_id", "is_stale", (F.row_number().over(w) - stale_so_far).alias("grp"))
+    runs = numbered.groupBy("day", "station_id", "grp").agg(
+        F.count(F.lit(1)).alias("frames"), F.count_if("is_stale").cast("bigint").alias("stale"))
+    return runs.groupBy("day", "station_id").agg(
+        F.sum("frames").alias("frames"), F.sum("stale").alias("stale_frames"), F.max("stale").alias("longest_stale_run"))
 
 
 def marker_changes(markers: DataFrame) -> DataFrame:

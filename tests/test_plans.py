@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from dockflow.operators.replay import stale_report
 from dockflow.plans import JOBS, catalog, replay, store
 
 # Jobs that write folders or run streams before returning are checked elsewhere.
 WRITING = {"daily_frames_export", "store_frames_export", "dump_groups_text_export", "legacy_frames_json_bytes",
            "store_day_scan", "station_details_upsert", "feed_ingest", "feed_ingest_stream", "event_echo_stream",
            "frames_stream", "station_state_stream", "alert_changes_stream"}
+DAY = dt.date(2026, 10, 25)
 
 
 def _plan(df) -> str:
@@ -49,3 +53,12 @@ def test_histories_read_their_source_once_and_join_nothing_back(spark, root_smal
 def test_missing_stations_build_no_grid(spark, root_small):
     plan = _plan(replay.missing_roster_stations(spark, root_small))
     assert "CartesianProduct" not in plan and "SortMergeJoin" not in plan and "NestedLoop" not in plan
+
+
+def test_stale_report_reads_its_state_once(spark):
+    stale = [(1, False), (1, True), (1, True), (1, None), (1, True), (2, False)]
+    rows = [(DAY, station, minute, is_stale) for minute, (station, is_stale) in enumerate(stale)]
+    report = stale_report(spark.createDataFrame(rows, "day date, station_id long, frame_minute_utc long, is_stale boolean"))
+    plan = _plan(report)
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert {tuple(r)[1:] for r in report.collect()} == {(1, 5, 3, 2), (2, 1, 0, 0)}
