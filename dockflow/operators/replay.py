stale_station_report: leave snapshots out of the search for stale frames

Symptom: the job shuffled 328 MB for 1611222 documents of 0.03 GB.
Evidence: it asks the replay state only which frames are stale, yet every whole snapshot, with names and places, was shuffled twice, as its minute was part of the same struct.
Fix: the replay state carries the minute of the bound snapshot in a column of its own, so Spark leaves out the struct where nothing else of it is used. Its result is the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 537 -> 396 s, shuffle 4.60 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.34 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 539 -> 336 MB; at 6 GB of input CPU 2480 -> 1596 s, shuffle 33.01 -> 10.76 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 2.27 GB, longest task 47 -> 41 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 537 -> 434 s, shuffle 4.60 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.34 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 539 -> 336 MB.

@@ -28,10 +28,10 @@ from dockflow.operators.snapshots import SNAPSHOT_COLUMNS
 # many ways, and the day's frame list (at most 1440 rows) is replicated to match.
 GRID_SALT = 16
 
-REPLAY_FIELDS = ["minute_utc", "observed_at", "doc_id", "bikes", "docks", "total_docks", "status",
-                 "pct_full", "name", "lat", "lng"]
+# What the replay state has of a snapshot besides its minute and station.
+BOUND_FIELDS = ["observed_at", "doc_id", "bikes", "docks", "total_docks", "status", "pct_full", "name", "lat", "lng"]
 # What the replay state needs of a snapshot besides its time, station and document.
-STATE_COLUMNS = [c for c in REPLAY_FIELDS if c not in ("minute_utc", "observed_at", "doc_id")]
+STATE_COLUMNS = [c for c in BOUND_FIELDS if c not in ("observed_at", "doc_id")]
 
 
 def dedupe_snapshots(snapshots: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -143,7 +143,8 @@ def replay_state(dedup: DataFrame, zone: str = T.DEFAULT_OFFSET, salt: int = GRI
     (deduplication keeps every (minute, station) pair), so all branches of the
     plan share one shuffle of the source.  The bound snapshot is carried
     whole, as one struct, so a null field never inherits an older value.
-    ``is_stale`` marks cells carried forward.
+    Its minute is carried apart: a job that only asks for ``is_stale``, which
+    marks cells carried forward, neither reads nor moves the rest.
     """
     ros = roster(dedup, zone)
     grid = roster_grid(ros, frames_of(dedup), salt).select(
@@ -151,23 +152,24 @@ def replay_state(dedup: DataFrame, zone: str = T.DEFAULT_OFFSET, salt: int = GRI
         F.lit(None).cast(_snap_type(dedup)).alias("snap"))
     snaps = dedup.join(ros.select("day", "station_id"), ["day", "station_id"], "left_semi").select(
         "day", "station_id", F.col("minute_utc").alias("at"), F.lit(0).alias("kind"),
-        F.struct(*REPLAY_FIELDS).alias("snap"))
+        F.struct(*BOUND_FIELDS).alias("snap"))
     w = (Window.partitionBy("day", "station_id").orderBy("at", "kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     bound = (
         grid.unionByName(snaps)
-        .select("day", "station_id", "at", "kind", F.last("snap", ignorenulls=True).over(w).alias("b"))
+        .select("day", "station_id", "at", "kind", F.last("snap", ignorenulls=True).over(w).alias("b"),
+                F.last(F.when(F.col("kind") == 0, F.col("at")), ignorenulls=True).over(w).alias("minute_utc"))
         .where(F.col("kind") == 1)
     )
     return bound.select(
         "day", F.col("at").alias("frame_minute_utc"), T.wall_clock(F.col("at"), zone).alias("frame_ts"),
-        "station_id", (F.col("b.minute_utc") < F.col("at")).alias("is_stale"),
-        *[F.col("b")[c].alias(c) for c in REPLAY_FIELDS],
+        "station_id", (F.col("minute_utc") < F.col("at")).alias("is_stale"), "minute_utc",
+        *[F.col("b")[c].alias(c) for c in BOUND_FIELDS],
     )
 
 
 def _snap_type(dedup: DataFrame) -> str:
-    fields = ", ".join(f"{c}: {dedup.schema[c].dataType.simpleString()}" for c in REPLAY_FIELDS)
+    fields = ", ".join(f"{c}: {dedup.schema[c].dataType.simpleString()}" for c in BOUND_FIELDS)
     return f"struct<{fields}>"
 
 

@@ -62,3 +62,8 @@ def test_stale_report_reads_its_state_once(spark):
     plan = _plan(report)
     assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
     assert {tuple(r)[1:] for r in report.collect()} == {(1, 5, 3, 2), (2, 1, 0, 0)}
+
+
+def test_stale_report_moves_no_snapshots_to_its_frames(spark, root_small):
+    plan = _plan(replay.stale_station_report(spark, root_small))
+    assert "is_stale" in plan and "pct_full" not in plan and "doc_id" not in plan
