stale_station_report: find the longest stale run without a group for each run

Symptom: the task that sums up the report held 152 MB, measured on 1611222 documents.
Evidence: frames were grouped by station, day and run; as a frame that isn't stale begins a new group, there were nearly as many groups as frames, and they would grow with the data.
Fix: the window that numbers a station's frames also finds the latest one that wasn't stale, which gives the length of the run; only station and day are grouped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 537 -> 396 s, shuffle 4.60 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.34 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 539 -> 336 MB; at 6 GB of input CPU 2480 -> 1596 s, shuffle 33.01 -> 10.76 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 2.27 GB, longest task 47 -> 41 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 537 -> 434 s, shuffle 4.60 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.34 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 539 -> 336 MB.

@@ -225,17 +225,19 @@ def bar_markers(state: DataFrame, zoom: int = geo.DEFAULT_ZOOM) -> DataFrame:
 def stale_report(state: DataFrame) -> DataFrame:
     """Per day and roster station: frames, stale frames and the longest run of consecutive stale frames.
 
-    Consecutive stale frames share ``frame_number - stale_so_far``; the window
-    spans one station's frames of one day.  Runs and totals are summed from
-    the same rows, so the state is read once.
+    A frame's run is as long as the way back to the latest frame that was not
+    stale.  The windows span one station's frames of one day, and the sums
+    take the same partitions, so the state is read and moved once.
     """
     w = Window.partitionBy("day", "station_id").orderBy("frame_minute_utc")
-    stale_so_far = F.sum(F.col("is_stale").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    numbered = state.select("day", "station_id", "is_stale", (F.row_number().over(w) - stale_so_far).alias("grp"))
-    runs = numbered.groupBy("day", "station_id", "grp").agg(
-        F.count(F.lit(1)).alias("frames"), F.count_if("is_stale").cast("bigint").alias("stale"))
-    return runs.groupBy("day", "station_id").agg(
-        F.sum("frames").alias("frames"), F.sum("stale").alias("stale_frames"), F.max("stale").alias("longest_stale_run"))
+    numbered = state.select("day", "station_id", "frame_minute_utc", "is_stale", F.row_number().over(w).alias("pos"))
+    fresh = F.when(F.col("is_stale"), F.lit(0)).otherwise(F.col("pos"))
+    latest_fresh = F.max(fresh).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return numbered.withColumn("run", F.col("pos") - latest_fresh).groupBy("day", "station_id").agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.count_if("is_stale").cast("bigint").alias("stale_frames"),
+        F.max("run").cast("bigint").alias("longest_stale_run"),
+    )
 
 
 def marker_changes(markers: DataFrame) -> DataFrame:

@@ -61,6 +61,7 @@ def test_stale_report_reads_its_state_once(spark):
     report = stale_report(spark.createDataFrame(rows, "day date, station_id long, frame_minute_utc long, is_stale boolean"))
     plan = _plan(report)
     assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Aggregate(keys=[day") == plan.count("Aggregate(") == 2  # no groups for single runs
     assert {tuple(r)[1:] for r in report.collect()} == {(1, 5, 3, 2), (2, 1, 0, 0)}
 
 
